@@ -1,0 +1,37 @@
+"""Join helpers that broadcast only sides with a proven size bound.
+
+A side is broadcast when an upper bound on its row count is known from the
+job's parameters (for example one row per ISO week of a date range, or one row
+per calendar year) and that bound is below ``MAX_BROADCAST_ROWS``.  Otherwise
+the join is left to the planner, where adaptive execution may still switch to
+a broadcast after measuring the side at run time.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def weeks_between(start, end) -> int:
+    """Upper bound on the number of ISO weeks touched by ``[start, end)``."""
+    s = _dt.date.fromisoformat(str(start))
+    e = _dt.date.fromisoformat(str(end))
+    return max(0, (e - s).days) // 7 + 2
+
+
+def years_between(start, end) -> int:
+    s = _dt.date.fromisoformat(str(start))
+    e = _dt.date.fromisoformat(str(end))
+    return max(0, e.year - s.year) + 2
+
+
+def bounded(df: DataFrame, row_bound: int | None) -> DataFrame:
+    """Mark ``df`` for broadcast when its proven row bound is small enough."""
+    if row_bound is not None and row_bound <= MAX_BROADCAST_ROWS:
+        return F.broadcast(df)
+    return df
