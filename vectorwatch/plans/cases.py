@@ -111,10 +111,10 @@ def release_site_case_counts(cases: DataFrame, sites: DataFrame, days: int = 364
               & (F.col("date") < F.col("release_date")))
     after = ((F.col("date") >= F.col("release_date"))
              & (F.col("date") < F.date_add("release_date", days)))
-    windowed = joined.filter(before | after).groupBy("postal").agg(
+    windowed = joined.filter(before | after).groupBy("postal", "release_date").agg(
         F.sum(F.when(before, F.col("n")).otherwise(0)).alias("cases_before"),
         F.sum(F.when(after, F.col("n")).otherwise(0)).alias("cases_after"))
-    out = released.join(windowed, "postal", "left")
+    out = released.join(windowed, ["postal", "release_date"], "left")
     return out.select(
         "postal", "premise_type", "release_date", F.col("total_dwelling").cast("bigint"),
         F.coalesce("cases_before", F.lit(0)).cast("bigint").alias("cases_before"),
