@@ -106,7 +106,7 @@ def release_site_case_counts(cases: DataFrame, sites: DataFrame, days: int = 364
     released = sites.filter(F.col("release_date").isNotNull())
     per_day = (cases.filter(F.col("date").isNotNull() & F.col("postal").isNotNull())
                .groupBy("postal", "date").agg(F.count(F.lit(1)).alias("n")))
-    joined = released.select("postal", "release_date").join(per_day, "postal", "inner")
+    joined = released.select("postal", "release_date").distinct().join(per_day, "postal", "inner")
     before = ((F.col("date") >= F.date_sub("release_date", days))
               & (F.col("date") < F.col("release_date")))
     after = ((F.col("date") >= F.col("release_date"))
