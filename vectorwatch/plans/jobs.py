@@ -16,6 +16,7 @@ from vectorwatch.operators import serotypes as sero
 from vectorwatch.plans import cases as K
 from vectorwatch.plans import features as feat
 from vectorwatch.plans import ingest as I
+from vectorwatch.plans import model as M
 from vectorwatch.plans import reports as R
 from vectorwatch.plans import training as T
 from vectorwatch.session import job_store
@@ -367,3 +368,60 @@ def station_rain_quantiles_approx(spark, tables_dir):
     out = wet.groupBy("station_id").agg(F.count(F.lit(1)).alias("wet_days"), q.alias("q"))
     return out.select("station_id", "wet_days", F.col("q")[0].alias("p50"),
                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+# ------------------------------------------------------------------- model
+
+
+def _masked(spark, tables_dir):
+    return T.label_masking(national_set(spark, tables_dir))
+
+
+def covariate_binning(spark, tables_dir):
+    return M.covariate_binning(_masked(spark, tables_dir))
+
+
+def model_design_table(spark, tables_dir):
+    masked = _masked(spark, tables_dir)
+    return M.design_table(masked, M.covariate_binning(masked))
+
+
+def negbin_model_fit(spark, tables_dir):
+    """Posterior effects, precisions and dispersion of the national model."""
+    fitted = M.fit_national(spark, _masked(spark, tables_dir))
+    return M.coefficient_table(spark, fitted)
+
+
+def fitted_values(spark, tables_dir):
+    masked = _masked(spark, tables_dir)
+    fitted = M.fit_national(spark, masked)
+    return M.fitted_values(masked, fitted).select("date", "mean", "lower", "upper")
+
+
+def model_criteria(spark, tables_dir):
+    fitted = M.fit_national(spark, _masked(spark, tables_dir))
+    return M.model_criteria(fitted)
+
+
+def observed_vs_predicted(spark, tables_dir):
+    masked = _masked(spark, tables_dir)
+    fitted = M.fitted_values(masked, M.fit_national(spark, masked))
+    return M.observed_vs_predicted(masked, fitted)
+
+
+def case_forecast_experiment(spark, tables_dir):
+    """Mask the test labels, fit, and return weekly fitted means with 95% intervals."""
+    masked = _masked(spark, tables_dir)
+    fitted = M.fitted_values(masked, M.fit_national(spark, masked))
+    out = masked.select("year", "eweek", "date", "cases_actual",
+                        F.col("cases").isNull().alias("masked")).join(
+        fitted.drop("date"), ["year", "eweek"], "left")
+    return store.publish_and_read(out, job_store(spark, "case_forecast_experiment", tables_dir))
+
+
+def series_forecasts(spark, tables_dir):
+    """One fit per release sector on the sector training set, scored for every week."""
+    national = national_set(spark, tables_dir)
+    sectors = K.sector_weekly_cases(case_table(spark, tables_dir), site_table(spark, tables_dir))
+    masked = T.label_masking(T.sector_training_set(national, sectors, *NATIONAL))
+    return M.series_forecasts(masked, "sector_id")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -91,3 +92,25 @@ def dataset_tag(tables_dir: str) -> str:
 def job_store(spark: SparkSession, job: str, tables_dir: str) -> str:
     """The store folder of one job over one input folder."""
     return f"{store_root(spark)}/{job}/{dataset_tag(tables_dir)}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Jobs with pandas functions (``mapInPandas``, ``applyInPandas``) run library
+    code on executors; the package is zipped once on the driver and shipped
+    with ``addPyFile``, as for any PySpark dependency.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="vectorwatch-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "vectorwatch"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="vectorwatch")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
