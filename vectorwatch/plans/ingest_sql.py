@@ -164,3 +164,9 @@ SELECT 'temp_obs', station_id, year(date)::INTEGER, count(*),
        count(*) FILTER (WHERE dbt_mean IS NOT NULL AND NOT isnan(dbt_mean)), min(date), max(date)
 FROM temp_obs GROUP BY ALL
 """
+
+CASE_STREAM_WEEKLY_COUNTS_SQL = """
+SELECT isoyear(onset_date)::INTEGER AS year, week(onset_date)::INTEGER AS eweek,
+       count(DISTINCT case_id) AS cases
+FROM case_records WHERE onset_date IS NOT NULL GROUP BY ALL
+"""

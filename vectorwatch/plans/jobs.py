@@ -425,3 +425,40 @@ def series_forecasts(spark, tables_dir):
     sectors = K.sector_weekly_cases(case_table(spark, tables_dir), site_table(spark, tables_dir))
     masked = T.label_masking(T.sector_training_set(national, sectors, *NATIONAL))
     return M.series_forecasts(masked, "sector_id")
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _stream_weather(spark, tables_dir, kind):
+    from vectorwatch.streaming import ingest as S
+
+    source = "rain_batch" if kind == "rain" else "temp_batch"
+    archive = "rain_obs" if kind == "rain" else "temp_obs"
+    schema = read_table(spark, tables_dir, source).schema
+    stored = job_store(spark, f"{kind}_store_stream", tables_dir)
+    out = S.ingest_weather_stream(spark, tables_dir, schema, stored,
+                                  read_table(spark, tables_dir, archive), kind,
+                                  file_glob=f"{source}.parquet")
+    columns = I.RAIN_COLUMNS if kind == "rain" else I.TEMP_COLUMNS
+    return out.select(*columns)
+
+
+def rain_batch_stream_ingest(spark, tables_dir):
+    """Stream landed rainfall rows into the stored station-day table (restartable)."""
+    return _stream_weather(spark, tables_dir, "rain")
+
+
+def temp_batch_stream_ingest(spark, tables_dir):
+    """Stream landed temperature rows into the stored station-day table (restartable)."""
+    return _stream_weather(spark, tables_dir, "temp")
+
+
+def case_stream_weekly_counts(spark, tables_dir):
+    """Distinct cases per ISO onset week, maintained by a restartable stream."""
+    from vectorwatch.streaming import ingest as S
+
+    schema = read_table(spark, tables_dir, "case_records").schema
+    out_dir = job_store(spark, "case_stream_weekly_counts", tables_dir)
+    return S.run_case_count_stream(spark, tables_dir, schema, out_dir,
+                                   file_glob="case_records.parquet")
