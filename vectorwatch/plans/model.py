@@ -245,21 +245,61 @@ class NationalFit:
     design: DataFrame
 
 
-def fit_national(spark: SparkSession, masked: DataFrame, max_outer: int = 4) -> NationalFit:
-    """Fit the model to the labelled weeks of one series with Spark aggregations."""
+FIT_SCHEMA = ("beta array<double>, covariance array<double>, size double, "
+              "precisions map<string, double>, loglik double, iterations int, converged boolean")
+
+
+def _local_fit(design: DataFrame, layout: nb.Layout, max_outer: int) -> nb.FitResult:
+    """Fit one series inside one ``applyInPandas`` group.
+
+    The group holds one design row per week of the series, a number bounded
+    by the date range (at most 53 per year) whatever the size of the input
+    tables, so the solver's many small steps run in one task without a Spark
+    job each.  Only the coefficient-sized result comes back.
+    """
+    n = layout.n
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        lab = pdf[pdf["cases"].notna() & pdf["offset"].notna()]
+        idx = _index_pandas(lab, layout)
+        off = lab["offset"].to_numpy(float)
+        y = lab["cases"].to_numpy(float)
+        res = nb.fit(layout, lambda b, sz: nb.partition_stats(idx, off, y, b, sz),
+                     max_outer=max_outer)
+        return pd.DataFrame({"beta": [res.beta.tolist()],
+                             "covariance": [res.covariance.reshape(-1).tolist()],
+                             "size": [res.size], "precisions": [res.precisions],
+                             "loglik": [res.loglik], "iterations": [res.iterations],
+                             "converged": [res.converged]})
+
+    row = (design.withColumn("_series", F.lit(0)).groupBy("_series")
+           .applyInPandas(solve, FIT_SCHEMA).first())
+    return nb.FitResult(np.array(row.beta), np.array(row.covariance).reshape(n, n), row.size,
+                        dict(row.precisions), row.loglik, row.iterations, row.converged)
+
+
+def fit_national(spark: SparkSession, masked: DataFrame, max_outer: int = 8,
+                 distributed: bool = False) -> NationalFit:
+    """Fit the model to the labelled weeks of one series.
+
+    By default the solver runs in one group (the series' weeks); with
+    ``distributed=True`` every solver step is a Spark aggregation of
+    per-partition statistics instead, for designs too long for one task.
+    """
     ship_package(spark)
     masked = masked.checkpoint(eager=True)
     binned = covariate_binning(masked).checkpoint(eager=True)
     # The design rows are written once and read back, so every solver step
     # plans a scan of a small table instead of the whole feature lineage.
-    # One row per week of one series: a few hundred rows, so a single partition
-    # avoids a scheduling round per empty task in each of the solver's jobs.
-    design = design_table(masked, binned).coalesce(1).checkpoint(eager=True)
+    design = design_table(masked, binned).checkpoint(eager=True)
     levels = (binned.filter(F.col("bin").isNotNull())
               .select("feature", "bin", "bin_value").distinct().toPandas())
     years = [r[0] for r in design.select("year_level").distinct().collect()]
     layout = layout_from_levels(levels, years)
-    result = nb.fit(layout, spark_stats_fn(design, layout), max_outer=max_outer)
+    if distributed:
+        result = nb.fit(layout, spark_stats_fn(design, layout), max_outer=max_outer)
+    else:
+        result = _local_fit(design, layout, max_outer)
     return NationalFit(layout, result, design)
 
 
