@@ -85,3 +85,15 @@ def test_publish_replaces_previous_version(spark):
     store.publish(spark.range(3), folder)
     store.publish(spark.range(5), folder)
     assert store.read_published(spark, folder).count() == 5
+
+
+def test_load_reports_are_kept(spark, sf001):
+    stored = tempfile.mkdtemp(prefix="run-")
+    I.seed_weather_store(spark, stored, read_table(spark, sf001, "rain_obs"), I.RAIN_COLUMNS)
+    parsed = C.parse_rain_batch(read_table(spark, sf001, "rain_batch"))
+    report = I.consolidate_weather(spark, parsed, stored, I.RAIN_COLUMNS,
+                                   ["rainfall_amt_total", "rainfall_duration_min"], "rainfall")
+    kept = {r.measure: r.value for r in store.read_published(spark, f"{stored}/_reports").collect()}
+    assert kept["dropped_null_date"] == parsed.filter("date is null").count()
+    assert kept["inserted"] + kept["skipped"] == C.first_row_per_key(C.dated_rows(parsed)).count()
+    assert report.counts == kept

@@ -31,6 +31,14 @@ class LoadReport:
     counts: dict = field(default_factory=dict)
     side_tables: dict = field(default_factory=dict)
 
+    def publish(self, spark: SparkSession, stored_dir: str) -> str:
+        """Keep the counts next to the stored table, one version per load."""
+        rows = [(k, int(v)) for k, v in sorted(self.counts.items())]
+        df = spark.createDataFrame(rows, "measure string, value bigint")
+        path = store.publish(df.coalesce(1), f"{stored_dir}/_reports")
+        self.side_tables["report"] = path
+        return path
+
 
 # ---------------------------------------------------------------- weather
 
@@ -86,6 +94,7 @@ def consolidate_weather(spark: SparkSession, parsed: DataFrame, stored_dir: str,
                                    partition_col="year")
     report.counts.update(counts)
     report.counts.update({k: int(v) for k, v in obs.get.items()})
+    report.publish(spark, stored_dir)
     return report
 
 
@@ -119,9 +128,6 @@ def keyed_upsert_report(first_rows: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ sea surface
-
-
 # ------------------------------------------------------------ release sites
 
 
@@ -171,7 +177,9 @@ def load_sites(spark: SparkSession, rows: DataFrame, stored_dir: str) -> LoadRep
     empty = spark.createDataFrame([], sites.schema)
     store.ensure_seeded(spark, stored_dir, empty)
     counts = store.insert_new_keys(spark, sites, stored_dir, ["postal"])
-    return LoadReport(counts=counts)
+    report = LoadReport(counts=counts)
+    report.publish(spark, stored_dir)
+    return report
 
 
 # ------------------------------------------------------------------ cases
@@ -199,4 +207,5 @@ def load_cases(spark: SparkSession, records: DataFrame, stored_dir: str) -> Load
     report = LoadReport(counts={**ins, "repeated": int(counts["repeated"]),
                                 "quarantined": int(q_ids)})
     report.side_tables["quarantine"] = q_path
+    report.publish(spark, stored_dir)
     return report
