@@ -179,3 +179,14 @@ def test_label_masking_ranges(spark, sf001):
     assert (len(train), len(test)) == (156, 52)
     mask_all = T.label_masking(jobs.national_set(spark, sf001), outside="mask")
     assert mask_all.filter(F.col("yearmonth") == 202352).first().cases is None
+
+
+def test_repeated_header_row_is_dropped(spark):
+    from vectorwatch.operators.cleaning import drop_repeated_header
+    rows = spark.createDataFrame(
+        [("a.csv", 1, "Station", "DATE"), ("a.csv", 2, "S1", "1/1/2023"),
+         ("b.csv", 1, "S2", "2/1/2023"), ("b.csv", 2, "x", "date")],
+        "file_name string, row_no bigint, station_code string, date_text string")
+    kept = drop_repeated_header(rows, ["station_code", "date_text"])
+    assert sorted((r.file_name, r.row_no) for r in kept.collect()) == \
+        [("a.csv", 2), ("b.csv", 1), ("b.csv", 2)]
