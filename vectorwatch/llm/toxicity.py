@@ -1,16 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
 A document is compared with labelled examples by the cosine of TF-IDF vectors
-over the words that labels single out: words found in toxic examples far more
-often than chance allows.  Examples lie in an inverted index cut into blocks, and
+over the terms that labels single out: words and word beginnings found in toxic
+examples far more often than chance allows.  Examples lie in an inverted index cut into blocks, and
 every word keeps its largest weight in each block.  The sum of those maxima
 bounds what any example of a block can reach, so blocks are opened from the
 highest bound down until no other can hold a nearer example: the neighbours are
 exact.  Their votes, weighted by similarity, give the score, drawn towards the
-rate among examples without any such word; the neighbours are the evidence.
+rate among examples without any such term; the neighbours are the evidence.
 
 Labels are learnt from a bounded sample (``max_examples``); document frequencies
-cover every document.  Odd rows: null, empty and neutral texts have no listed word
+cover every document.  Odd rows: null, empty and neutral texts have no listed term
 and get that base rate; examples without a label are ignored; with no labelled
 example at all every score is 0.5.
 """
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,16 +42,29 @@ def numbered(listed: list[str]) -> dict[str, int]:
     return {word: i for i, word in enumerate(listed)}
 
 
+def terms_of(distinct: Iterable[str]) -> Iterator[str]:
+    """Words of at least four letters and their beginnings of four to six, which inflected forms share."""
+    for word in distinct:
+        if len(word) >= 4:
+            yield from {word, word[:4], word[:5], word[:6]}
+
+
 def count_listed(terms: dict[str, int], text: str | None) -> tuple[list[int], list[int]]:
-    """Numbers and counts of the listed words in a text."""
-    found = Counter(filter(terms.__contains__, words(text)))
+    """Numbers and counts of the listed terms in a text."""
+    beginnings = {term[:4] for term in terms}
+    found = Counter()
+    for word, n in Counter(words(text)).items():
+        if word[:4] in beginnings:
+            for term in terms_of([word]):
+                if term in terms:
+                    found[term] += n
     own = sorted((terms[word], n) for word, n in found.items())
     return [t for t, _ in own], [n for _, n in own]
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled example vectors in blocks, with each word's largest weight per block."""
+    """Labelled example vectors in blocks, with each term's largest weight per block."""
 
     terms: dict[str, int]
     idf: np.ndarray
@@ -114,27 +128,35 @@ def unit_vector(idf: np.ndarray, own, counts) -> np.ndarray:
     return weights / np.linalg.norm(weights)
 
 
-def telling_words(examples: DataFrame, max_terms: int, min_examples: int, min_z: float) -> list[str]:
-    """Words whose share of toxic examples exceeds the overall share by ``min_z`` deviations."""
+def telling_terms(examples: DataFrame, max_terms: int, min_examples: int, min_z: float,
+                  min_purity: float, min_coverage: float) -> list[str]:
+    """Terms that mark toxic examples, the most significant first.
+
+    A term's toxic share must exceed the overall share by ``min_z`` deviations
+    and reach ``min_purity``, and a share ``min_coverage`` of all toxic examples
+    must hold it.  The last rule leaves out what merely recurs in near-copies of
+    one toxic document.
+    """
     @F.pandas_udf("array<string>")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(words(t))) for t in texts], dtype=object)
+    def distinct_terms(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(set(terms_of(set(words(t))))) for t in texts], dtype=object)
 
     different = examples.select("text", "label").dropDuplicates()
     total, toxic = different.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < total:
         return []
     share = toxic / total
-    counted = (different.select("label", F.explode(distinct_words("text")).alias("word"))
-               .groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
-               .filter(F.col("n") >= min_examples))
+    counted = (different.select("label", F.explode(distinct_terms("text")).alias("term"))
+               .groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
+               .filter((F.col("n") >= min_examples) & (F.col("toxic") >= min_purity * F.col("n"))
+                       & (F.col("toxic") >= min_coverage * toxic)))
     z = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-    top = counted.select("word", z.alias("z")).filter(F.col("z") >= min_z)
-    return [r["word"] for r in top.orderBy(F.desc("z"), "word").limit(max_terms).collect()]
+    top = counted.select("term", z.alias("z")).filter(F.col("z") >= min_z)
+    return [r["term"] for r in top.orderBy(F.desc("z"), "term").limit(max_terms).collect()]
 
 
 def _listed(texts: DataFrame, listed: list[str]) -> DataFrame:
-    """The rows with ``terms`` and ``counts`` of the listed words in place of ``text``."""
+    """The rows with ``terms`` and ``counts`` of the listed terms in place of ``text``."""
     terms = numbered(listed)
 
     @F.pandas_udf("terms array<int>, counts array<int>")
@@ -145,33 +167,10 @@ def _listed(texts: DataFrame, listed: list[str]) -> DataFrame:
     return texts.select(*others, of("text").alias("found")).select(*others, "found.*")
 
 
-def independent_words(labels: np.ndarray, own_terms: list[list[int]], terms: int,
-                      min_examples: int, min_z: float) -> list[int]:
-    """The words that tell toxic examples apart on their own.
-
-    Takes the word with the strongest deviation, sets aside the examples that
-    hold it and looks again at the others, so a passage that merely recurs in
-    toxic documents is not taken for their cause.
-    """
-    holds = np.zeros((len(labels), terms), bool)
-    for row, own in enumerate(own_terms):
-        holds[row, own] = True
-    left, chosen = np.ones(len(labels), bool), []
-    while terms and 0 < labels[left].mean() < 1:
-        share, n, toxic = labels[left].mean(), holds[left].sum(0), holds[left & (labels == 1)].sum(0)
-        z = np.where(n >= min_examples, (toxic - n * share) / np.sqrt(np.maximum(n, 1) * share * (1 - share)), 0)
-        if z.max() < min_z:
-            break
-        chosen.append(int(z.argmax()))
-        left &= ~holds[:, chosen[-1]]
-        if not left.any():
-            break
-    return chosen
-
-
 def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", max_examples: int = 20_000, max_terms: int = 1_000,
-                 min_examples: int = 5, min_z: float = 8.0) -> ExampleIndex:
+                 label_col: str = "toxic", max_examples: int = 10_000, max_terms: int = 1_000,
+                 min_examples: int = 5, min_z: float = 6.0, min_purity: float = 0.9,
+                 min_coverage: float = 0.03) -> ExampleIndex:
     """Index at most ``max_examples`` labelled documents.
 
     ``labels`` has the id and a 0/1 label.  The sample takes the rows whose ids
@@ -183,22 +182,15 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # The sample's size is bounded above, so its ids can go to every task.
     examples = cut_lineage(texts.join(F.broadcast(sample), "id"))
-    found = telling_words(examples, max_terms, min_examples, min_z)
-    vectors = _listed(examples, found).collect()
-    chosen = independent_words(np.array([r["label"] for r in vectors], float), [r["terms"] for r in vectors],
-                               len(found), min_examples, min_z) if vectors else []
-    place = {old: new for new, old in enumerate(sorted(chosen))}
-    kept = [found[old] for old in place]
-    frequency = np.zeros(len(kept))
-    if kept:
-        for row in _listed(texts, kept).select(F.explode("terms").alias("term")).groupBy("term").count().collect():
+    terms = telling_terms(examples, max_terms, min_examples, min_z, min_purity, min_coverage)
+    frequency = np.zeros(len(terms))
+    if terms:
+        holding = _listed(texts, terms).select(F.explode("terms").alias("term"))
+        for row in holding.groupBy("term").count().collect():
             frequency[row["term"]] = row["count"]
     idf = np.log((1 + docs.count()) / (1 + frequency)) + 1
-    rows = []
-    for row in vectors:
-        pairs = [(place[t], n) for t, n in zip(row["terms"], row["counts"]) if t in place]
-        rows.append((row["id"], row["label"], [t for t, _ in pairs], [n for _, n in pairs]))
-    return ExampleIndex.build(numbered(kept), idf, rows)
+    return ExampleIndex.build(numbered(terms), idf, [
+        (row["id"], row["label"], row["terms"], row["counts"]) for row in _listed(examples, terms).collect()])
 
 
 def toxicity(spark, index: ExampleIndex, doc_id: Column, text: Column, neighbours: int = 25) -> Column:
