@@ -36,12 +36,16 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
-    fs, jpath = _fs(spark, table_dir)
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, sorted; none when it does not exist."""
+    fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
-    return sorted(n for n in names if n.startswith(VERSION_PREFIX))
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    return [n for n in list_folders(spark, table_dir) if n.startswith(VERSION_PREFIX)]
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
