@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorwatch.llm import byte_bpe, exact_dedup, mixing, simhash, toxicity
+from vectorwatch.llm import (byte_bpe, chat, embedding_dedup, exact_dedup, mixing, quality, sharding, simhash,
+                             token_rollup, toxicity)
+from vectorwatch.llm.storage import cut_lineage
+from vectorwatch.session import job_store
 from vectorwatch.sources.tables import read_table
 
 
@@ -62,3 +65,50 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.toxicity(spark, index, F.col("doc_id"), F.col("text")).alias("s"))
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "s.score",
                          (F.col("s.score") >= 0.5).cast("int").alias("predicted"), "s.evidence")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score and decision for every document, learnt from all folds but one."""
+    docs = read_table(spark, tables_dir, "documents")
+    rows = cut_lineage(docs.select(F.col("doc_id").alias("id"),
+                                   quality.statistics(spark, F.col("text")).alias("statistics")))
+    labels = (read_table(spark, tables_dir, "labels").filter(fold(F.col("doc_id"), 4) != 2)
+              .select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
+    model = quality.fit_quality(rows.join(labels, "id"))
+    scored = rows.select(F.col("id").alias("doc_id"), quality.quality(spark, model, F.col("statistics")).alias("score"))
+    return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer.
+
+    The table's state is one batch of inserts, named by a digest of its rows: a
+    rerun over the same rows finds the batch stored and counts nothing again.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    state = docs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("doc_id", "text", "source", "lang"))).first()
+    batch = f"rows-{state[0]}-{state[1] or 0}"
+    count = F.size(byte_bpe.encode(spark, F.col("text"), rank_file()))
+    inserts = docs.select("source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), F.lit("insert").alias("action"),
+                          count.alias("tokens"), F.lit(None).cast("int").alias("old_tokens"))
+    rollup = f"{job_store(spark, 'token_totals', tables_dir)}/{batch}"
+    token_rollup.apply_batch(inserts, rollup, batch)
+    return token_rollup.totals(spark, rollup)
+
+
+def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document, equal texts together, with equal row counts."""
+    placed = sharding.shard_documents(read_table(spark, tables_dir, "documents"), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def chat_viewpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation rendered from the viewpoint of each of its speakers."""
+    return chat.every_viewpoint(read_table(spark, tables_dir, "conversations"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of near-duplicates and component of every vector."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
