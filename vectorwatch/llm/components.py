@@ -12,20 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectorwatch.llm.storage import cut_lineage
+from vectorwatch.llm.storage import cut_lineage, dealt_anew
 
 
 def _outwards(links: DataFrame) -> DataFrame:
     both = links.select("a", "b").union(links.select("b", "a"))
-    hubs = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return (both.filter("b > a").join(hubs, "a")
+    hubs = (both.groupBy("a").agg(F.min("b").alias("low"))
+            .select("a", F.least("a", "low").alias("low")))
+    return (both.filter("b > a").join(dealt_anew(hubs, "a"), "a")
             .select(F.col("b").alias("a"), F.col("low").alias("b")))
 
 
 def _inwards(links: DataFrame) -> DataFrame:
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     hubs = down.groupBy("a").agg(F.min("b").alias("low"))
-    moved = down.join(hubs, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = (down.join(dealt_anew(hubs, "a"), "a").filter("b != low")
+             .select(F.col("b").alias("a"), F.col("low").alias("b")))
     return moved.union(hubs.select("a", F.col("low").alias("b"))).distinct()
 
 

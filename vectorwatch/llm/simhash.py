@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorwatch.llm.components import connected_components
-from vectorwatch.llm.storage import cut_lineage
+from vectorwatch.llm.storage import cut_lineage, dealt_anew
 from vectorwatch.session import ship_package
 
 SEED = 42
@@ -124,7 +124,7 @@ def fingerprint_links(prints: DataFrame, radius: int, block_rows: int = 4096) ->
              .select("table", "key", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
     blocks = F.coalesce("blocks", F.lit(1))
     other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    placed = (keyed.join(large, ["table", "key"], "left")
+    placed = (keyed.join(dealt_anew(large, "table", "key"), ["table", "key"], "left")
               .select("table", "key", "print", F.pmod(F.xxhash64("print"), blocks).cast("int").alias("own"), other)
               .groupBy("table", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
               .agg(F.collect_list("print").alias("prints"))

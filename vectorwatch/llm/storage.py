@@ -1,8 +1,9 @@
-"""Intermediate results that survive the loss of executors."""
+"""Intermediate results that survive the loss of executors, and joins that keep hot keys apart."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vectorwatch.session import store_root
 
@@ -17,3 +18,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         else:
             store_root(spark)
     return df.checkpoint()
+
+
+def dealt_anew(sums: DataFrame, *keys: str) -> DataFrame:
+    """``sums`` (grouped by ``keys``) dealt out so that a join on the keys shuffles both its sides.
+
+    Without this the join takes over the grouping's partitions, and adaptive
+    execution could not split the rows that one hot key has on the other side.
+    """
+    return sums.repartition(F.xxhash64(*keys))
