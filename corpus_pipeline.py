@@ -57,11 +57,13 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    encoded = docs.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).alias("text"),
-                          byte_bpe.encode(spark, F.col("text"), rank_file()).alias("ids"))
-    same = byte_bpe.decode(spark, F.col("ids"), rank_file()) == F.encode("text", "UTF-8")
-    return encoded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids",
-                          same.alias("decodes_to_text"))
+    texts = docs.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = byte_bpe.encode(texts, "text", "ids", rank_file())
+    # Only a digest of the text goes on, so that decoding does not carry it along.
+    digests = encoded.withColumn("text", F.sha2("text", 256))
+    return byte_bpe.decode(digests, "ids", "decoded", rank_file()).select(
+        "doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids",
+        (F.sha2("decoded", 256) == F.col("text")).alias("decodes_to_text"))
 
 
 STAGES = [

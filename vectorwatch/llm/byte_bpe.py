@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from vectorwatch.session import ship_package
 
@@ -33,8 +35,9 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 NONE = np.iinfo(np.int64).max
-KNOWN_PARTS = 600_000
-CHARS_AT_ONCE = 4_000_000
+KNOWN_PARTS = 300_000
+BYTES_AT_ONCE = 2_000_000
+ROWS_DECODED_AT_ONCE = 500
 TREE_CELLS = 1 << 17
 
 
@@ -128,8 +131,8 @@ class Encoder:
                 found.update(zip(names, self._merge(list(raws), width)))
         return found
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of each text."""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text, packed as 32-bit integers."""
         parts = [PARTS.findall(text or "") for text in texts]
         new = set().union(*parts)
         if len(self.known) > KNOWN_PARTS:
@@ -139,50 +142,58 @@ class Encoder:
         self.known |= self.encode_pieces(set(chain.from_iterable(pieces.values())) - self.known.keys())
         known = self.known.__getitem__
         self.known |= {part: b"".join(map(known, own)) for part, own in pieces.items() if len(own) > 1}
-        return [np.frombuffer(b"".join(map(known, own)), "<i4") for own in parts]
+        return [b"".join(map(known, own)) for own in parts]
 
 
-def _portions(texts: pd.Series):
-    """Runs of texts that hold about as many characters as are split at once."""
-    portion, chars = [], 0
-    for text in texts:
-        portion.append(text)
-        chars += len(text or "")
-        if chars > CHARS_AT_ONCE:
-            yield portion
-            portion, chars = [], 0
-    yield portion
+def _portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that hold about as many bytes of text as are split at once."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(sizes):
+        before = sizes[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, before + BYTES_AT_ONCE)))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 _ENCODERS: dict[str, Encoder] = {}
 
 
-def encode(spark, text: Column, vocabulary: str) -> Column:
-    """Token ids (array of int) of a text column by the rank file ``vocabulary``.
+def encode(texts: DataFrame, text_col: str, ids_col: str, vocabulary: str) -> DataFrame:
+    """``texts`` with the token ids (array of int) of a text column, by the rank file ``vocabulary``.
 
     The file is read once, where the job is started, and sent to the workers:
     its size is that of a vocabulary.
     """
-    ship_package(spark)
-    tokens = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
+    ship_package(texts.sparkSession)
+    tokens = texts.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    @F.pandas_udf("array<int>")
-    def of(texts: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ENCODERS.get(vocabulary) or _ENCODERS.setdefault(vocabulary, Encoder(tokens.value))
-        return pd.Series([ids for part in _portions(texts) for ids in encoder.encode(part)], dtype=object)
+        for batch in batches:
+            for part in _portions(batch, text_col):
+                packed = encoder.encode(part[text_col].to_pylist())
+                ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                               pa.array(np.frombuffer(b"".join(packed), "<i4")))
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, ids_col])
 
-    return of(text)
+    return texts.mapInArrow(run, StructType([*texts.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
 
 
-def decode(spark, ids: Column, vocabulary: str) -> Column:
-    """The bytes (binary) that a column of token ids stands for."""
-    ship_package(spark)
-    tokens = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
+def decode(rows: DataFrame, ids_col: str, bytes_col: str, vocabulary: str) -> DataFrame:
+    """``rows`` with the bytes (binary) that a column of token ids stands for; null ids give null."""
+    ship_package(rows.sparkSession)
+    tokens = rows.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    @F.pandas_udf("binary")
-    def of(rows: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = tokens.value.__getitem__
-        return pd.Series([None if row is None else b"".join(map(token, row.tolist())) for row in rows],
-                         dtype=object)
-
-    return of(ids)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_DECODED_AT_ONCE):
+                part = batch.slice(start, ROWS_DECODED_AT_ONCE)
+                found = [None if ids is None else b"".join(map(token, ids)) for ids in
+                         (row.as_py() for row in part[ids_col])]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())],
+                                                 names=[*part.schema.names, bytes_col])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(bytes_col, BinaryType())]))

@@ -40,12 +40,12 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens, and digests of the ids and of the text decoded from them."""
-    docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", byte_bpe.encode(spark, F.col("text"), rank_file()).alias("ids"))
-    return encoded.select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = byte_bpe.encode(docs, "text", "ids", rank_file()).drop("text")
+    return byte_bpe.decode(encoded, "ids", "decoded", rank_file()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(spark, F.col("ids"), rank_file()), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,9 +89,10 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     state = docs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("doc_id", "text", "source", "lang"))).first()
     batch = f"rows-{state[0]}-{state[1] or 0}"
-    count = F.size(byte_bpe.encode(spark, F.col("text"), rank_file()))
-    inserts = docs.select("source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), F.lit("insert").alias("action"),
-                          count.alias("tokens"), F.lit(None).cast("int").alias("old_tokens"))
+    encoded = byte_bpe.encode(docs.select("source", "lang", "text"), "text", "ids", rank_file())
+    inserts = encoded.select("source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"),
+                             F.lit("insert").alias("action"), F.size("ids").alias("tokens"),
+                             F.lit(None).cast("int").alias("old_tokens"))
     rollup = f"{job_store(spark, 'token_totals', tables_dir)}/{batch}"
     token_rollup.apply_batch(inserts, rollup, batch)
     return token_rollup.totals(spark, rollup)
