@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same
 
-from vectorwatch.plans import features_sql, ingest_sql, jobs, reports_sql, training_sql
+from vectorwatch.plans import coverage, features_sql, ingest_sql, jobs, reports_sql, training_sql
 
 CASES = {
     "weekly_mean_temperature": features_sql.WEEKLY_MEAN_TEMPERATURE_SQL,
@@ -59,6 +59,7 @@ CASES = {
     "temperature_consolidation": ingest_sql.TEMPERATURE_CONSOLIDATION_SQL,
     "stored_key_validation": ingest_sql.STORED_KEY_VALIDATION_SQL,
     "station_coverage": ingest_sql.STATION_COVERAGE_SQL,
+    "station_weekly_coverage_gaps": coverage.STATION_WEEKLY_COVERAGE_GAPS_SQL,
 }
 
 # Loads that must refuse the odd tables: a postal code in two site groups, and

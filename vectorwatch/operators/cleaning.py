@@ -10,6 +10,7 @@ with the number of rows and never gather a station or file in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,7 +95,11 @@ def repeated_key_rows(parsed: DataFrame, value_cols: Sequence[str],
     per_key = (per_value.groupBy(*keys)
                .agg(F.sum("n").alias("key_rows"), F.count(F.lit(1)).alias("distinct_values"))
                .filter(F.col("key_rows") > 1))
-    return parsed.join(per_key, list(keys), "inner")
+    # NULL keys count as equal, so repeated rows without a station are listed too.
+    repeated = per_key.select(*[F.col(k).alias(f"_of_{k}") for k in keys], "key_rows", "distinct_values")
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    others = [c for c in parsed.columns if c not in keys]
+    return parsed.join(repeated, same).select(*keys, *others, "key_rows", "distinct_values")
 
 
 def identical_rows(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from vectorwatch.plans import training as T
 from vectorwatch.session import job_store
 from vectorwatch.sources import store
 from vectorwatch.sources.sst_text import parse_index_lines
-from vectorwatch.sources.tables import read_table
+from vectorwatch.plans.coverage import weekly_gaps
+from vectorwatch.sources.tables import read_table, stream_path
 
 NATIONAL = (feat.DEFAULT_START, feat.DEFAULT_END)
 LONG_EXPERIMENT = ("2010-01-01", "2023-12-31")
@@ -361,6 +362,12 @@ def station_coverage(spark, tables_dir):
     return cover("rain_obs", "rainfall_amt_total").unionByName(cover("temp_obs", "dbt_mean"))
 
 
+def station_weekly_coverage_gaps(spark, tables_dir):
+    """Weeks per station without a reading, which distort the rolling features."""
+    return (weekly_gaps(read_table(spark, tables_dir, "rain_obs"), "rain_obs", "rainfall_amt_total")
+            .unionByName(weekly_gaps(read_table(spark, tables_dir, "temp_obs"), "temp_obs", "dbt_max")))
+
+
 def station_rain_quantiles_approx(spark, tables_dir):
     rain = read_table(spark, tables_dir, "rain_obs")
     wet = rain.filter((F.col("rainfall_amt_total") > 0) & ~F.isnan("rainfall_amt_total"))
@@ -423,7 +430,9 @@ def series_forecasts(spark, tables_dir):
     """One fit per release sector on the sector training set, scored for every week."""
     national = national_set(spark, tables_dir)
     sectors = K.sector_weekly_cases(case_table(spark, tables_dir), site_table(spark, tables_dir))
-    masked = T.label_masking(T.sector_training_set(national, sectors, *NATIONAL))
+    # A sector's week without a reported case had none; only masked weeks are unknown.
+    weekly = T.sector_training_set(national, sectors, *NATIONAL).na.fill(0, ["cases"])
+    masked = T.label_masking(weekly)
     return M.series_forecasts(masked, "sector_id")
 
 
@@ -437,9 +446,8 @@ def _stream_weather(spark, tables_dir, kind):
     archive = "rain_obs" if kind == "rain" else "temp_obs"
     schema = read_table(spark, tables_dir, source).schema
     stored = job_store(spark, f"{kind}_store_stream", tables_dir)
-    out = S.ingest_weather_stream(spark, tables_dir, schema, stored,
-                                  read_table(spark, tables_dir, archive), kind,
-                                  file_glob=f"{source}.parquet")
+    out = S.ingest_weather_stream(spark, stream_path(tables_dir, source), schema, stored,
+                                  read_table(spark, tables_dir, archive), kind)
     columns = I.RAIN_COLUMNS if kind == "rain" else I.TEMP_COLUMNS
     return out.select(*columns)
 
@@ -460,5 +468,4 @@ def case_stream_weekly_counts(spark, tables_dir):
 
     schema = read_table(spark, tables_dir, "case_records").schema
     out_dir = job_store(spark, "case_stream_weekly_counts", tables_dir)
-    return S.run_case_count_stream(spark, tables_dir, schema, out_dir,
-                                   file_glob="case_records.parquet")
+    return S.run_case_count_stream(spark, stream_path(tables_dir, "case_records"), schema, out_dir)

@@ -245,6 +245,9 @@ class NationalFit:
     design: DataFrame
 
 
+# A fit normally needs a few dozen steps; one that is not done after these has failed.
+MAX_STEPS = 500
+
 FIT_SCHEMA = ("beta array<double>, covariance array<double>, size double, "
               "precisions map<string, double>, loglik double, iterations int, converged boolean")
 
@@ -278,7 +281,7 @@ def _local_fit(design: DataFrame, layout: nb.Layout, max_outer: int) -> nb.FitRe
                         dict(row.precisions), row.loglik, row.iterations, row.converged)
 
 
-def fit_national(spark: SparkSession, masked: DataFrame, max_outer: int = 8,
+def fit_national(spark: SparkSession, masked: DataFrame, max_outer: int = MAX_STEPS,
                  distributed: bool = False) -> NationalFit:
     """Fit the model to the labelled weeks of one series.
 
@@ -300,6 +303,8 @@ def fit_national(spark: SparkSession, masked: DataFrame, max_outer: int = 8,
         result = nb.fit(layout, spark_stats_fn(design, layout), max_outer=max_outer)
     else:
         result = _local_fit(design, layout, max_outer)
+    if not result.converged:
+        raise RuntimeError(f"the fit did not converge within {max_outer} steps")
     return NationalFit(layout, result, design)
 
 
@@ -454,7 +459,7 @@ def _fit_one_series(pdf: pd.DataFrame, max_outer: int) -> pd.DataFrame:
                          "upper": hi, "size": res.size, "converged": res.converged})
 
 
-def series_forecasts(masked: DataFrame, key: str, max_outer: int = 8) -> DataFrame:
+def series_forecasts(masked: DataFrame, key: str, max_outer: int = MAX_STEPS) -> DataFrame:
     """Fit and score every series (one ``key`` value each) in its own group."""
     ship_package(masked.sparkSession)
     schema = f"{key} string, " + SERIES_SCHEMA

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -97,25 +98,20 @@ def ensure_seeded(spark: SparkSession, table_dir: str, seed: DataFrame,
         publish(seed, table_dir, partition_by=partition_by)
 
 
-def _keyed_parts(spark: SparkSession, table_dir: str) -> list[str]:
-    seed = current_version(spark, table_dir)
-    parts = [seed] if seed else []
-    appends = f"{table_dir.rstrip('/')}/appends"
-    if path_exists(spark, appends):
-        parts.append(appends)
-    return parts
-
-
 def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """A keyed table: its seed plus every committed append."""
-    parts = _keyed_parts(spark, table_dir)
-    if not parts:
+    """A keyed table: its seed plus every committed append.
+
+    Appends are read with the seed's schema, as a load that had nothing to add,
+    or was interrupted, leaves a folder without any file to infer one from.
+    """
+    seed = current_version(spark, table_dir)
+    if seed is None:
         raise FileNotFoundError(f"keyed table {table_dir} does not exist")
-    frames = [spark.read.option("basePath", p).parquet(p) for p in parts]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    stored = spark.read.parquet(seed)
+    appends = f"{table_dir.rstrip('/')}/appends"
+    if not path_exists(spark, appends):
+        return stored
+    return stored.unionByName(spark.read.schema(stored.schema).parquet(appends))
 
 
 def insert_new_keys(spark: SparkSession, batch: DataFrame, table_dir: str, keys: Sequence[str],
@@ -133,7 +129,10 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, table_dir: str, keys:
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         stored_keys = stored_keys.filter(F.col(partition_col).isin(touched))
         stored_keys = stored_keys.drop(partition_col)
-    marked = batch.join(stored_keys.withColumn("_stored", F.lit(True)), list(keys), "left")
+    # NULL keys match each other, so a row without a key is not inserted again either.
+    known = stored_keys.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.lit(True).alias("_stored"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    marked = batch.join(known.dropDuplicates(), same, "left").select(*batch.columns, "_stored")
     obs = Observation("keyed_insert")
     observed = marked.observe(
         obs,

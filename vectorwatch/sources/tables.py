@@ -18,6 +18,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A table's path as a pattern, which a stream reads whether it is one file or a folder of them."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table by name."""
     return spark.read.parquet(table_path(tables_dir, name))
