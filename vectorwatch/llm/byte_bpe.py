@@ -35,7 +35,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PARTS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 NONE = np.iinfo(np.int64).max
-KNOWN_PARTS = 300_000
+KNOWN_PARTS = 500_000
 BYTES_AT_ONCE = 2_000_000
 ROWS_DECODED_AT_ONCE = 500
 TREE_CELLS = 1 << 17
