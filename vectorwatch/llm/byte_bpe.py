@@ -191,8 +191,10 @@ def decode(rows: DataFrame, ids_col: str, bytes_col: str, vocabulary: str) -> Da
         for batch in batches:
             for start in range(0, len(batch), ROWS_DECODED_AT_ONCE):
                 part = batch.slice(start, ROWS_DECODED_AT_ONCE)
-                found = [None if ids is None else b"".join(map(token, ids)) for ids in
-                         (row.as_py() for row in part[ids_col])]
+                ids, lengths = part[ids_col].flatten().to_numpy().tolist(), part[ids_col].value_lengths().to_pylist()
+                ends = np.cumsum([0, *(n or 0 for n in lengths)]).tolist()
+                found = [None if n is None else b"".join(map(token, ids[end - n:end]))
+                         for n, end in zip(lengths, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())],
                                                  names=[*part.schema.names, bytes_col])
 
