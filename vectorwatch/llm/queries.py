@@ -87,7 +87,9 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     rerun over the same rows finds the batch stored and counts nothing again.
     """
     docs = read_table(spark, tables_dir, "documents")
-    state = docs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("doc_id", "text", "source", "lang"))).first()
+    # A sum, unlike an exclusive or, also tells apart tables that differ in repeated rows.
+    row_hash = F.xxhash64("doc_id", "text", "source", "lang").cast("decimal(20,0)")
+    state = docs.agg(F.count(F.lit(1)), F.sum(row_hash)).first()
     batch = f"rows-{state[0]}-{state[1] or 0}"
     encoded = byte_bpe.encode(docs.select("source", "lang", "text"), "text", "ids", rank_file())
     inserts = encoded.select("source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"),
