@@ -7,6 +7,8 @@ import struct
 import tempfile
 import zipfile
 
+from pyspark.sql import functions as F
+
 from vectorwatch.sources import csv_files, shapefiles, workbooks
 
 
@@ -33,10 +35,25 @@ def test_drifting_headers_align_by_name(spark):
     ]
 
 
-def test_header_standardize():
-    assert csv_files.standardize(' "Daily Rain Amount (mm)" ') == "dailyrainamount(mm)"
-    assert csv_files.canonical_names(["Sttaion Code", "Date"], csv_files.RAIN_ALIASES) == \
-        ["station_id", "date"]
+def test_header_standardize(spark):
+    names = spark.range(1).select(*[csv_files.standardize(F.lit(name)) for name in
+                                    (' "Daily Rain Amount (mm)" ', "Sttaion Code", "Date")]).first()
+    assert tuple(names) == ("dailyrainamount(mm)", "sttaioncode", "date")
+    assert [csv_files.RAIN_ALIASES[n] for n in names[1:]] == ["station_id", "date"]
+
+
+def test_lines_of_a_file_split_over_tasks_keep_their_numbers(spark, tmp_path):
+    # A made-up file read in many small pieces, with a blank line and a quoted comma.
+    lines = ["Station Code,Date,Total Rain"] + [f'S{n},"1,{n}",0.5' for n in range(1, 3001)]
+    lines[7] = ""
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        out = csv_files.read_drifting_csv(spark, str(tmp_path), csv_files.RAIN_ALIASES, csv_files.RAIN_COLUMNS)
+        got = out.select("row_no", "station_id", "date").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, got)) == [(n, f"S{n}", f"1,{n}") for n in range(1, 3001) if n != 7]
 
 
 def _tiny_workbook(path):

@@ -89,9 +89,9 @@ def test_publish_replaces_previous_version(spark):
 
 def test_load_reports_are_kept(spark, sf001):
     stored = tempfile.mkdtemp(prefix="run-")
-    I.seed_weather_store(spark, stored, read_table(spark, sf001, "rain_obs"), I.RAIN_COLUMNS)
+    archive = read_table(spark, sf001, "rain_obs")
     parsed = C.parse_rain_batch(read_table(spark, sf001, "rain_batch"))
-    report = I.consolidate_weather(spark, parsed, stored, I.RAIN_COLUMNS,
+    report = I.consolidate_weather(spark, parsed, stored, archive, I.RAIN_COLUMNS,
                                    ["rainfall_amt_total", "rainfall_duration_min"], "rainfall")
     kept = {r.measure: r.value for r in store.read_published(spark, f"{stored}/_reports").collect()}
     assert kept["dropped_null_date"] == parsed.filter("date is null").count()

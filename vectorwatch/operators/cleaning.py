@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorwatch.functions import parsing as P
@@ -142,16 +142,12 @@ def key_validation(table: DataFrame, table_name: str, keys: Sequence[str],
                        F.col("violations").cast("bigint"))
 
 
-def drop_repeated_header(rows: DataFrame, columns: Sequence[str],
-                         file_col: str = "file_name", row_col: str = "row_no") -> DataFrame:
-    """Drop a file's first row when it is a repeated header line.
+def drop_repeated_header(rows: DataFrame, columns: Sequence[str], row_col: str = "row_no") -> DataFrame:
+    """Drop a file's first row (number 1) when it is a repeated header line.
 
-    A first data row of a file is taken for a header when any of its text
-    cells contains ``date`` in any case; later rows are always kept.
+    It is taken for a header when any of its text cells contains ``date`` in any
+    case; later rows are always kept.
     """
     cells = F.array(*[F.lower(F.col(c).cast("string")) for c in columns])
-    looks_like_header = F.exists(cells, lambda x: x.contains("date"))
-    marked = rows.withColumn(
-        "_first", F.col(row_col) == F.min(row_col).over(Window.partitionBy(file_col)))
-    drop = F.col("_first") & F.coalesce(looks_like_header, F.lit(False))
-    return marked.filter(~drop).drop("_first")
+    header = (F.col(row_col) == 1) & F.exists(cells, lambda x: x.contains("date"))
+    return rows.filter(~F.coalesce(header, F.lit(False)))

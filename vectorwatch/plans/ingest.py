@@ -74,13 +74,13 @@ def _require_stations(rows: DataFrame, what: str) -> None:
         raise ValueError(f"{what}: a landed row has a NULL or empty station")
 
 
-def consolidate_weather(spark: SparkSession, parsed: DataFrame, stored_dir: str,
+def consolidate_weather(spark: SparkSession, parsed: DataFrame, stored_dir: str, archive: DataFrame,
                         columns: list[str], value_cols: list[str], what: str) -> LoadReport:
-    """Append landed station-days the stored table lacks.
+    """Append landed station-days that neither ``archive`` nor earlier loads hold.
 
-    The stored table is partitioned by calendar year, so the existence check
-    scans only the years the batch touches.  Every batch row whose station-day
-    repeats is written to a side table before deduplication.
+    The archive is read in place, and only in the batch's range of dates.  Every
+    batch row whose station-day repeats is written to a side table before
+    deduplication.
     """
     report = LoadReport()
     dated = C.dated_rows(parsed)
@@ -90,22 +90,24 @@ def consolidate_weather(spark: SparkSession, parsed: DataFrame, stored_dir: str,
     report.side_tables["repeated_keys"] = store.publish(repeats, repeats_dir)
     batch, obs = batch_to_load(parsed, columns)
     batch = batch.withColumn("year", F.year("date"))
-    counts = store.insert_new_keys(spark, batch, stored_dir, ["station_id", "date"],
-                                   partition_col="year")
+    counts = store.insert_new_keys(spark, batch, stored_dir, ["station_id", "date"], partition_col="year",
+                                   sort_col="date", archive=by_year(archive, columns))
     report.counts.update(counts)
     report.counts.update({k: int(v) for k, v in obs.get.items()})
     report.publish(spark, stored_dir)
     return report
 
 
-def read_weather_store(spark: SparkSession, stored_dir: str, columns: list[str]) -> DataFrame:
-    return conform(store.read_keyed(spark, stored_dir), columns, WEATHER_TYPES)
+def by_year(archive: DataFrame, columns: list[str]) -> DataFrame:
+    """Archive rows in the stored table's columns."""
+    return conform(archive, columns, WEATHER_TYPES).withColumn("year", F.year("date"))
 
 
-def seed_weather_store(spark: SparkSession, stored_dir: str, table: DataFrame,
-                       columns: list[str]) -> None:
-    seed = conform(table, columns, WEATHER_TYPES).withColumn("year", F.year("date"))
-    store.ensure_seeded(spark, stored_dir, seed, partition_by=["year"])
+def read_weather_store(spark: SparkSession, stored_dir: str, archive: DataFrame,
+                       columns: list[str]) -> DataFrame:
+    """The archive plus every station-day loaded since."""
+    stored = store.read_keyed(spark, stored_dir, by_year(archive, columns), ["station_id", "date"])
+    return conform(stored, columns, WEATHER_TYPES)
 
 
 def keyed_upsert_report(first_rows: DataFrame, stored: DataFrame) -> DataFrame:

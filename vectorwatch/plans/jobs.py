@@ -286,29 +286,27 @@ def rainfall_keyed_upsert(spark, tables_dir):
     rain_obs = read_table(spark, tables_dir, "rain_obs")
     first = first_row_per_station_day(spark, tables_dir)
     report = I.keyed_upsert_report(first, rain_obs)
-    stored = job_store(spark, "rain_store_keyed_upsert", tables_dir)
-    I.seed_weather_store(spark, stored, rain_obs, I.RAIN_COLUMNS)
     batch = I.conform(first, I.RAIN_COLUMNS, I.WEATHER_TYPES).withColumn("year", F.year("date"))
-    store.insert_new_keys(spark, batch, stored, ["station_id", "date"], partition_col="year")
+    store.insert_new_keys(spark, batch, job_store(spark, "rain_store_keyed_upsert", tables_dir),
+                          ["station_id", "date"], partition_col="year", sort_col="date",
+                          archive=I.by_year(rain_obs, I.RAIN_COLUMNS))
     return report
 
 
 def rainfall_consolidation(spark, tables_dir):
-    stored = job_store(spark, "rain_store", tables_dir)
-    I.seed_weather_store(spark, stored, read_table(spark, tables_dir, "rain_obs"), I.RAIN_COLUMNS)
+    stored, archive = job_store(spark, "rain_store", tables_dir), read_table(spark, tables_dir, "rain_obs")
     parsed = C.parse_rain_batch(read_table(spark, tables_dir, "rain_batch"))
-    I.consolidate_weather(spark, parsed, stored, I.RAIN_COLUMNS,
+    I.consolidate_weather(spark, parsed, stored, archive, I.RAIN_COLUMNS,
                           ["rainfall_amt_total", "rainfall_duration_min"], "rainfall")
-    return I.read_weather_store(spark, stored, I.RAIN_COLUMNS)
+    return I.read_weather_store(spark, stored, archive, I.RAIN_COLUMNS)
 
 
 def temperature_consolidation(spark, tables_dir):
-    stored = job_store(spark, "temp_store", tables_dir)
-    I.seed_weather_store(spark, stored, read_table(spark, tables_dir, "temp_obs"), I.TEMP_COLUMNS)
+    stored, archive = job_store(spark, "temp_store", tables_dir), read_table(spark, tables_dir, "temp_obs")
     parsed = C.parse_temp_batch(read_table(spark, tables_dir, "temp_batch"))
-    I.consolidate_weather(spark, parsed, stored, I.TEMP_COLUMNS,
+    I.consolidate_weather(spark, parsed, stored, archive, I.TEMP_COLUMNS,
                           ["dbt_max", "dbt_min", "dbt_mean", "rh_mean"], "temperature")
-    return I.read_weather_store(spark, stored, I.TEMP_COLUMNS)
+    return I.read_weather_store(spark, stored, archive, I.TEMP_COLUMNS)
 
 
 def sst_index_refresh(spark, tables_dir):

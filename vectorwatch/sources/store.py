@@ -98,47 +98,72 @@ def ensure_seeded(spark: SparkSession, table_dir: str, seed: DataFrame,
         publish(seed, table_dir, partition_by=partition_by)
 
 
-def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """A keyed table: its seed plus every committed append.
+def _same_keys(keys: Sequence[str]):
+    """Equality with the columns of :func:`_renamed_keys`; NULL keys match each other."""
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
 
-    Appends are read with the seed's schema, as a load that had nothing to add,
-    or was interrupted, leaves a folder without any file to infer one from.
-    """
-    seed = current_version(spark, table_dir)
-    if seed is None:
-        raise FileNotFoundError(f"keyed table {table_dir} does not exist")
-    stored = spark.read.parquet(seed)
+
+def _renamed_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*[F.col(k).alias(f"_of_{k}") for k in keys]).distinct()
+
+
+def _appended(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """Every committed append, read with the table's schema: a load that had nothing
+    to add, or was interrupted, leaves a folder without any file to infer one from."""
     appends = f"{table_dir.rstrip('/')}/appends"
     if not path_exists(spark, appends):
-        return stored
-    return stored.unionByName(spark.read.schema(stored.schema).parquet(appends))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(appends)
+
+
+def read_keyed(spark: SparkSession, table_dir: str, archive: DataFrame | None = None,
+               keys: Sequence[str] = ()) -> DataFrame:
+    """A keyed table: what it started from plus every committed append.
+
+    It starts from its seed or, when ``archive`` is given, from those rows where
+    they lie.  An archive may change later: its rows then take the place of
+    appended ones with the same ``keys``.
+    """
+    if archive is None:
+        seed = current_version(spark, table_dir)
+        if seed is None:
+            raise FileNotFoundError(f"keyed table {table_dir} does not exist")
+        stored = spark.read.parquet(seed)
+        return stored.unionByName(_appended(spark, table_dir, stored.schema))
+    added = _appended(spark, table_dir, archive.schema)
+    # The appended keys are few next to the archive's, so they are what is sent around.
+    replaced = _renamed_keys(archive.join(_renamed_keys(added, keys), _same_keys(keys), "left_semi"), keys)
+    return archive.unionByName(added.join(replaced, _same_keys(keys), "left_anti"))
 
 
 def insert_new_keys(spark: SparkSession, batch: DataFrame, table_dir: str, keys: Sequence[str],
-                    partition_col: str | None = None) -> dict:
+                    partition_col: str | None = None, sort_col: str | None = None,
+                    archive: DataFrame | None = None) -> dict:
     """Append the batch rows whose key the stored table lacks; leave the rest alone.
 
-    ``batch`` must hold at most one row per key.  When ``partition_col`` is
-    given, the stored table is partitioned on it and only the partitions the
-    batch touches are scanned (the batch's partition values are few: calendar
-    years).  Returns ``{"inserted": n, "skipped": m}``.
+    ``batch`` must hold at most one row per key.  Appends are partitioned by
+    ``partition_col`` and sorted by ``sort_col``, a key: then only stored rows in
+    the batch's range of it are read.  ``archive`` holds stored rows that lie
+    elsewhere.  Returns ``{"inserted": n, "skipped": m}``.
     """
-    stored = read_keyed(spark, table_dir)
-    stored_keys = stored.select(*keys, *([partition_col] if partition_col else []))
-    if partition_col:
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        stored_keys = stored_keys.filter(F.col(partition_col).isin(touched))
-        stored_keys = stored_keys.drop(partition_col)
-    # NULL keys match each other, so a row without a key is not inserted again either.
-    known = stored_keys.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.lit(True).alias("_stored"))
-    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
-    marked = batch.join(known.dropDuplicates(), same, "left").select(*batch.columns, "_stored")
+    if archive is None:
+        stored = read_keyed(spark, table_dir)
+    else:
+        stored = archive.unionByName(_appended(spark, table_dir, archive.schema))
+    if sort_col:
+        low, high = batch.agg(F.min(sort_col), F.max(sort_col)).first()
+        stored = stored.filter(F.col(sort_col).between(F.lit(low), F.lit(high)))
+    known = _renamed_keys(stored, keys).withColumn("_stored", F.lit(True))
+    marked = batch.join(known, _same_keys(keys), "left").select(*batch.columns, "_stored")
     obs = Observation("keyed_insert")
     observed = marked.observe(
         obs,
         F.count_if(F.col("_stored").isNull()).alias("inserted"),
         F.count_if(F.col("_stored").isNotNull()).alias("skipped"))
     new_rows = observed.filter(F.col("_stored").isNull()).drop("_stored")
+    order = [c for c in (partition_col, sort_col) if c]
+    if order:
+        new_rows = new_rows.sortWithinPartitions(*order)
     writer = new_rows.write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)

@@ -10,8 +10,8 @@ stored table keeps the minimum per key over all candidates, which duplicates
 do not change.  The stream's checkpoint keeps the offsets, so a restart
 resumes where it stopped without losing or re-reading input.
 
-The stored table is the seeded archive plus, for every station-day the archive
-lacks, the best candidate; :func:`compact_weather` writes it as a new version.
+The stored table is the archive, read where it lies, plus, for every station-day the
+archive lacks, the best candidate.
 
 Weekly case counts keep per-(week, case id) deduplication state in the
 streaming state store and emit updated counts per week; each batch's updates
@@ -87,9 +87,9 @@ def start_weather_stream(spark: SparkSession, source_dir: str, source_schema, st
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def stored_weather(spark: SparkSession, stored_dir: str, columns: list[str]) -> DataFrame:
-    """The archive plus the best candidate of every station-day it lacks."""
-    archive = I.read_weather_store(spark, stored_dir, columns)
+def stored_weather(spark: SparkSession, stored_dir: str, archive: DataFrame, columns: list[str]) -> DataFrame:
+    """The archive, read in place, plus the best candidate of every station-day it lacks."""
+    archive = I.conform(archive, columns, I.WEATHER_TYPES)
     cand_dir = _candidates_dir(stored_dir)
     if not store.path_exists(spark, cand_dir):
         return archive
@@ -108,28 +108,20 @@ def dropped_null_dates(spark: SparkSession, stored_dir: str) -> int:
     return int(per_batch.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
 
 
-def compact_weather(spark: SparkSession, stored_dir: str, columns: list[str]) -> DataFrame:
-    """Publish the stored table as a new version and return it."""
-    out = stored_weather(spark, stored_dir, columns)
-    return store.publish_and_read(out, f"{stored_dir}/_compacted")
-
-
 def ingest_weather_stream(spark: SparkSession, source_dir: str, source_schema,
                           stored_dir: str, archive: DataFrame, kind: str,
                           file_glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Seed the archive once, run the stream to the end of the available input,
-    then publish and return the stored table."""
+    """Run the stream to the end of the available input and return the stored table."""
     parse, columns = ((C.parse_rain_batch, I.RAIN_COLUMNS) if kind == "rain"
                       else (C.parse_temp_batch, I.TEMP_COLUMNS))
-    I.seed_weather_store(spark, stored_dir, archive, columns)
     query = start_weather_stream(spark, source_dir, source_schema, stored_dir, parse, columns,
                                  f"{stored_dir}/_stream/checkpoint", file_glob,
                                  max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return compact_weather(spark, stored_dir, columns)
+    return stored_weather(spark, stored_dir, archive, columns)
 
 
 # ------------------------------------------------------------------- cases
