@@ -163,7 +163,7 @@ def test_conflicting_case_ids_are_quarantined(spark):
         rows, "case_id string, cluster_id string, onset_date date, serotype string, "
               "residential string, postal bigint")
     assert [r.case_id for r in sero.case_table(records).collect()] == ["c1"]
-    assert sorted(r.residential for r in sero.conflicting_rows(records).collect()) == \
+    assert sorted(r.residential for r in sero.conflicting_rows(records, sero.resolve_cases(records)).collect()) == \
         ["HDB", "LANDED"]
 
 

@@ -43,6 +43,8 @@ CASES = {
     "case_residence_profile": reports_sql.CASE_RESIDENCE_PROFILE_SQL,
     "column_profile": reports_sql.COLUMN_PROFILE_SQL,
     "release_site_case_counts": reports_sql.RELEASE_SITE_CASE_COUNTS_SQL,
+    "sector_release_exposure": reports_sql.SECTOR_RELEASE_EXPOSURE_SQL,
+    "current_training_set_refresh": ingest_sql.CURRENT_TRAINING_SET_REFRESH_SQL,
     "release_site_load": reports_sql.RELEASE_SITE_LOAD_SQL,
     "release_rollup_keep_unreleased": reports_sql.RELEASE_ROLLUP_KEEP_UNRELEASED_SQL,
     "site_record_normalize": reports_sql.SITE_RECORD_NORMALIZE_SQL,
@@ -62,10 +64,11 @@ CASES = {
     "station_weekly_coverage_gaps": coverage.STATION_WEEKLY_COVERAGE_GAPS_SQL,
 }
 
-# Loads that must refuse the odd tables: a postal code in two site groups, and
+# Jobs that must refuse the odd tables: a postal code in two site groups, and
 # landed rows without a station.
-FAILS_ON_ODD = {"release_site_load": ValueError, "rainfall_consolidation": ValueError,
-                "temperature_consolidation": ValueError}
+FAILS_ON_ODD = dict.fromkeys(
+    ["release_site_load", "monthly_releases", "release_pivot_chart", "sector_weekly_cases", "sector_training_set",
+     "release_site_case_counts", "rainfall_consolidation", "temperature_consolidation"], ValueError)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -16,7 +16,9 @@ def test_feature_scan_prunes_columns_and_pushes_range(spark, sf001):
 
 
 def test_training_set_is_native(spark, sf001):
-    plan = _plan(jobs.national_set(spark, sf001))
+    training = jobs.national_set(spark, sf001)
+    training.collect()  # adaptive execution settles the joins while it runs
+    plan = _plan(training)
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastHashJoin" in plan
 

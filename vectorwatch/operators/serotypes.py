@@ -33,39 +33,32 @@ def normalize_case_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def resolve_cases(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split normalised rows into ``(cases, conflicts)``.
+def resolve_cases(records: DataFrame) -> DataFrame:
+    """One row per case id: its values, ``rows`` (raw rows) and ``consistent``.
 
-    Exact repeats count once.  A case id whose normalised rows still differ is
-    a conflict.  One hash aggregation per case id keeps the least and greatest
-    row: equal means every row of the id is the same.  The aggregation combines
-    partially before the shuffle, so a case id repeated on a large share of
-    the rows stays cheap.
-
-    ``cases`` has one row per consistent case id plus ``rows``, its number of
-    raw rows; ``conflicts`` has ``case_id`` and ``rows`` of conflicting ids.
+    Exact repeats count once; an id whose normalised rows still differ is not
+    consistent, and its values mean nothing.  Rows are compared by a 64-bit hash,
+    and every column is carried on its own, so a query shuffles only the columns
+    that it uses, combined map-side.
     """
     norm = normalize_case_rows(records)
-    row = F.struct(*[F.col(c) for c in CASE_COLUMNS[1:]])
-    per_id = norm.groupBy("case_id").agg(
-        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("rows"))
-    consistent = F.col("lo").eqNullSafe(F.col("hi"))
-    cases = per_id.filter(consistent).select("case_id", "lo.*", "rows")
-    conflicts = per_id.filter(~consistent).select("case_id", "rows")
-    return cases, conflicts
+    values = CASE_COLUMNS[1:]
+    # Hashing skips NULLs, so the hash also takes in which values are missing.
+    row = F.xxhash64(*values, *[F.col(c).isNull() for c in values])
+    return norm.withColumn("row", row).groupBy("case_id").agg(
+        *[F.max(c).alias(c) for c in values], F.count(F.lit(1)).alias("rows"),
+        (F.min("row") == F.max("row")).alias("consistent"))
 
 
 def case_table(records: DataFrame) -> DataFrame:
     """The keyed case table: one row per case id whose rows agree."""
-    cases, _ = resolve_cases(records)
-    return cases.select(*CASE_COLUMNS)
+    return resolve_cases(records).filter("consistent").select(*CASE_COLUMNS)
 
 
-def conflicting_rows(records: DataFrame) -> DataFrame:
-    """Distinct normalised rows of the case ids whose rows disagree."""
-    _, conflicts = resolve_cases(records)
-    norm = normalize_case_rows(records)
-    return norm.join(conflicts.select("case_id"), "case_id", "left_semi").distinct()
+def conflicting_rows(records: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Distinct normalised rows of the case ids that ``resolved`` finds inconsistent."""
+    conflicts = resolved.filter("NOT consistent").select("case_id")
+    return normalize_case_rows(records).join(conflicts, "case_id", "left_semi").distinct()
 
 
 def serotype_weekly(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:

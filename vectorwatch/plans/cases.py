@@ -8,11 +8,11 @@ postal and period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorwatch.functions.parsing import strip_ws
-from vectorwatch.functions.weeks import iso_week, iso_year
+from vectorwatch.functions.weeks import iso_week, iso_year, week_monday
 
 CASE_RECORD_COLUMNS = ["case_id", "cluster_id", "onset_date", "serotype", "residential", "postal"]
 
@@ -119,3 +119,34 @@ def release_site_case_counts(cases: DataFrame, sites: DataFrame, days: int = 364
         "postal", "premise_type", "release_date", F.col("total_dwelling").cast("bigint"),
         F.coalesce("cases_before", F.lit(0)).cast("bigint").alias("cases_before"),
         F.coalesce("cases_after", F.lit(0)).cast("bigint").alias("cases_after"))
+
+
+def sector_release_exposure(cases: DataFrame, groups: DataFrame, first_day: str = "2010-01-01",
+                            last_day: str = "2024-12-31") -> DataFrame:
+    """Per sector and ISO week: dwellings and cases where releases had begun, and elsewhere.
+
+    ``groups`` are release-site groups, never released ones included.  A site is a
+    postal code of a sector, and counts as released from the first Monday on or
+    after its earliest release date.  Weeks without cases are included.
+    """
+    sites = groups.groupBy("sector_id", "postal").agg(
+        F.sum("total_dwelling").alias("dwellings"), F.min("release_date").alias("release_date"))
+    first, last = (week_monday(F.lit(day).cast("date")) for day in (first_day, last_day))
+    begins = F.when(F.col("release_date").isNotNull(),
+                    F.greatest(first, week_monday(F.date_add("release_date", 6))))
+    begun = sites.groupBy("sector_id", begins.alias("monday")).agg(F.sum("dwellings").alias("begun"))
+    weeks = (sites.groupBy("sector_id").agg(F.sum("dwellings").alias("dwellings"))
+             .withColumn("monday", F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))))
+    so_far = F.sum("begun").over(Window.partitionBy("sector_id").orderBy("monday"))
+    exposed = (weeks.join(begun, ["sector_id", "monday"], "left")
+               .withColumn("released", F.coalesce(so_far, F.lit(0))))
+    per_postal = (cases.filter(F.col("date").isNotNull() & F.col("postal").isNotNull())
+                  .groupBy("postal", week_monday("date").alias("monday")).agg(F.count(F.lit(1)).alias("n")))
+    is_released = F.coalesce(F.col("release_date") <= F.col("monday"), F.lit(False))
+    counts = per_postal.join(sites, "postal").groupBy("sector_id", "monday").agg(
+        F.sum(F.when(is_released, F.col("n"))).alias("cases_released"),
+        F.sum(F.when(~is_released, F.col("n"))).alias("cases_other"))
+    return exposed.join(counts, ["sector_id", "monday"], "left").select(
+        "sector_id", iso_year("monday").alias("year"), iso_week("monday").alias("eweek"),
+        F.col("released").alias("dwellings_released"), (F.col("dwellings") - F.col("released")).alias("dwellings_other"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("cases_released", "cases_other")])

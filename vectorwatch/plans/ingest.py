@@ -192,22 +192,19 @@ def load_cases(spark: SparkSession, records: DataFrame, stored_dir: str) -> Load
 
     Conflicting rows are published to a side table; repeated rows are counted.
     """
-    cases, conflicts = sero.resolve_cases(records)
-    cases = cases.persist()
+    resolved = sero.resolve_cases(records).persist()
     try:
-        counts = cases.agg(F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("repeated"),
-                           F.count(F.lit(1)).alias("consistent_ids")).first()
-        quarantine = sero.conflicting_rows(records)
-        q_path = store.publish(quarantine, f"{stored_dir}/_quarantine")
-        q_ids = spark.read.parquet(q_path).select("case_id").distinct().count()
-        empty = spark.createDataFrame([], cases.select(*sero.CASE_COLUMNS).schema)
-        store.ensure_seeded(spark, stored_dir, empty)
-        ins = store.insert_new_keys(spark, cases.select(*sero.CASE_COLUMNS), stored_dir,
-                                    ["case_id"])
+        counts = resolved.agg(
+            F.coalesce(F.sum(F.when(F.col("consistent"), F.col("rows") - 1)), F.lit(0)).alias("repeated"),
+            F.count_if(~F.col("consistent")).alias("quarantined")).first()
+        q_path = store.publish(sero.conflicting_rows(records, resolved), f"{stored_dir}/_quarantine")
+        cases = resolved.filter("consistent").select(*sero.CASE_COLUMNS)
+        store.ensure_seeded(spark, stored_dir, spark.createDataFrame([], cases.schema))
+        ins = store.insert_new_keys(spark, cases, stored_dir, ["case_id"])
     finally:
-        cases.unpersist()
+        resolved.unpersist()
     report = LoadReport(counts={**ins, "repeated": int(counts["repeated"]),
-                                "quarantined": int(q_ids)})
+                                "quarantined": int(counts["quarantined"])})
     report.side_tables["quarantine"] = q_path
     report.publish(spark, stored_dir)
     return report

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from vectorwatch.plans.features_sql import trimmed
+from vectorwatch.plans.training_sql import national_training_set_sql
 
 _DECIMAL = r"'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
 _SLASH = r"'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$'"
@@ -125,6 +126,27 @@ WHERE NOT EXISTS (SELECT 1 FROM temp_obs o WHERE o.station_id = f.station_id AND
 """
 
 
+def _with_landed(stored: str, parse_sql: str, values: str) -> str:
+    """A stored weather table plus the first landed row of every station-day it lacks."""
+    ranks = ", ".join(f"{v} NULLS LAST" for v in values.split(", "))
+    return f"""
+SELECT station_id, date, {values} FROM {stored}
+UNION ALL
+SELECT station_id, date, {values} FROM (
+  SELECT * FROM ({parse_sql}) WHERE station_id IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY file_name, row_no, {ranks}) = 1) f
+WHERE NOT EXISTS (SELECT 1 FROM {stored} o WHERE o.station_id = f.station_id AND o.date = f.date)
+"""
+
+
+# The national training set on the weather tables after their update.
+CURRENT_TRAINING_SET_REFRESH_SQL = f"""
+WITH rain_now AS ({_with_landed("rain_obs", RAIN_BATCH_PARSE_SQL, "rainfall_amt_total, rainfall_duration_min")}),
+temp_now AS ({_with_landed("temp_obs", TEMP_BATCH_PARSE_SQL, "dbt_max, dbt_min, dbt_mean")})
+""" + (national_training_set_sql("2020-01-01", "2024-12-30")
+       .replace("rain_obs", "rain_now").replace("temp_obs", "temp_now"))
+
+
 def _validation(table: str, measures: list[str], min_max: tuple[str, str] | None) -> str:
     nan_any = " OR ".join(f"coalesce(isnan({m}), false)" for m in measures)
     all_null = " AND ".join(f"{m} IS NULL" for m in measures)

@@ -15,6 +15,7 @@ from vectorwatch.operators import cleaning as C
 from vectorwatch.operators import serotypes as sero
 from vectorwatch.plans import cases as K
 from vectorwatch.plans import features as feat
+from vectorwatch.plans import history
 from vectorwatch.plans import ingest as I
 from vectorwatch.plans import model as M
 from vectorwatch.plans import reports as R
@@ -26,6 +27,7 @@ from vectorwatch.plans.coverage import weekly_gaps
 from vectorwatch.sources.tables import read_table, stream_path
 
 NATIONAL = (feat.DEFAULT_START, feat.DEFAULT_END)
+CURRENT = ("2020-01-01", "2024-12-30")
 LONG_EXPERIMENT = ("2010-01-01", "2023-12-31")
 
 
@@ -47,7 +49,10 @@ def weekly_strains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.site_table(read_table(spark, tables_dir, "release_sites"))
+    """The release-site table; a postal code in two site groups is refused, as in its load."""
+    sites = I.site_table(read_table(spark, tables_dir, "release_sites"))
+    I.check_one_row_per_postal(sites)
+    return sites
 
 
 def national_set(spark: SparkSession, tables_dir: str, start=NATIONAL[0],
@@ -146,6 +151,24 @@ def long_experiment_training_set(spark, tables_dir):
         out, job_store(spark, "training_set_20100101_20231231", tables_dir))
 
 
+def current_training_set_refresh(spark, tables_dir):
+    """Add newly landed weather to the stored tables, then republish index, strains and training set."""
+    weather = {}
+    for kind, parse, columns, values in (("rain", C.parse_rain_batch, I.RAIN_COLUMNS, history.RAIN_VALUES),
+                                         ("temp", C.parse_temp_batch, I.TEMP_COLUMNS, history.TEMP_VALUES)):
+        archive = read_table(spark, tables_dir, f"{kind}_obs")
+        stored = job_store(spark, f"current_{kind}_store", tables_dir)
+        landed = parse(read_table(spark, tables_dir, f"{kind}_batch")).filter("station_id IS NOT NULL AND date IS NOT NULL")
+        batch = history.one_per_station_day(landed.withColumn("generation", F.lit(2)), values)
+        store.insert_new_keys(spark, I.by_year(batch, columns), stored, history.KEYS, partition_col="year",
+                              sort_col="date", archive=I.by_year(archive, columns))
+        weather[kind] = I.read_weather_store(spark, stored, archive, columns)
+    strains = store.publish_and_read(weekly_strains(spark, tables_dir), job_store(spark, "current_strains", tables_dir))
+    out = T.national_training_set(weather["temp"], weather["rain"], sst_index_refresh(spark, tables_dir), strains,
+                                  read_table(spark, tables_dir, "population"), *CURRENT)
+    return store.publish_and_read(out, job_store(spark, "current_training_set", tables_dir))
+
+
 def training_set_csv_export(spark, tables_dir):
     """Write the national training set as CSV with a header and read it back typed."""
     out = national_set(spark, tables_dir)
@@ -203,6 +226,11 @@ def release_site_case_counts(spark, tables_dir):
     return K.release_site_case_counts(case_table(spark, tables_dir), site_table(spark, tables_dir))
 
 
+def sector_release_exposure(spark, tables_dir):
+    groups = release_rollup_keep_unreleased(spark, tables_dir)
+    return K.sector_release_exposure(case_table(spark, tables_dir), groups)
+
+
 def case_line_list_load(spark, tables_dir):
     """Load consistent cases into the stored case table; return the stored table."""
     stored = job_store(spark, "case_table", tables_dir)

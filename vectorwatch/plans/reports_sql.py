@@ -117,6 +117,22 @@ WHERE postal IS NOT NULL AND premise_type IS NOT NULL AND sector_id IS NOT NULL
 GROUP BY workbook, postal, premise_type, sector_id, release_date
 """
 
+SECTOR_RELEASE_EXPOSURE_SQL = f"""
+WITH site AS (SELECT sector_id, postal, sum(total_dwelling) AS dwellings, min(release_date) AS released
+              FROM ({RELEASE_ROLLUP_KEEP_UNRELEASED_SQL}) GROUP BY ALL),
+weeks AS (SELECT unnest(generate_series(DATE '2009-12-28', DATE '2024-12-30', INTERVAL 7 DAY))::DATE AS monday),
+exposed AS (SELECT sector_id, monday, sum(dwellings) AS dwellings,
+                   coalesce(sum(dwellings) FILTER (WHERE released <= monday), 0) AS begun
+            FROM site CROSS JOIN weeks GROUP BY ALL),
+counts AS (SELECT sector_id, date_trunc('week', date)::DATE AS monday, count(*) AS n,
+                  count(*) FILTER (WHERE released <= date_trunc('week', date)) AS begun
+           FROM ({CASE_TABLE_SQL}) JOIN site USING (postal) WHERE date IS NOT NULL GROUP BY ALL)
+SELECT sector_id, isoyear(monday) AS year, week(monday) AS eweek, e.begun::BIGINT AS dwellings_released,
+       (dwellings - e.begun)::BIGINT AS dwellings_other, coalesce(c.begun, 0)::BIGINT AS cases_released,
+       coalesce(n - c.begun, 0)::BIGINT AS cases_other
+FROM exposed e LEFT JOIN counts c USING (sector_id, monday)
+"""
+
 SITE_RECORD_NORMALIZE_SQL = f"""
 SELECT *, (postal IS NOT NULL AND premise_type IS NOT NULL AND sector_id IS NOT NULL
            AND release_date IS NOT NULL) AS valid

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from vectorwatch.functions.weeks import iso_week, iso_week_monday, iso_year, iso_yyyyww_of, yyyyww
 from vectorwatch.operators import serotypes as sero
-from vectorwatch.operators.joins import bounded, weeks_between, years_between
 from vectorwatch.plans import features as feat
 
 TRAINING_COLUMNS = [
@@ -59,7 +58,6 @@ def national_training_set(temp: DataFrame, rain: DataFrame, sst_index: DataFrame
     stay NULL.  ``population`` is that of the week's ISO year and ``date`` the
     week's Monday.
     """
-    weeks = weeks_between(start, end)
     keys = ["year", "eweek"]
     spine = feat.temperature_anomaly_feature(temp, start, end, 12, 0)
     nino = feat.nino34_feature(sst_index, start, end, 12, 4)
@@ -68,11 +66,11 @@ def national_training_set(temp: DataFrame, rain: DataFrame, sst_index: DataFrame
     target = sero.weekly_case_target(weekly_strains, start, end)
     pop = population_by_year(population, start, end)
     out = (spine
-           .join(bounded(nino, weeks), keys, "left")
-           .join(bounded(dry, weeks), keys, "left")
-           .join(bounded(dss, weeks), keys, "left")
-           .join(bounded(target, weeks), keys, "left")
-           .join(bounded(pop, years_between(start, end) + 1), "year", "left"))
+           .join(nino, keys, "left")
+           .join(dry, keys, "left")
+           .join(dss, keys, "left")
+           .join(target, keys, "left")
+           .join(pop, "year", "left"))
     return out.select(
         F.col("year").cast("int"), F.col("eweek").cast("int"),
         "max_t_scale_12_wk_avg_0",
@@ -90,8 +88,7 @@ def sector_training_set(national: DataFrame, sector_weekly: DataFrame, start, en
     the range's Mondays and matched to the national weeks by an equi-join, so
     no cross product is planned; the national side is bounded by the range.
     """
-    weeks = weeks_between(start, end)
-    national_weeks = bounded(national.select("year", "eweek"), weeks)
+    national_weeks = national.select("year", "eweek")
     sectors = (sector_weekly.join(national_weeks, ["year", "eweek"], "left_semi")
                .select("sector_id").distinct())
     first = F.trunc(F.lit(str(start)).cast("date"), "week")
@@ -101,7 +98,7 @@ def sector_training_set(national: DataFrame, sector_weekly: DataFrame, start, en
     grid = grid.select("sector_id", iso_year("monday").alias("year"),
                        iso_week("monday").alias("eweek"))
     nat = national.drop("cases")
-    rows = grid.join(bounded(nat, weeks), ["year", "eweek"], "inner")
+    rows = grid.join(nat, ["year", "eweek"], "inner")
     cases = sector_weekly.select("sector_id", "year", "eweek", "cases")
     out = rows.join(cases, ["sector_id", "year", "eweek"], "left")
     return out.select("sector_id", *TRAINING_COLUMNS)
@@ -138,7 +135,7 @@ def label_masking(training: DataFrame, train_start="2020-01-01", train_end="2022
 def population_lookup(target: DataFrame, population: DataFrame, start, end) -> DataFrame:
     """Weekly cases with the population of the ISO year, the offset and the rate."""
     pop = population_by_year(population, start, end)
-    out = target.join(bounded(pop, years_between(start, end) + 1), "year", "left")
+    out = target.join(pop, "year", "left")
     return out.select(
         "year", "eweek", "cases", "population",
         F.log(F.col("population") / F.lit(100000.0)).alias("offset"),

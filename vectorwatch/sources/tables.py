@@ -26,21 +26,3 @@ def stream_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table by name."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def read_query(spark: SparkSession, sql: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The result of a SQL query over named DataFrames (registered as temp views)."""
-    for name, df in (views or {}).items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
-              lower: int | None = None, upper: int | None = None, partitions: int = 1,
-              properties: dict | None = None) -> DataFrame:
-    """A table of an external database, read in ``partitions`` parallel ranges."""
-    props = dict(properties or {})
-    if partition_column is not None:
-        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
-                               upperBound=upper, numPartitions=partitions, properties=props)
-    return spark.read.jdbc(url, table, properties=props)
