@@ -1,76 +1,95 @@
-"""The negative-binomial additive model: recovery, agreement of paths and scores."""
+"""The negative-binomial additive model: statistics, recovery of known effects, convergence."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from vectorwatch.experiments import SHORT, read_experiment
 from vectorwatch.operators import negbin as nb
 from vectorwatch.plans import jobs
 from vectorwatch.plans import model as M
 
 
-def test_special_functions_match_finite_sums():
-    # For integer y, digamma(y + s) - digamma(s) is the sum of 1 / (s + j), j < y.
-    s, y = 2.5, np.array([0.0, 1.0, 7.0, 40.0])
-    want = np.array([sum(1.0 / (s + j) for j in range(int(k))) for k in y])
-    assert np.allclose(nb.digamma(y + s) - nb.digamma(np.full(4, s)), want, atol=1e-9)
-    want2 = np.array([sum(1.0 / (s + j) ** 2 for j in range(int(k))) for k in y])
-    assert np.allclose(nb.trigamma(np.full(4, s)) - nb.trigamma(y + s), want2, atol=1e-8)
+def test_summed_statistics_equal_finite_sums(spark):
+    slots, size, beta = [[0, 1, 3], [0, 2], [0, 1, 3]], 2.5, np.array([0.3, -0.2, 0.5, 0.1])
+    y, offset = np.array([0, 7, 40]), np.array([0.1, 0.0, 1.2])
+    rows = spark.createDataFrame([("a", float(c), float(o), s) for c, o, s in zip(y, offset, slots)],
+                                 "series string, y double, offset double, slots array<int>")
+    state = spark.createDataFrame([("a", beta.tolist(), float(np.log(size)))],
+                                  "series string, beta array<double>, log_size double")
+    got = {(r.i, r.j): r.value for r in M.summed_statistics(rows, state).collect()}
 
+    x = np.array([[float(k in s) for k in range(4)] for s in slots])
+    eta = offset + x @ beta
+    mu = np.exp(eta)
+    w = mu * size / (mu + size)
+    gram, target = x.T @ (w[:, None] * x), x.T @ (w * (eta - offset + (y - mu) / mu))
+    # For whole y, digamma(y + s) - digamma(s) is the sum of 1 / (s + j) for j < y.
+    first = np.array([sum(1 / (size + j) for j in range(c)) for c in y])
+    second = -np.array([sum(1 / (size + j) ** 2 for j in range(c)) for c in y])
+    score = first + np.log(size / (size + mu)) + 1 - (y + size) / (size + mu)
+    curve = second + 1 / size - 2 / (size + mu) + (y + size) / (size + mu) ** 2
+    assert got.pop((-1, -1)) == pytest.approx(score.sum(), abs=1e-6)
+    assert got.pop((-2, -1)) == pytest.approx(-curve.sum(), abs=1e-6)
+    for (i, j), value in got.items():
+        assert value == pytest.approx(target[i] if j < 0 else gram[i, j])
+    assert (0, 0) in got and (2, 3) not in got
 
-def test_recovers_known_effects_from_seeded_counts():
+
+def test_recovers_known_effects_of_two_series(spark):
     rng = np.random.default_rng(11)
-    weeks = np.tile(np.arange(1, 53), 6)
-    years = np.repeat(np.arange(2015, 2021), 52)
-    true_week = 0.6 * np.sin(2 * np.pi * weeks / 52.0)
-    mu = np.exp(3.0 + true_week)
-    size = 20.0
-    y = rng.negative_binomial(size, size / (size + mu)).astype(float)
-    layout = nb.Layout([nb.Term("year", "iid", sorted(set(years.tolist()))),
-                        nb.Term("eweek", "cyclic_rw2", list(range(1, 54)))])
-    idx = [np.array([0, layout.index("year", int(a)), layout.index("eweek", int(w))])
-           for a, w in zip(years, weeks)]
-    off = np.zeros(len(y))
-    res = nb.fit(layout, lambda b, s: nb.partition_stats(idx, off, y, b, s), max_outer=8)
-    eta, var = nb.linear_predictor(idx, off, res.beta, res.covariance)
-    mean, lo, hi = nb.expected_counts(eta, var)
-    assert np.all(lo <= mean) and np.all(mean <= hi)
-    assert abs(np.log(mean).mean() - 3.0) < 0.1
-    assert np.corrcoef(np.log(mean), true_week)[0, 1] > 0.9
-    # The gradient of the penalised log-likelihood vanishes at the solution.
-    st = nb.partition_stats(idx, off, y, res.beta, res.size)
-    H = nb.dense(st, layout.n)
-    grad = st["xtwz"] - H @ res.beta - layout.penalty(res.precisions) @ res.beta
-    assert np.abs(grad).max() < 1e-3 * (1 + np.abs(st["xtwz"]).max())
+    weeks = pd.DataFrame({"year": np.repeat(np.arange(2015, 2021), 52), "eweek": np.tile(np.arange(1, 53), 6)})
+    parts = []
+    for series, level in (("high", 3.0), ("low", 0.5)):
+        mu = np.exp(level + 0.6 * np.sin(2 * np.pi * weeks["eweek"] / 52))
+        cases = rng.negative_binomial(20, 20 / (20 + mu)).astype(float)
+        parts.append(weeks.assign(series=series, truth=mu, cases=np.where(weeks["year"] == 2020, np.nan, cases),
+                                  population=100000, **{f: rng.normal(size=len(weeks)) for f in M.BINS}))
+    table = spark.createDataFrame(pd.concat(parts)).selectExpr(
+        "series", "CAST(year AS int)", "CAST(eweek AS int)", "truth", "nullif(cases, double('nan')) AS cases",
+        "population", *M.BINS)
+    out = M.fit(table).weeks.toPandas()
+    assert len(out) == 2 * len(weeks)
+    assert (out["lower"] <= out["mean"]).all() and (out["mean"] <= out["upper"]).all()
+    for _, one in out.groupby("series"):
+        assert abs(np.log(one["mean"] / one["truth"]).mean()) < 0.15
+        assert np.corrcoef(np.log(one["mean"]), np.log(one["truth"]))[0, 1] > 0.85
+
+
+def test_fitting_longer_changes_no_forecast(spark, sf001):
+    masked = jobs._masked(spark, sf001).checkpoint()
+    usual = M.fit_national(masked)
+    longer = M.fit_national(masked, tolerance=3e-4).weeks.toPandas().set_index("date")["mean"]
+    weeks = usual.weeks.toPandas().set_index("date")
+    assert len(weeks) == masked.count() and weeks["cases"].isna().any()
+    assert np.allclose(weeks["mean"], longer[weeks.index], rtol=0.01)
+    effects = M.coefficient_table(usual).toPandas()
+    assert effects["estimate"].notna().all() and set(SHORT.bins) < set(effects["term"])
+    criteria = M.model_criteria(usual).toPandas()
+    assert criteria["value"].notna().all()
+    assert criteria[criteria["criterion"] == "cpo"]["value"].between(0, 1).all()
+    with pytest.raises(RuntimeError):
+        M.fit_national(masked, max_steps=2)
 
 
-def test_spark_statistics_equal_local_statistics(spark, sf001):
-    masked = jobs._masked(spark, sf001)
-    binned = M.covariate_binning(masked)
-    design = M.design_table(masked, binned).checkpoint(eager=True)
-    levels = binned.filter("bin is not null").select("feature", "bin", "bin_value").distinct()
-    years = [r[0] for r in design.select("year_level").distinct().collect()]
-    layout = M.layout_from_levels(levels.toPandas(), years)
-    beta = np.random.default_rng(1).normal(0, 0.05, layout.n)
-    remote = M.spark_stats_fn(design, layout)(beta, 7.0)
-    pdf = design.toPandas()
-    lab = pdf[pdf["cases"].notna() & pdf["offset"].notna()]
-    local = nb.partition_stats(M._index_pandas(lab, layout), lab["offset"].to_numpy(float),
-                               lab["cases"].to_numpy(float), beta, 7.0)
-    assert np.allclose(nb.dense(remote, layout.n), nb.dense(local, layout.n))
-    assert np.allclose(remote["xtwz"], local["xtwz"])
-    assert np.isclose(remote["loglik"], local["loglik"], rtol=1e-9)
-    # The local digamma and trigamma use a truncated asymptotic series
-    # (error near 1e-9 per row); the Spark side sums exact finite series.
-    for k in ("score", "info"):
-        assert np.isclose(remote[k], local[k], rtol=1e-6, atol=1e-6)
+def test_accuracy_by_horizon(spark):
+    weeks = spark.sql("""SELECT date'2023-01-02' AS date, CAST(NULL AS bigint) AS cases, 10L AS cases_actual,
+                                13D AS mean, 9D AS lower, 15D AS upper
+                         UNION ALL SELECT date'2023-01-09', NULL, 20L, 15D, 12D, 18D
+                         UNION ALL SELECT date'2022-12-19', 5L, 5L, 5D, 4D, 6D""")
+    got = M.accuracy_by_horizon(weeks, SHORT).orderBy("horizon").toPandas()
+    assert got["horizon"].tolist() == [2, 3]
+    assert got["error"].tolist() == [3, -5] and got["mae"].tolist() == [3, 4]
+    assert got["coverage"].tolist() == [1, 0.5]
+    assert got["rmse"].tolist() == pytest.approx([3, 17 ** 0.5])
 
 
-def test_fitted_values_cover_every_week(spark, sf001):
-    out = jobs.case_forecast_experiment(spark, sf001).toPandas()
-    assert len(out) == jobs._masked(spark, sf001).count()
-    ok = out.dropna(subset=["mean"])
-    assert (ok["lower"] <= ok["mean"]).all() and (ok["mean"] <= ok["upper"]).all()
-    assert out["masked"].any() and (~out["masked"]).any()
-    assert isinstance(out, pd.DataFrame)
+def test_experiment_files(tmp_path):
+    path = tmp_path / "own.toml"
+    path.write_text('name = "own"\ntrain = ["2019-01-01", "2020-01-01"]\ntest = ["2020-01-01", "2021-01-01"]\n'
+                    '[prior]\nbound = 1.0\nchance = 0.05\n[bins]\ndays_since_switch = 5\n')
+    own = read_experiment(str(path))
+    assert own.bins == {"days_since_switch": 5} and own.test == ("2020-01-01", "2021-01-01")
+    assert nb.Slots(own.bins, 2019, 2020).count == 1 + 5 + 2 + 53

@@ -1,360 +1,177 @@
-"""Numerical core of the negative-binomial additive model.
+"""One fitting step of the negative-binomial additive model, from summed statistics.
 
 The model for weekly counts ``y`` is
 
     y ~ NegativeBinomial(mean mu, variance mu + mu^2 / size)
     log mu = offset + intercept + sum of term effects at the row's levels
 
-with second-order random walks over binned covariates (irregular spacing,
-scaled to unit generalized variance), an iid yearly effect and a cyclic
-second-order random walk over ISO weeks.  Every design entry is an indicator,
-so a row is described by the integer indices of its non-zero columns (at most
-seven).
-
-This module works on sufficient statistics only: ``X'WX``, ``X'Wz``, the
-log-likelihood and the score and information of ``size``.  They are computed
-per Spark partition (or per series group) by :func:`partition_stats` and
-summed by Spark, so the solver on the driver only ever sees matrices of the
-size of the coefficient vector, whatever the number of rows.
+with second-order random walks over binned covariates (irregular spacing, scaled
+to unit generalised variance), an independent yearly effect and a cyclic
+second-order random walk over ISO weeks.  Spark sums ``X'WX`` and ``X'Wz`` over
+the rows (see ``plans/model.py``); what is left here are matrices of one row per
+coefficient, whatever the number of rows.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 
-# ----------------------------------------------------------- special functions
+WEEKS = 53
+# Rate of the prior on 1 / sqrt(size), the distance from a Poisson model.
+SIZE_PRIOR_RATE = 7.0
 
-_LGAMMA = np.vectorize(math.lgamma, otypes=[float])
 
+@dataclass(frozen=True)
+class Slots:
+    """Where each term's coefficients lie: the intercept, the bins, the years, the weeks."""
 
-def lgamma(x: np.ndarray) -> np.ndarray:
-    return _LGAMMA(np.asarray(x, dtype=float))
-
-
-def digamma(x: np.ndarray) -> np.ndarray:
-    """Digamma for positive arguments: recurrence up to 6, then the asymptotic series."""
-    x = np.asarray(x, dtype=float).copy()
-    out = np.zeros_like(x)
-    while True:
-        small = x < 6.0
-        if not small.any():
-            break
-        out[small] -= 1.0 / x[small]
-        x[small] += 1.0
-    inv = 1.0 / x
-    inv2 = inv * inv
-    series = inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240))))
-    return out + np.log(x) - 0.5 * inv - series
-
-
-def trigamma(x: np.ndarray) -> np.ndarray:
-    """Trigamma for positive arguments: recurrence up to 6, then the asymptotic series."""
-    x = np.asarray(x, dtype=float).copy()
-    out = np.zeros_like(x)
-    while True:
-        small = x < 6.0
-        if not small.any():
-            break
-        out[small] += 1.0 / (x[small] * x[small])
-        x[small] += 1.0
-    inv = 1.0 / x
-    inv2 = inv * inv
-    series = inv + 0.5 * inv2 + inv * inv2 * (1.0 / 6 - inv2 * (1.0 / 30 - inv2 * (1.0 / 42)))
-    return out + series
-
-
-def nb_loglik(y: np.ndarray, mu: np.ndarray, size: float) -> np.ndarray:
-    """Per-row negative-binomial log-likelihood."""
-    return (lgamma(y + size) - lgamma(size) - lgamma(y + 1.0)
-            + size * np.log(size / (size + mu)) + y * np.log(mu / (size + mu)))
+    bins: dict[str, int]
+    first_year: int
+    last_year: int
 
+    @property
+    def terms(self) -> dict[str, tuple[int, int]]:
+        """First slot and number of slots of each term."""
+        sizes = {**self.bins, "year": self.last_year - self.first_year + 1, "eweek": WEEKS}
+        starts, start = {}, 1
+        for name, size in sizes.items():
+            starts[name] = (start, size)
+            start += size
+        return starts
 
-# ------------------------------------------------------------- penalties
+    @property
+    def count(self) -> int:
+        start, size = self.terms["eweek"]
+        return start + size
 
 
 def rw2_irregular(locations: np.ndarray) -> np.ndarray:
     """Second-order random-walk precision structure on an irregular grid.
 
     The integrated squared second derivative of the piecewise-linear
-    interpolant: with spacings ``d``, the second difference at ``i + 1`` is
-    ``2 / (d_i + d_{i+1}) * ((f_{i+2} - f_{i+1}) / d_{i+1} - (f_{i+1} - f_i) / d_i)``,
-    weighted by ``(d_i + d_{i+1}) / 2``.
+    interpolant, scaled so that the marginal variances have a geometric mean of 1
+    and one precision means the same for every term.
     """
-    s = np.asarray(locations, dtype=float)
-    n = len(s)
+    n = len(locations)
     if n < 3:
         return np.zeros((n, n))
-    d = np.diff(s)
-    d = np.where(d <= 0, 1e-9, d)
-    D = np.zeros((n - 2, n))
-    w = np.zeros(n - 2)
-    for i in range(n - 2):
-        h = 2.0 / (d[i] + d[i + 1])
-        D[i, i] = h / d[i]
-        D[i, i + 1] = -h * (1.0 / d[i] + 1.0 / d[i + 1])
-        D[i, i + 2] = h / d[i + 1]
-        w[i] = (d[i] + d[i + 1]) / 2.0
-    return D.T @ (w[:, None] * D)
+    gaps = np.maximum(np.diff(locations), 1e-9)
+    second = np.zeros((n - 2, n))
+    for i, (left, right) in enumerate(zip(gaps, gaps[1:])):
+        second[i, i:i + 3] = np.array([1 / left, -1 / left - 1 / right, 1 / right]) * math.sqrt(2 / (left + right))
+    structure = second.T @ second
+    variances = np.diag(np.linalg.pinv(structure, rcond=1e-10))
+    return structure * math.exp(np.log(variances[variances > 0]).mean())
 
 
 def rw2_cyclic(n: int) -> np.ndarray:
     """Cyclic second-order random-walk structure on ``n`` equally spaced levels."""
-    D = np.zeros((n, n))
-    for i in range(n):
-        D[i, i] = 1.0
-        D[i, (i + 1) % n] = -2.0
-        D[i, (i + 2) % n] = 1.0
-    return D.T @ D
-
-
-def scale_structure(S: np.ndarray) -> np.ndarray:
-    """Scale a structure matrix to unit generalized variance (geometric mean of
-    the marginal variances of its generalized inverse under a sum-to-zero
-    constraint), so that one precision means the same for every term."""
-    n = S.shape[0]
-    if n < 3 or not np.any(S):
-        return S
-    var = np.diag(np.linalg.pinv(S))
-    var = var[var > 0]
-    if len(var) == 0:
-        return S
-    return S * math.exp(np.mean(np.log(var)))
-
-
-# ---------------------------------------------------------------- layout
-
-
-@dataclass
-class Term:
-    """One model term: its coefficient block and penalty structure."""
-
-    name: str
-    kind: str               # "rw2", "iid", "cyclic_rw2"
-    levels: list            # level labels in coefficient order
-    locations: list | None = None
-    start: int = 0
-    structure: np.ndarray | None = None
+    eye = np.eye(n)
+    second = eye - 2 * np.roll(eye, 1, axis=1) + np.roll(eye, 2, axis=1)
+    return second.T @ second
 
-    @property
-    def size(self) -> int:
-        return len(self.levels)
-
-
-@dataclass
-class Layout:
-    """Coefficient layout: an intercept followed by each term's block."""
-
-    terms: list[Term]
-    intercept_precision: float = 1.0
-    n: int = field(init=False)
-
-    def __post_init__(self):
-        start = 1
-        for t in self.terms:
-            t.start = start
-            start += t.size
-            if t.kind == "rw2":
-                t.structure = scale_structure(rw2_irregular(np.asarray(t.locations)))
-            elif t.kind == "cyclic_rw2":
-                t.structure = rw2_cyclic(t.size)
-            else:
-                t.structure = np.eye(t.size)
-        self.n = start
-
-    def index(self, term: str, level) -> int | None:
-        for t in self.terms:
-            if t.name == term:
-                try:
-                    return t.start + t.levels.index(level)
-                except ValueError:
-                    return None
-        return None
-
-    def penalty(self, precisions: dict[str, float]) -> np.ndarray:
-        """Prior precision: intercept, scaled structures, soft sum-to-zero constraints."""
-        Q = np.zeros((self.n, self.n))
-        Q[0, 0] = self.intercept_precision
-        for t in self.terms:
-            sl = slice(t.start, t.start + t.size)
-            Q[sl, sl] += precisions[t.name] * t.structure
-            Q[sl, sl] += 1e-6 * np.eye(t.size)
-            if t.kind in ("rw2", "cyclic_rw2"):
-                # A large penalty on the block sum pins it to zero.
-                Q[sl, sl] += 1e4 * np.ones((t.size, t.size)) / t.size
-        return Q
-
-
-# -------------------------------------------------------------- statistics
-
-
-def row_eta(idx: list[np.ndarray], offset: np.ndarray, beta: np.ndarray) -> np.ndarray:
-    return offset + np.array([beta[i].sum() for i in idx])
-
-
-def partition_stats(idx: list[np.ndarray], offset: np.ndarray, y: np.ndarray,
-                    beta: np.ndarray, size: float) -> dict:
-    """Sufficient statistics of labelled rows for one IRLS step.
-
-    Returns sparse ``X'WX`` entries as a dict ``(i, j) -> value``, the dense
-    ``X'Wz`` vector, the log-likelihood and the score and information of
-    ``size`` at the current mean.
+
+def structures(slots: Slots, locations: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Structure matrix and rank of every term, and the fixed part of the prior precision.
+
+    ``locations`` has the median of every bin, NaN where a bin is empty; an empty
+    bin's coefficient stays 0.
     """
-    n = len(beta)
-    xtwx: dict[tuple[int, int], float] = {}
-    xtwz = np.zeros(n)
-    if len(y) == 0:
-        return {"xtwx": xtwx, "xtwz": xtwz, "loglik": 0.0, "score": 0.0, "info": 0.0}
-    eta = np.clip(row_eta(idx, offset, beta), -30, 30)
-    mu = np.exp(eta)
-    w = mu * size / (mu + size)
-    z = eta - offset + (y - mu) / mu
-    for k, cols in enumerate(idx):
-        wk, wz = w[k], w[k] * z[k]
-        for a in cols:
-            xtwz[a] += wz
-            for b in cols:
-                xtwx[(a, b)] = xtwx.get((a, b), 0.0) + wk
-    ll = nb_loglik(y, mu, size)
-    score = (digamma(y + size) - digamma(size) + np.log(size / (size + mu)) + 1.0
-             - (y + size) / (size + mu))
-    info = -(trigamma(y + size) - trigamma(size) + 1.0 / size - 2.0 / (size + mu)
-             + (y + size) / (size + mu) ** 2)
-    return {"xtwx": xtwx, "xtwz": xtwz, "loglik": float(ll.sum()),
-            "score": float(score.sum()), "info": float(info.sum())}
-
-
-def dense(stats: dict, n: int) -> np.ndarray:
-    H = np.zeros((n, n))
-    for (a, b), v in stats["xtwx"].items():
-        H[a, b] += v
-    return H
-
-
-# ----------------------------------------------------------------- solver
-
-
-@dataclass
-class FitResult:
-    beta: np.ndarray
-    covariance: np.ndarray
-    size: float
-    precisions: dict
-    loglik: float
-    iterations: int
-    converged: bool
-
-
-def fit(layout: Layout, stats_fn, precisions: dict | None = None, size: float = 10.0,
-        estimate_precisions: bool = True, max_outer: int = 15, max_inner: int = 25,
-        tol: float = 1e-7, outer_tol: float = 0.02) -> FitResult:
-    """Penalised IRLS with step halving, ``size`` by Newton steps and term
-    precisions by generalised Fellner-Schall updates.
-
-    ``stats_fn(beta, size)`` returns the summed statistics of
-    :func:`partition_stats` over all labelled rows (one Spark job, or a local
-    computation for one series).
+    n = slots.count
+    fixed = np.eye(n) * 1e-6
+    fixed[0, 0] = 1.0
+    parts, ranks = [], []
+    for name, (start, size) in slots.terms.items():
+        used = np.arange(start, start + size)
+        if name == "year":
+            part, rank = np.eye(size), size
+        elif name == "eweek":
+            part, rank = rw2_cyclic(size), size - 1
+        else:
+            empty = used[np.isnan(locations[used - 1])]
+            fixed[empty, empty] = 1.0
+            used = np.setdiff1d(used, empty)
+            part, rank = rw2_irregular(locations[used - 1]), max(len(used) - 2, 0)
+        if name != "year" and len(used):
+            # A large penalty on a walk's sum pins it to zero.
+            fixed[np.ix_(used, used)] += 1e4 / len(used)
+        whole = np.zeros((n, n))
+        whole[np.ix_(used, used)] = part
+        parts.append(whole)
+        ranks.append(rank)
+    return parts, np.array(ranks, float), fixed
+
+
+def _log_prior(log_value: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and curvature in ``log v`` of an exponential prior on ``v ** -0.5``."""
+    pull = rate / 2 * np.exp(-log_value / 2)
+    return pull - 0.5, -pull / 2
+
+
+def fitting_step(slots: Slots, locations: np.ndarray, gram: np.ndarray, target: np.ndarray, score: float,
+                 information: float, beta: np.ndarray, log_precisions: np.ndarray, log_size: float,
+                 prior_rate: float) -> tuple[np.ndarray, np.ndarray, float, np.ndarray, float]:
+    """Coefficients, log precisions and log size after one joint Newton step.
+
+    ``score`` and ``information`` are the slope and negative curvature of the
+    likelihood in ``size``.  Also returns the coefficients' posterior covariance
+    and the largest change, which goes to 0 as the fit converges.
     """
-    tau = {t.name: 1.0 for t in layout.terms}
-    if precisions:
-        tau.update(precisions)
-    n = layout.n
-    beta = np.zeros(n)
-    iters = 0
-    converged = False
-    stats = stats_fn(beta, size)
-    loglik = stats["loglik"]
-    for _outer in range(max_outer):
-        Q = layout.penalty(tau)
-        obj = loglik - 0.5 * beta @ Q @ beta
-        for _inner in range(max_inner):
-            iters += 1
-            H = dense(stats, n) + Q
-            target = stats["xtwz"]
-            new = np.linalg.solve(H, target)
-            step = new - beta
-            accepted = False
-            for _half in range(20):
-                cand = beta + step
-                cstats = stats_fn(cand, size)
-                cobj = cstats["loglik"] - 0.5 * cand @ Q @ cand
-                if cobj >= obj - 1e-9 * abs(obj):
-                    accepted = True
-                    break
-                step = step / 2.0
-            if not accepted:
-                break
-            change = abs(cobj - obj)
-            beta, stats, obj, loglik = cand, cstats, cobj, cstats["loglik"]
-            if change < tol * (abs(obj) + 1.0):
-                break
-        # size: one Newton step on log(size), damped to a factor of e.
-        g = stats["score"] * size
-        curv = stats["info"] * size * size - stats["score"] * size
-        step_s = g / curv if curv > 0 else float(np.sign(g))
-        new_size = float(np.clip(size * math.exp(float(np.clip(step_s, -1.0, 1.0))), 1e-3, 1e6))
-        H = dense(stats, n) + layout.penalty(tau)
-        Hinv = np.linalg.inv(H)
-        new_tau = dict(tau)
-        if estimate_precisions:
-            for t in layout.terms:
-                sl = slice(t.start, t.start + t.size)
-                S = t.structure
-                b = beta[sl]
-                quad = float(b @ S @ b)
-                rank = float(np.linalg.matrix_rank(S)) if np.any(S) else 0.0
-                tr = float(np.trace(Hinv[sl, sl] @ S))
-                if quad > 1e-12 and rank > 0:
-                    upd = tau[t.name] * (rank / tau[t.name] - tr) / quad
-                    new_tau[t.name] = float(np.clip(upd, 1e-2, 1e6))
-        moved = (abs(math.log(new_size / size)) < outer_tol
-                 and all(abs(math.log(new_tau[k] / tau[k])) < outer_tol for k in tau))
-        size, tau = new_size, new_tau
-        stats = stats_fn(beta, size)
-        loglik = stats["loglik"]
-        if moved:
-            converged = True
-            break
-    H = dense(stats, n) + layout.penalty(tau)
-    cov = np.linalg.inv(H)
-    return FitResult(beta, cov, size, tau, loglik, iters, converged)
+    parts, ranks, fixed = structures(slots, locations)
+    scaled = [math.exp(t) * part for t, part in zip(log_precisions, parts)]
+    covariance = np.linalg.inv(gram + fixed + sum(scaled))
+    step = covariance @ target - beta
+    beta = beta + step * min(1.0, 2.0 / max(np.abs(step).max(), 1e-300))
+
+    # The precisions climb the marginal likelihood, in which the coefficients are integrated out.
+    products = [covariance @ part for part in scaled]
+    traces = np.array([np.trace(p) for p in products])
+    pulls = [part @ beta for part in scaled]
+    squares = np.array([beta @ p for p in pulls])
+    prior_slope, prior_curvature = _log_prior(log_precisions, prior_rate)
+    slope = (ranks - traces - squares) / 2 + prior_slope
+    curvature = np.array([[(a * b.T).sum() / 2 + p @ covariance @ q for b, q in zip(products, pulls)]
+                          for a, p in zip(products, pulls)])
+    curvature += np.diag(prior_curvature - (traces + squares) / 2)
+    values, vectors = np.linalg.eigh(-curvature)
+    change = vectors @ ((vectors.T @ slope) / np.maximum(np.abs(values), 0.05))
+    change = np.clip(change, -1.0, 1.0)
+
+    size = math.exp(log_size)
+    prior_slope, prior_curvature = _log_prior(log_size, SIZE_PRIOR_RATE)
+    size_slope = score * size + prior_slope
+    size_curvature = abs(information * size * size - score * size - prior_curvature)
+    size_change = float(np.clip(size_slope / max(size_curvature, 0.05), -1.0, 1.0))
+    largest = max(np.abs(step).max(), np.abs(change).max(), abs(size_change))
+    return beta, log_precisions + change, log_size + size_change, covariance, float(largest)
 
 
 # ------------------------------------------------------------------ scores
 
-
-def linear_predictor(idx: list[np.ndarray], offset: np.ndarray, beta: np.ndarray,
-                     cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Posterior mean and variance of the linear predictor per row."""
-    eta = row_eta(idx, offset, beta)
-    var = np.array([cov[np.ix_(i, i)].sum() for i in idx])
-    return eta, var
-
-
-def expected_counts(eta: np.ndarray, var: np.ndarray, z: float = 1.959963984540054):
-    """Posterior mean of the expected count and its 2.5% and 97.5% bounds."""
-    sd = np.sqrt(np.maximum(var, 0.0))
-    return np.exp(eta + var / 2.0), np.exp(eta - z * sd), np.exp(eta + z * sd)
-
-
+_LGAMMA = np.vectorize(math.lgamma, otypes=[float])
 GH_NODES, GH_WEIGHTS = np.polynomial.hermite_e.hermegauss(15)
 GH_WEIGHTS = GH_WEIGHTS / GH_WEIGHTS.sum()
 
 
-def criteria_terms(y: np.ndarray, eta: np.ndarray, var: np.ndarray, size: float) -> dict:
+def nb_loglik(y: np.ndarray, mu: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Per-row negative-binomial log-likelihood."""
+    return (_LGAMMA(y + size) - _LGAMMA(size) - _LGAMMA(y + 1.0)
+            + size * np.log(size / (size + mu)) + y * np.log(mu / (size + mu)))
+
+
+def criteria_terms(y: np.ndarray, eta: np.ndarray, var: np.ndarray, size: np.ndarray) -> dict:
     """Per-row pieces of DIC, WAIC and CPO under the Gaussian posterior of the
     linear predictor, integrated by Gauss-Hermite quadrature."""
     sd = np.sqrt(np.maximum(var, 0.0))
-    etas = eta[:, None] + sd[:, None] * GH_NODES[None, :]
-    mu = np.exp(np.clip(etas, -30, 30))
-    ll = nb_loglik(np.repeat(y[:, None], len(GH_NODES), axis=1), mu, size)
+    mu = np.exp(np.clip(eta[:, None] + sd[:, None] * GH_NODES, -30, 30))
+    ll = nb_loglik(y[:, None], mu, size[:, None])
     mean_ll = ll @ GH_WEIGHTS
-    m = ll.max(axis=1, keepdims=True)
-    lik_mean = np.exp(m[:, 0]) * (np.exp(ll - m) @ GH_WEIGHTS)
-    var_ll = ((ll - mean_ll[:, None]) ** 2) @ GH_WEIGHTS
-    inv_lik = np.exp(-ll) @ GH_WEIGHTS
-    at_mean = nb_loglik(y, np.exp(np.clip(eta, -30, 30)), size)
-    return {"mean_ll": mean_ll, "log_lik_mean": np.log(lik_mean), "var_ll": var_ll,
-            "cpo": 1.0 / inv_lik, "ll_at_mean": at_mean}
+    top, low = ll.max(axis=1), ll.min(axis=1)
+    return {"mean_ll": mean_ll,
+            "log_lik_mean": top + np.log(np.exp(ll - top[:, None]) @ GH_WEIGHTS),
+            "var_ll": ((ll - mean_ll[:, None]) ** 2) @ GH_WEIGHTS,
+            "log_cpo": low - np.log(np.exp(low[:, None] - ll) @ GH_WEIGHTS),
+            "ll_at_mean": nb_loglik(y, np.exp(np.clip(eta, -30, 30)), size)}

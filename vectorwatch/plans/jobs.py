@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorwatch.experiments import LONG, SHORT
 from vectorwatch.operators import cleaning as C
 from vectorwatch.operators import serotypes as sero
 from vectorwatch.plans import cases as K
@@ -28,7 +29,7 @@ from vectorwatch.sources.tables import read_table, stream_path
 
 NATIONAL = (feat.DEFAULT_START, feat.DEFAULT_END)
 CURRENT = ("2020-01-01", "2024-12-30")
-LONG_EXPERIMENT = ("2010-01-01", "2023-12-31")
+LONG_EXPERIMENT = (LONG.train[0], LONG.test[1])
 
 
 # ------------------------------------------------------------------ inputs
@@ -419,47 +420,58 @@ def model_design_table(spark, tables_dir):
     return M.design_table(masked, M.covariate_binning(masked))
 
 
+def _national_fit(spark, tables_dir):
+    return M.fit_national(_masked(spark, tables_dir))
+
+
 def negbin_model_fit(spark, tables_dir):
     """Posterior effects, precisions and dispersion of the national model."""
-    fitted = M.fit_national(spark, _masked(spark, tables_dir))
-    return M.coefficient_table(spark, fitted)
+    return M.coefficient_table(_national_fit(spark, tables_dir))
 
 
 def fitted_values(spark, tables_dir):
-    masked = _masked(spark, tables_dir)
-    fitted = M.fit_national(spark, masked)
-    return M.fitted_values(masked, fitted).select("date", "mean", "lower", "upper")
+    return _national_fit(spark, tables_dir).weeks.select("date", "mean", "lower", "upper")
 
 
 def model_criteria(spark, tables_dir):
-    fitted = M.fit_national(spark, _masked(spark, tables_dir))
-    return M.model_criteria(fitted)
+    return M.model_criteria(_national_fit(spark, tables_dir))
 
 
 def observed_vs_predicted(spark, tables_dir):
-    masked = _masked(spark, tables_dir)
-    fitted = M.fitted_values(masked, M.fit_national(spark, masked))
-    return M.observed_vs_predicted(masked, fitted)
+    return M.observed_vs_predicted(_national_fit(spark, tables_dir).weeks)
 
 
 def case_forecast_experiment(spark, tables_dir):
     """Mask the test labels, fit, and return weekly fitted means with 95% intervals."""
-    masked = _masked(spark, tables_dir)
-    fitted = M.fitted_values(masked, M.fit_national(spark, masked))
-    out = masked.select("year", "eweek", "date", "cases_actual",
-                        F.col("cases").isNull().alias("masked")).join(
-        fitted.drop("date"), ["year", "eweek"], "left")
+    out = _national_fit(spark, tables_dir).weeks.select(
+        "year", "eweek", "date", "cases_actual", F.col("cases").isNull().alias("masked"), "mean", "lower", "upper")
     return store.publish_and_read(out, job_store(spark, "case_forecast_experiment", tables_dir))
 
 
+def forecast_accuracy_by_horizon(spark, tables_dir):
+    """Error and coverage of both experiments' forecasts, by weeks ahead."""
+    reports = []
+    for experiment in (SHORT, LONG):
+        training = national_set(spark, tables_dir, experiment.train[0], experiment.test[1])
+        masked = T.label_masking(training, *experiment.train, *experiment.test)
+        reports.append(M.accuracy_by_horizon(M.fit_national(masked, experiment).weeks, experiment))
+    return reports[0].unionByName(reports[1])
+
+
+def yearly_forecast_backtest(spark, tables_dir):
+    """Each year from 2013 to 2023 forecast from the weeks before it, beside a seasonal baseline."""
+    return M.yearly_backtest(national_set(spark, tables_dir, LONG.train[0], "2024-01-01"), 2013, 2023)
+
+
 def series_forecasts(spark, tables_dir):
     """One fit per release sector on the sector training set, scored for every week."""
     national = national_set(spark, tables_dir)
     sectors = K.sector_weekly_cases(case_table(spark, tables_dir), site_table(spark, tables_dir))
     # A sector's week without a reported case had none; only masked weeks are unknown.
     weekly = T.sector_training_set(national, sectors, *NATIONAL).na.fill(0, ["cases"])
-    masked = T.label_masking(weekly)
-    return M.series_forecasts(masked, "sector_id")
+    masked = T.label_masking(weekly).withColumnRenamed("sector_id", "series")
+    return M.fit(masked).weeks.select(F.col("series").alias("sector_id"), "year", "eweek", "date", "cases",
+                                      "cases_actual", "mean", "lower", "upper", "size")
 
 
 # --------------------------------------------------------------- streaming

@@ -1,61 +1,54 @@
 """Negative-binomial additive forecasting of weekly cases, fitted with Spark.
 
-The experiment masks the test weeks' labels, bins the four covariates into
-equal-width right-closed bins (each value replaced by its bin's median), lays
-out one design row per week (offset plus the level of every term), fits the
-model to the labelled weeks and scores every week, masked ones included.
-
-The national fit is a loop on the driver over Spark aggregations: each step
-sums per-partition sufficient statistics (``X'WX``, ``X'Wz``, log-likelihood)
-computed with ``mapInPandas``; only matrices of the coefficient count reach the
-driver.  For many series at once (one per release sector) each series is
-fitted in its own ``applyInPandas`` group; a group holds one series' weeks,
-so its size is bounded by the date range.
+An experiment masks the test weeks' labels, bins the covariates into equal-width
+right-closed bins (each value replaced by its bin's median), lays out one design
+row per week (offset plus the level of every term), fits the model to the
+labelled weeks and scores every week, masked ones included.
+
+Any number of series is fitted side by side.  Each step sums the statistics of
+all weeks with one Spark aggregation and solves for every series' coefficients,
+so no series is ever gathered in one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vectorwatch.experiments import LONG, SHORT, Experiment
 from vectorwatch.operators import negbin as nb
-from vectorwatch.session import ship_package
-
-# Bin counts of the binned covariates, in design order.
-BINS = {
-    "days_since_switch": 18,
-    "max_t_scale_12_wk_avg_0": 25,
-    "nino34_12_wk_avg_4": 12,
-    "days_no_rain_12_wk_total_0": 25,
-}
+from vectorwatch.session import ship_package, stored
+
+BINS = SHORT.bins
 BIN_COLUMNS = {
     "days_since_switch": "bin_days_since_switch",
     "max_t_scale_12_wk_avg_0": "bin_max_t",
     "nino34_12_wk_avg_4": "bin_nino34",
     "days_no_rain_12_wk_total_0": "bin_days_no_rain",
 }
-WEEKS = list(range(1, 54))
 
 
 # ------------------------------------------------------------------ binning
 
 
-def covariate_binning(masked: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def covariate_binning(masked: DataFrame, by: tuple[str, ...] = (),
+                      counts: dict[str, int] = BINS) -> DataFrame:
     """Equal-width right-closed bins over all weeks; values become bin medians.
 
     For ``n`` bins over ``[lo, hi]`` the bin is ``ceil((x - lo) / width)``
     clamped to ``1..n`` (all values in bin 1 when ``hi == lo``); the bin value
     is the exact median of the feature's values in that bin.
     """
-    pairs = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in BINS)
+    pairs = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in counts)
     long = masked.selectExpr(*by, "year", "eweek",
-                             f"stack({len(BINS)}, {pairs}) AS (feature, value)")
-    bins = F.create_map(*[x for f, n in BINS.items() for x in (F.lit(f), F.lit(n))])
+                             f"stack({len(counts)}, {pairs}) AS (feature, value)")
+    bins = F.create_map(*[x for f, n in counts.items() for x in (F.lit(f), F.lit(n))])
     # Windows per feature (and series): each holds one feature's weekly values,
     # so the masked set is scanned once and no join is needed.
     per_feature = Window.partitionBy(*by, "feature")
@@ -88,306 +81,227 @@ def design_table(masked: DataFrame, binned: DataFrame, by: tuple[str, ...] = ())
                       F.col("eweek").cast("int").alias("week_level"))
 
 
-# ------------------------------------------------------------------- layout
-
-
-def layout_from_levels(bin_levels: pd.DataFrame, years: list[int]) -> nb.Layout:
-    """Model layout from the occupied bins (feature, bin, bin_value) and years."""
-    terms = []
-    for f in BINS:
-        rows = bin_levels[bin_levels["feature"] == f].sort_values("bin")
-        if len(rows):
-            terms.append(nb.Term(f, "rw2", [int(b) for b in rows["bin"]],
-                                 [float(v) for v in rows["bin_value"]]))
-    terms.append(nb.Term("year", "iid", sorted(int(y) for y in years)))
-    terms.append(nb.Term("eweek", "cyclic_rw2", list(WEEKS)))
-    return nb.Layout(terms)
-
+# ------------------------------------------------------------------ fitting
 
-def _index_pandas(design: pd.DataFrame, layout: nb.Layout) -> list[np.ndarray]:
-    maps = {}
-    for t in layout.terms:
-        maps[t.name] = {lvl: t.start + k for k, lvl in enumerate(t.levels)}
-    cols = {f: BIN_COLUMNS[f] for f in BINS}
-    out = []
-    for row in design.itertuples(index=False):
-        d = row._asdict()
-        idx = [0]
-        for f, c in cols.items():
-            if f in maps and d.get(c) is not None and not pd.isna(d.get(c)):
-                j = maps[f].get(int(d[c]))
-                if j is not None:
-                    idx.append(j)
-        if d.get("year_level") is not None and not pd.isna(d.get("year_level")):
-            j = maps["year"].get(int(d["year_level"]))
-            if j is not None:
-                idx.append(j)
-        j = maps["eweek"].get(int(d["week_level"]))
-        if j is not None:
-            idx.append(j)
-        out.append(np.array(idx, dtype=int))
-    return out
+# A fit normally needs about 20 steps; one that is not done after these has failed.
+MAX_STEPS = 200
+# The largest change of a coefficient, log precision or log size in a last step.
+TOLERANCE = 3e-3
 
+STATE_SCHEMA = ("series string, locations array<double>, beta array<double>, log_precisions array<double>, "
+                "log_size double, covariance array<double>, converged boolean")
 
-def _labelled(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf[pdf["cases"].notna() & pdf["offset"].notna()]
 
+@dataclass
+class Fit:
+    """Fitted models, one per series.
 
-# -------------------------------------------------------------- Spark stats
-
-
-def index_column(layout: nb.Layout):
-    """Native expression for a design row's non-zero coefficient indices.
-
-    Level-to-index maps are literals built from the layout (at most a few
-    hundred entries: bins, years and weeks); a NULL level contributes nothing.
-    """
-    def lookup(term: str, col: str):
-        t = next((t for t in layout.terms if t.name == term), None)
-        if t is None:
-            return F.lit(None).cast("int")
-        m = F.create_map(*[x for k, lvl in enumerate(t.levels)
-                           for x in (F.lit(int(lvl)), F.lit(t.start + k))])
-        return m[F.col(col)]
-    parts = [F.lit(0)] + [lookup(f, BIN_COLUMNS[f]) for f in BINS]
-    parts += [lookup("year", "year_level"), lookup("eweek", "week_level")]
-    return F.filter(F.array(*parts), lambda x: x.isNotNull())
-
-
-def _terms_over_counts(y, fn):
-    """Sum of ``fn(j)`` for ``j = 0 .. y - 1`` (0 when ``y`` is 0), natively."""
-    seq = F.when(y > 0, F.sequence(F.lit(0), (y - 1).cast("int"))).otherwise(
-        F.array().cast("array<int>"))
-    return F.aggregate(seq, F.lit(0.0), lambda acc, j: acc + fn(j))
-
-
-def spark_stats_fn(design: DataFrame, layout: nb.Layout):
-    """``stats_fn`` computing the sufficient statistics with native Spark aggregations.
-
-    For integer counts the gamma-function terms of the likelihood and of the
-    dispersion score reduce to finite sums over ``0 .. y - 1``, so every
-    statistic stays a JVM expression; only the coefficient-sized results are
-    collected.
+    ``weeks`` has the masked rows with ``eta`` and ``var`` (posterior mean and
+    variance of the linear predictor), ``size``, and the expected count's
+    ``mean``, ``lower`` and ``upper``; ``state`` has one row per series.
     """
-    rows = (design.filter(F.col("cases").isNotNull() & F.col("offset").isNotNull())
-            .select(F.col("cases").cast("double").alias("y"), "offset",
-                    index_column(layout).alias("idx")))
-
-    def stats_fn(beta: np.ndarray, size: float) -> dict:
-        b = F.array(*[F.lit(float(v)) for v in beta])
-        theta = F.lit(float(size))
-        y = F.col("y")
-        lin = F.aggregate("idx", F.lit(0.0), lambda acc, i: acc + F.element_at(b, i + 1))
-        eta = F.least(F.greatest(F.col("offset") + lin, F.lit(-30.0)), F.lit(30.0))
-        step = rows.select("y", "idx", eta.alias("eta"), F.col("offset"))
-        mu = F.exp("eta")
-        w = mu * theta / (mu + theta)
-        z = F.col("eta") - F.col("offset") + (y - mu) / mu
-        scored = step.select("y", "idx", "eta", mu.alias("mu"), w.alias("w"),
-                             (w * z).alias("wz"))
-        yi = F.col("y").cast("int")
-        log_terms = _terms_over_counts(yi, lambda j: F.log(j + theta) - F.log(j + F.lit(1.0)))
-        ll = (log_terms + theta * F.log(theta / (theta + F.col("mu")))
-              + F.col("y") * F.log(F.col("mu") / (theta + F.col("mu"))))
-        dig = _terms_over_counts(yi, lambda j: F.lit(1.0) / (j + theta))
-        tri = _terms_over_counts(yi, lambda j: F.lit(1.0) / ((j + theta) * (j + theta)))
-        score = (dig + F.log(theta / (theta + F.col("mu"))) + 1.0
-                 - (F.col("y") + theta) / (theta + F.col("mu")))
-        info = -(-tri + 1.0 / theta - 2.0 / (theta + F.col("mu"))
-                 + (F.col("y") + theta) / ((theta + F.col("mu")) * (theta + F.col("mu"))))
-        # Every row emits its X'WX cells, its X'Wz cells (j = -1) and its
-        # scalar terms (i < 0) as one array; a single aggregation sums them all.
-        cell = lambda i, j, v: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"),
-                                        v.cast("double").alias("v"))
-        gram = F.flatten(F.transform("idx", lambda a: F.transform(
-            "idx", lambda c: cell(a, c, F.col("w")))))
-        grad = F.transform("idx", lambda a: cell(a, F.lit(-1), F.col("wz")))
-        scal = F.array(cell(F.lit(-1), F.lit(-1), ll), cell(F.lit(-2), F.lit(-1), score),
-                       cell(F.lit(-3), F.lit(-1), info))
-        cells = (scored.select(F.explode(F.concat(gram, grad, scal)).alias("c"))
-                 .groupBy("c.i", "c.j").agg(F.sum("c.v").alias("value")))
-        out = {"xtwx": {}, "xtwz": np.zeros(layout.n), "loglik": 0.0, "score": 0.0, "info": 0.0}
-        for r in cells.collect():
-            if r.i >= 0 and r.j >= 0:
-                out["xtwx"][(r.i, r.j)] = r.value
-            elif r.i >= 0:
-                out["xtwz"][r.i] = r.value
-            elif r.value is not None:
-                out[{-1: "loglik", -2: "score", -3: "info"}[r.i]] = r.value
-        return out
-
-    return stats_fn
-
-
-# --------------------------------------------------------------- experiment
 
+    slots: nb.Slots
+    state: DataFrame
+    weeks: DataFrame
 
-@dataclass
-class Experiment:
-    """A configured experiment: train and test ranges and how to treat other weeks."""
-
-    train_start: str = "2020-01-01"
-    train_end: str = "2022-12-31"
-    test_start: str = "2023-01-01"
-    test_end: str = "2023-12-31"
-    outside: str = "keep"
-    horizon: int = 0
 
-    def __post_init__(self):
-        if self.horizon != 0:
-            raise ValueError("a non-zero horizon is not supported")
+def _digamma(x: Column) -> Column:
+    """Digamma by its recurrence up to ``x + 6`` and the asymptotic series there."""
+    far = x + 6
+    tail = F.log(far) - 1 / (2 * far) - 1 / (12 * far ** 2) + 1 / (120 * far ** 4) - 1 / (252 * far ** 6)
+    return tail - sum(1 / (x + j) for j in range(6))
 
 
-@dataclass
-class NationalFit:
-    layout: nb.Layout
-    result: nb.FitResult
-    design: DataFrame
+def _trigamma(x: Column) -> Column:
+    far = x + 6
+    tail = 1 / far + 1 / (2 * far ** 2) + 1 / (6 * far ** 3) - 1 / (30 * far ** 5) + 1 / (42 * far ** 7)
+    return tail + sum(1 / (x + j) ** 2 for j in range(6))
 
 
-# A fit normally needs a few dozen steps; one that is not done after these has failed.
-MAX_STEPS = 500
+def slot_column(slots: nb.Slots) -> Column:
+    """The slots of a design row's coefficients; a NULL level has none."""
+    levels = {**{name: F.col(BIN_COLUMNS[name]) for name in slots.bins},
+              "year": F.col("year_level") - slots.first_year + 1, "eweek": F.col("week_level")}
+    found = [level + (slots.terms[name][0] - 1) for name, level in levels.items()]
+    return F.array_compact(F.array(F.lit(0), *found))
 
-FIT_SCHEMA = ("beta array<double>, covariance array<double>, size double, "
-              "precisions map<string, double>, loglik double, iterations int, converged boolean")
 
+def summed_statistics(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``X'WX`` (upper triangle), ``X'Wz`` (``j`` = -1) and the slope and curvature in ``size`` (``i`` < 0).
 
-def _local_fit(design: DataFrame, layout: nb.Layout, max_outer: int) -> nb.FitResult:
-    """Fit one series inside one ``applyInPandas`` group.
-
-    The group holds one design row per week of the series, a number bounded
-    by the date range (at most 53 per year) whatever the size of the input
-    tables, so the solver's many small steps run in one task without a Spark
-    job each.  Only the coefficient-sized result comes back.
+    Every row has at most seven coefficients that are not 0, so it adds a few
+    cells, which are combined before the shuffle.
     """
-    n = layout.n
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        lab = pdf[pdf["cases"].notna() & pdf["offset"].notna()]
-        idx = _index_pandas(lab, layout)
-        off = lab["offset"].to_numpy(float)
-        y = lab["cases"].to_numpy(float)
-        res = nb.fit(layout, lambda b, sz: nb.partition_stats(idx, off, y, b, sz),
-                     max_outer=max_outer)
-        return pd.DataFrame({"beta": [res.beta.tolist()],
-                             "covariance": [res.covariance.reshape(-1).tolist()],
-                             "size": [res.size], "precisions": [res.precisions],
-                             "loglik": [res.loglik], "iterations": [res.iterations],
-                             "converged": [res.converged]})
-
-    row = (design.withColumn("_series", F.lit(0)).groupBy("_series")
-           .applyInPandas(solve, FIT_SCHEMA).first())
-    return nb.FitResult(np.array(row.beta), np.array(row.covariance).reshape(n, n), row.size,
-                        dict(row.precisions), row.loglik, row.iterations, row.converged)
-
-
-def fit_national(spark: SparkSession, masked: DataFrame, max_outer: int = MAX_STEPS,
-                 distributed: bool = False) -> NationalFit:
-    """Fit the model to the labelled weeks of one series.
-
-    By default the solver runs in one group (the series' weeks); with
-    ``distributed=True`` every solver step is a Spark aggregation of
-    per-partition statistics instead, for designs too long for one task.
+    beta = state.select("series", "beta", F.exp("log_size").alias("size"))
+    effects = F.aggregate("slots", F.lit(0.0), lambda total, i: total + F.get("beta", i))
+    eta = F.greatest(F.least(F.col("offset") + effects, F.lit(30.0)), F.lit(-30.0))
+    y, mu, size = F.col("y"), F.col("mu"), F.col("size")
+    weight = mu * size / (mu + size)
+    score = (_digamma(y + size) - _digamma(size) + F.log(size / (size + mu)) + 1 - (y + size) / (size + mu))
+    information = -(_trigamma(y + size) - _trigamma(size) + 1 / size - 2 / (size + mu)
+                    + (y + size) / (size + mu) ** 2)
+    at_mean = (rows.join(beta, "series").withColumn("eta", eta).withColumn("mu", F.exp("eta"))
+               .select("series", "slots", weight.alias("w"),
+                       (weight * (F.col("eta") - F.col("offset") + (y - mu) / mu)).alias("wz"),
+                       score.alias("score"), information.alias("information")))
+
+    def cell(i: Column, j: Column, value: str) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), F.col(value).alias("value"))
+
+    none = F.lit(-1)
+    gram = F.flatten(F.transform("slots", lambda i: F.transform(
+        F.filter("slots", lambda j: j >= i), lambda j: cell(i, j, "w"))))
+    cells = F.concat(gram, F.transform("slots", lambda i: cell(i, none, "wz")),
+                     F.array(cell(none, none, "score"), cell(F.lit(-2), none, "information")))
+    return (at_mean.select("series", F.explode(cells).alias("c")).groupBy("series", "c.i", "c.j")
+            .agg(F.sum("c.value").alias("value")))
+
+
+def _stepper(slots: nb.Slots, prior_rate: float, tolerance: float):
+    def step(sums: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        """One series' next state from its summed statistics; a converged series stays as it is."""
+        row = state.iloc[0]
+        if row["converged"]:
+            return state
+        n = slots.count
+        gram, target = np.zeros((n, n)), np.zeros(n)
+        i, j, value = (sums[c].to_numpy() for c in ("i", "j", "value"))
+        pair, single = j >= 0, (j < 0) & (i >= 0)
+        gram[i[pair], j[pair]] = gram[j[pair], i[pair]] = value[pair]
+        target[i[single]] = value[single]
+        score, information = value[i == -1].sum(), value[i == -2].sum()
+        beta, log_precisions, log_size, covariance, change = nb.fitting_step(
+            slots, np.array(row["locations"], float), gram, target, score, information,
+            row["beta"], row["log_precisions"], row["log_size"], prior_rate)
+        done = change < tolerance
+        return pd.DataFrame({"series": [row["series"]], "locations": [row["locations"]], "beta": [beta],
+                             "log_precisions": [log_precisions], "log_size": [log_size],
+                             "covariance": [covariance.ravel() if done else []], "converged": [done]})
+
+    return step
+
+
+def fit(masked: DataFrame, experiment: Experiment = SHORT, max_steps: int = MAX_STEPS,
+        tolerance: float = TOLERANCE) -> Fit:
+    """Fit one model to the labelled weeks of every ``series`` and score all of its weeks.
+
+    All series are fitted side by side.  Each step is one Spark aggregation over
+    their weeks; what is solved per series has the size of its coefficients.  A
+    series that does not converge within ``max_steps`` is an error.
     """
-    ship_package(spark)
-    masked = masked.checkpoint(eager=True)
-    binned = covariate_binning(masked).checkpoint(eager=True)
-    # The design rows are written once and read back, so every solver step
-    # plans a scan of a small table instead of the whole feature lineage.
-    design = design_table(masked, binned).checkpoint(eager=True)
-    levels = (binned.filter(F.col("bin").isNotNull())
-              .select("feature", "bin", "bin_value").distinct().toPandas())
-    years = [r[0] for r in design.select("year_level").distinct().collect()]
-    layout = layout_from_levels(levels, years)
-    if distributed:
-        result = nb.fit(layout, spark_stats_fn(design, layout), max_outer=max_outer)
-    else:
-        result = _local_fit(design, layout, max_outer)
-    if not result.converged:
-        raise RuntimeError(f"the fit did not converge within {max_outer} steps")
-    return NationalFit(layout, result, design)
-
-
-SCORE_SCHEMA = ("year int, eweek int, eta double, var double, mean double, lower double, "
-                "upper double")
-
-
-def score_design(fitted: NationalFit) -> DataFrame:
-    """Posterior mean and 95% bounds of the expected count for every design row."""
-    layout, res = fitted.layout, fitted.result
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            idx = _index_pandas(pdf, layout)
-            offset = pdf["offset"].fillna(0.0).to_numpy(float)
-            eta, var = nb.linear_predictor(idx, offset, res.beta, res.covariance)
-            mean, lo, hi = nb.expected_counts(eta, var)
-            ok = pdf["offset"].notna().to_numpy()
-            yield pd.DataFrame({"year": pdf["year"].astype("int32"),
-                                "eweek": pdf["eweek"].astype("int32"),
-                                "eta": np.where(ok, eta, np.nan), "var": var,
-                                "mean": np.where(ok, mean, np.nan),
-                                "lower": np.where(ok, lo, np.nan),
-                                "upper": np.where(ok, hi, np.nan)})
-
-    return fitted.design.mapInPandas(score, SCORE_SCHEMA)
-
-
-def fitted_values(masked: DataFrame, fitted: NationalFit) -> DataFrame:
-    """``date, mean, lower, upper`` for every week, masked ones included."""
-    scores = score_design(fitted)
-    out = masked.select("year", "eweek", "date").join(scores, ["year", "eweek"], "left")
-    return out.select("year", "eweek", "date", "mean", "lower", "upper")
-
-
-def coefficient_table(spark: SparkSession, fitted: NationalFit) -> DataFrame:
-    """Posterior mean and sd of every effect, plus the fitted hyperparameters."""
-    res, layout = fitted.result, fitted.layout
-    sd = np.sqrt(np.maximum(np.diag(res.covariance), 0.0))
-    rows = [("intercept", None, None, float(res.beta[0]), float(sd[0]))]
-    for t in layout.terms:
-        for k, lvl in enumerate(t.levels):
-            loc = float(t.locations[k]) if t.locations else float(lvl)
-            rows.append((t.name, int(lvl), loc, float(res.beta[t.start + k]),
-                         float(sd[t.start + k])))
-    for name, tau in res.precisions.items():
-        rows.append((f"precision:{name}", None, None, float(tau), None))
-    rows.append(("size", None, None, float(res.size), None))
-    rows.append(("log_likelihood", None, None, float(res.loglik), None))
-    return spark.createDataFrame(
-        rows, "term string, level int, location double, estimate double, sd double")
+    ship_package(masked.sparkSession)
+    keys = ["series", "year", "eweek"]
+    masked = stored(masked)
+    binned = stored(covariate_binning(masked, ("series",), experiment.bins))
+    first_year, last_year = masked.agg(F.min("year"), F.max("year")).first()
+    if first_year is None:
+        raise ValueError("there are no weeks to fit")
+    slots = nb.Slots(experiment.bins, first_year, last_year)
+    rows = stored(design_table(masked, binned, ("series",)).select(
+        *keys, F.col("cases").cast("double").alias("y"), "offset", slot_column(slots).alias("slots")))
+
+    start = F.create_map(*[x for name in slots.bins for x in (F.lit(name), F.lit(slots.terms[name][0]))])
+    medians = (binned.filter("bin IS NOT NULL")
+               .groupBy("series", (start[F.col("feature")] + F.col("bin") - 1).alias("slot"))
+               .agg(F.first("bin_value").alias("median")).groupBy("series")
+               .agg(F.map_from_entries(F.collect_list(F.struct("slot", "median"))).alias("medians")))
+    bins = sum(slots.bins.values())
+    locations = F.transform(F.sequence(F.lit(1), F.lit(bins)),
+                            lambda i: F.coalesce(F.try_element_at("medians", i), F.lit(float("nan"))))
+    labelled = rows.filter("y IS NOT NULL AND offset IS NOT NULL")
+    rate = F.log((F.sum("y") + 0.5) / F.sum(F.exp("offset")))
+    state = stored(labelled.groupBy("series").agg(rate.alias("rate")).join(medians, "series", "left")
+             .select(F.col("series").alias("series"), locations.alias("locations"),
+                     F.concat(F.array("rate"), F.array_repeat(F.lit(0.0), slots.count - 1)).alias("beta"),
+                     F.array_repeat(F.lit(4.5), len(slots.terms)).alias("log_precisions"),
+                     F.lit(math.log(10.0)).alias("log_size"), F.array().cast("array<double>").alias("covariance"),
+                     F.lit(False).alias("converged")))
+
+    step = _stepper(slots, -math.log(experiment.prior_chance) / experiment.prior_bound, tolerance)
+    for done in range(max_steps):
+        sums = summed_statistics(labelled, state.filter("NOT converged"))
+        state = (sums.groupBy("series").cogroup(state.groupBy("series"))
+                 .applyInPandas(step, STATE_SCHEMA))
+        # A checkpoint is quicker than a table but keeps the size estimate, which grows with every step.
+        state = stored(state) if done % 8 == 7 else state.checkpoint()
+        if state.filter("NOT converged").isEmpty():
+            weeks = stored(masked.join(_scores(rows, state, slots), keys, "left"))
+            return Fit(slots, state, weeks)
+    raise RuntimeError(f"a fit did not converge within {max_steps} steps")
+
+
+def _scores(rows: DataFrame, state: DataFrame, slots: nb.Slots) -> DataFrame:
+    """Linear predictor and expected count, with 95% bounds, of every week."""
+    keys = ["series", "year", "eweek"]
+    n = slots.count
+    covariance = (state.select("series", F.posexplode("covariance").alias("cell", "covariance")))
+    cells = F.flatten(F.transform("slots", lambda i: F.transform("slots", lambda j: i * n + j)))
+    variances = (rows.select(*keys, F.explode(cells).alias("cell")).join(covariance, ["series", "cell"])
+                 .groupBy(*keys).agg(F.sum("covariance").alias("var")))
+    effects = F.aggregate("slots", F.lit(0.0), lambda total, i: total + F.get("beta", i))
+    scored = (rows.join(state.select("series", "beta", F.exp("log_size").alias("size")), "series")
+              .select(*keys, "size", (F.col("offset") + effects).alias("eta")).join(variances, keys))
+    spread = 1.959963984540054 * F.sqrt("var")
+    return scored.withColumns({"mean": F.exp(F.col("eta") + F.col("var") / 2),
+                               "lower": F.exp(F.col("eta") - spread), "upper": F.exp(F.col("eta") + spread)})
+
+
+def fit_national(masked: DataFrame, experiment: Experiment = SHORT, **limits) -> Fit:
+    """Fit the model to one national series."""
+    return fit(masked.withColumn("series", F.lit(experiment.name)), experiment, **limits)
+
+
+# ------------------------------------------------------------------ results
+
+
+def coefficient_table(fitted: Fit) -> DataFrame:
+    """Posterior mean and sd of every effect, plus the fitted precisions and dispersion."""
+    slots, state = fitted.slots, fitted.state
+    first = {"year": slots.first_year}
+    named = [("intercept", None)] + [(name, first.get(name, 1) + k) for name, (_, size) in slots.terms.items()
+                                     for k in range(size)]
+    names = F.array(*[F.struct(F.lit(t).alias("term"), F.lit(level).cast("int").alias("level")) for t, level in named])
+    slot = F.col("slot")
+    effects = (state.select("locations", "covariance", F.posexplode("beta").alias("slot", "estimate"))
+               .select(names[slot]["term"].alias("term"), names[slot]["level"].alias("level"),
+                       F.get("locations", slot - 1).alias("location"), "estimate",
+                       F.sqrt(F.get("covariance", slot * (slots.count + 1))).alias("sd")))
+    # Empty bins have no median and no effect.
+    effects = effects.filter("location IS NULL OR NOT isnan(location)")
+    precisions = F.array(*[F.lit(f"precision:{name}") for name in slots.terms])
+    settings = (state.select(F.posexplode("log_precisions").alias("at", "value"))
+                .select(precisions[F.col("at")].alias("term"), F.exp("value").alias("estimate"))
+                .union(state.select(F.lit("size"), F.exp("log_size"))))
+    return effects.unionByName(settings, allowMissingColumns=True)
 
 
 CRITERIA_SCHEMA = ("year int, eweek int, mean_ll double, log_lik_mean double, var_ll double, "
-                   "cpo double, ll_at_mean double")
+                   "log_cpo double, ll_at_mean double")
 
 
-def model_criteria(fitted: NationalFit) -> DataFrame:
+def model_criteria(fitted: Fit) -> DataFrame:
     """DIC, WAIC and per-week conditional predictive ordinates of labelled weeks.
 
     Per-row terms integrate the log-likelihood over the Gaussian posterior of
     the linear predictor (Gauss-Hermite quadrature) on executors; the model
     totals are one aggregation over them.
     """
-    layout, res = fitted.layout, fitted.result
-    labelled = fitted.design.filter(F.col("cases").isNotNull() & F.col("offset").isNotNull())
+    labelled = (fitted.weeks.filter("cases IS NOT NULL AND eta IS NOT NULL")
+                .select("year", "eweek", F.col("cases").cast("double").alias("cases"), "eta", "var", "size"))
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            idx = _index_pandas(pdf, layout)
-            eta, var = nb.linear_predictor(idx, pdf["offset"].to_numpy(float), res.beta,
-                                           res.covariance)
-            t = nb.criteria_terms(pdf["cases"].to_numpy(float), eta, var, res.size)
-            yield pd.DataFrame({"year": pdf["year"].astype("int32"),
-                                "eweek": pdf["eweek"].astype("int32"), **t})
+            terms = nb.criteria_terms(*(pdf[c].to_numpy() for c in ("cases", "eta", "var", "size")))
+            yield pd.DataFrame({"year": pdf["year"], "eweek": pdf["eweek"], **terms})
 
     per_row = labelled.mapInPandas(terms, CRITERIA_SCHEMA)
     weekly = per_row.select(F.lit("cpo").alias("criterion"), "year", "eweek",
-                            F.col("cpo").alias("value"))
+                            F.exp("log_cpo").alias("value"))
     totals = per_row.agg(
         (-2 * F.sum("mean_ll")).alias("d_bar"), (-2 * F.sum("ll_at_mean")).alias("d_hat"),
         F.sum("log_lik_mean").alias("lppd"), F.sum("var_ll").alias("p_waic"),
-        F.sum(F.log("cpo")).alias("log_score"))
+        F.sum("log_cpo").alias("log_score"))
     model = totals.selectExpr(
         "stack(6, 'dic', d_bar + (d_bar - d_hat), 'p_d', d_bar - d_hat, "
         "'waic', -2 * (lppd - p_waic), 'p_waic', p_waic, 'lppd', lppd, "
@@ -397,78 +311,52 @@ def model_criteria(fitted: NationalFit) -> DataFrame:
     return model.unionByName(weekly)
 
 
-def observed_vs_predicted(masked: DataFrame, fitted: DataFrame) -> DataFrame:
+def observed_vs_predicted(weeks: DataFrame) -> DataFrame:
     """Observed weekly cases and fitted values stacked under one label.
 
     Observed rows carry ``lower = upper = 0``.
     """
-    observed = masked.select(
+    observed = weeks.select(
         "date", F.lit("observed").alias("label"),
         F.col("cases_actual").cast("double").alias("cases"),
         F.lit(0.0).alias("lower"), F.lit(0.0).alias("upper"))
-    predicted = fitted.select("date", F.lit("predicted").alias("label"),
-                              F.col("mean").alias("cases"), "lower", "upper")
+    predicted = weeks.select("date", F.lit("predicted").alias("label"),
+                             F.col("mean").alias("cases"), "lower", "upper")
     return observed.unionByName(predicted)
 
 
-# ------------------------------------------------------------- many series
-
-
-SERIES_SCHEMA = ("year int, eweek int, date date, cases bigint, cases_actual bigint, "
-                 "mean double, lower double, upper double, size double, converged boolean")
-
-
-def _fit_one_series(pdf: pd.DataFrame, max_outer: int) -> pd.DataFrame:
-    """Bin, lay out, fit and score one series held in a pandas frame."""
-    binned = []
-    design = pd.DataFrame({"year": pdf["year"], "eweek": pdf["eweek"], "cases": pdf["cases"],
-                           "offset": np.log(pdf["population"].astype(float) / 100000.0),
-                           "year_level": pdf["year"], "week_level": pdf["eweek"]})
-    for f, n in BINS.items():
-        x = pdf[f].astype(float)
-        lo, hi = x.min(), x.max()
-        if pd.isna(lo):
-            b = pd.Series([np.nan] * len(x), index=x.index)
-        elif hi == lo:
-            b = pd.Series(np.where(x.notna(), 1, np.nan), index=x.index)
-        else:
-            width = (hi - lo) / n
-            b = np.ceil((x - lo) / width).clip(1, n)
-        design[BIN_COLUMNS[f]] = b
-        med = x.groupby(b).median()
-        for k, v in med.items():
-            binned.append((f, int(k), float(v)))
-    levels = pd.DataFrame(binned, columns=["feature", "bin", "bin_value"])
-    layout = layout_from_levels(levels, design["year_level"].dropna().unique().tolist())
-    idx_all = _index_pandas(design, layout)
-    lab = (design["cases"].notna() & design["offset"].notna()).to_numpy()
-    idx_l = [i for i, ok in zip(idx_all, lab) if ok]
-    off_l = design["offset"].to_numpy(float)[lab]
-    y_l = design["cases"].to_numpy(float)[lab]
-
-    def stats_fn(beta, size):
-        return nb.partition_stats(idx_l, off_l, y_l, beta, size)
-
-    res = nb.fit(layout, stats_fn, max_outer=max_outer)
-    eta, var = nb.linear_predictor(idx_all, design["offset"].fillna(0.0).to_numpy(float),
-                                   res.beta, res.covariance)
-    mean, lo, hi = nb.expected_counts(eta, var)
-    return pd.DataFrame({"year": pdf["year"].astype("int32"), "eweek": pdf["eweek"].astype("int32"),
-                         "date": pdf["date"], "cases": pdf["cases"],
-                         "cases_actual": pdf["cases_actual"], "mean": mean, "lower": lo,
-                         "upper": hi, "size": res.size, "converged": res.converged})
-
-
-def series_forecasts(masked: DataFrame, key: str, max_outer: int = MAX_STEPS) -> DataFrame:
-    """Fit and score every series (one ``key`` value each) in its own group."""
-    ship_package(masked.sparkSession)
-    schema = f"{key} string, " + SERIES_SCHEMA
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = _fit_one_series(pdf.sort_values(["year", "eweek"]).reset_index(drop=True),
-                              max_outer)
-        out.insert(0, key, pdf[key].iloc[0])
-        return out
+def accuracy_by_horizon(weeks: DataFrame, experiment: Experiment) -> DataFrame:
+    """Error and interval coverage of the masked weeks, one by one and up to each horizon.
 
-    cols = [key, "year", "eweek", "date", "cases", "cases_actual", "population", *BINS]
-    return masked.select(*cols).groupBy(key).applyInPandas(per_series, schema)
+    The horizon counts weeks from the last one before the test range.
+    """
+    before = F.date_sub(F.trunc(F.lit(experiment.test[0]).cast("date"), "week"), 7)
+    masked = weeks.filter("cases IS NULL AND cases_actual IS NOT NULL").select(
+        F.lit(experiment.name).alias("experiment"), (F.datediff("date", before) / 7).cast("int").alias("horizon"),
+        "date", F.col("cases_actual").alias("cases"), "mean", "lower", "upper",
+        (F.col("mean") - F.col("cases_actual")).alias("error"),
+        F.col("cases_actual").between(F.col("lower"), F.col("upper")).alias("covered"))
+    # One test range per experiment: the window holds its weeks.
+    so_far = Window.partitionBy("experiment").orderBy("horizon")
+    return masked.withColumns({
+        "mae": F.avg(F.abs("error")).over(so_far), "rmse": F.sqrt(F.avg(F.col("error") ** 2).over(so_far)),
+        "coverage": F.avg(F.col("covered").cast("double")).over(so_far)})
+
+
+def yearly_backtest(training: DataFrame, first: int, last: int, experiment: Experiment = LONG) -> DataFrame:
+    """Every year from ``first`` to ``last`` forecast from the weeks before it, beside a seasonal mean.
+
+    A year's model sees the training set up to that year's end, with its own
+    cases blanked.  Features look back only, and bins are made per year, so
+    nothing later takes part; the centre of the temperature feature shifts all
+    of its bins alike and changes no fit.
+    """
+    forecast = F.explode(F.sequence(F.greatest("year", F.lit(first)), F.lit(last)))
+    masked = (training.filter(F.col("year") <= last).withColumn("cases_actual", F.col("cases"))
+              .withColumn("forecast", forecast)
+              .withColumn("cases", F.when(F.col("year") < F.col("forecast"), F.col("cases")))
+              .withColumn("series", F.col("forecast").cast("string")))
+    known = masked.groupBy("forecast", "eweek").agg(F.avg("cases").alias("baseline"))
+    weeks = fit(masked, experiment).weeks.filter("year = forecast")
+    return weeks.join(known, ["forecast", "eweek"], "left").select(
+        "year", "eweek", F.col("cases_actual").alias("cases"), "baseline", "mean", "lower", "upper")

@@ -14,8 +14,9 @@ import hashlib
 import os
 import shutil
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.vectorwatch.store.dir"
 
@@ -76,6 +77,18 @@ def store_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/vectorwatch_store"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once below the shared store and read back.
+
+    Unlike ``checkpoint``, this gives the optimizer the real size.  A loop that
+    joins its own last result would otherwise square the estimate in every step,
+    until planning takes longer than running.
+    """
+    path = f"{store_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dataset_tag(tables_dir: str) -> str:
     """A stable folder name for the store of one input folder.
 
