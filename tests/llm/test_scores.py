@@ -31,7 +31,7 @@ def made_up(rows=600):
     return out
 
 
-def test_block_maxima_find_the_exact_neighbours():
+def test_index_finds_the_exact_neighbours():
     rng = np.random.default_rng(9)
     idf, examples = rng.uniform(1, 5, 12), []
     for i in range(500):
@@ -59,6 +59,25 @@ def test_toxicity_of_unseen_documents(spark):
     assert unlabelled.score(1, "anything", 5) == (0.5, [])
 
 
+def test_rare_insults_count_and_one_word_does_not_outweigh_a_long_text(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 9))) for _ in range(3000)]
+    insults = [a + b + c for a in "xyz" for b in "ou" for c in "klmnprstvw"]  # 60 made-up words of three letters
+    rows = []
+    for i in range(3000):
+        text = [rng.choice(words) for _ in range(rng.randrange(20, 200))]
+        if i % 3 == 0:
+            text[3:12:3] = [rng.choice(insults)] * 3
+        rows.append((i, " ".join(text)))
+    long_text = " ".join([*(rng.choice(words) for _ in range(20_000)), insults[0]])
+    docs = spark.createDataFrame([*rows, (9000, long_text)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows if i % 5], "doc_id long, toxic int")
+    index = toxicity.fit_examples(docs, labels)
+    held_out = [(i, index.score(i, text, 25)[0]) for i, text in rows if i % 5 == 0]
+    assert np.mean([(score >= 0.5) == (i % 3 == 0) for i, score in held_out]) > 0.98
+    assert index.score(9000, long_text, 25)[0] < 0.5
+
+
 def test_quality_of_unseen_documents(spark):
     rows = made_up(1200)
     docs = spark.createDataFrame([(r[0], r[1], r[3] if r[0] % 5 else None) for r in rows] + [(None, None, None)],

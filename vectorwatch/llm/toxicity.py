@@ -1,25 +1,25 @@
 """Toxicity scores from the nearest labelled examples.
 
 A document is compared with labelled examples by the cosine of TF-IDF vectors
-over the terms that labels single out: words and word beginnings found in toxic
-examples far more often than chance allows.  Examples lie in an inverted index cut into blocks, and
-every word keeps its largest weight in each block.  The sum of those maxima
-bounds what any example of a block can reach, so blocks are opened from the
-highest bound down until no other can hold a nearer example: the neighbours are
+over all words and word beginnings, which inflected forms share.  No term is left
+out: each counts the more, the further its share of toxic examples is from what
+chance allows, so a rare insult finds its like and a long neutral text outweighs
+a single word.  Examples lie in an inverted index; its most frequent terms are
+kept as a dense matrix, and every example's cosine is computed: the neighbours are
 exact.  Their votes, weighted by similarity, give the score, drawn towards the
-rate among examples without any such term; the neighbours are the evidence.
+rate among all examples; the neighbours are the evidence.
 
 Labels are learnt from a bounded sample (``max_examples``); document frequencies
-cover every document.  Odd rows: null, empty and neutral texts have no listed term
-and get that base rate; examples without a label are ignored; with no labelled
-example at all every score is 0.5.
+cover every document.  Odd rows: null and empty texts get the examples' rate of
+toxic texts; examples without a label are ignored; with no labelled example at all
+every score is 0.5.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,146 +31,169 @@ from vectorwatch.llm.storage import cut_lineage
 from vectorwatch.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
-BLOCK = 64
+BEGINNING = 4
+BATCH = 64
+DENSE_TERMS = 512
+NEUTRAL = 0.5
+PRIOR = 2  # weight of the examples' toxic rate, as so many equal neighbours
 
 
-def words(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+def term_counts(text: str | None) -> Counter:
+    """Counts of the words of a text, and of the beginnings (``idio-``) of its longer words."""
+    found = Counter(WORD.findall((text or "").lower()))
+    for word, n in list(found.items()):
+        if len(word) > BEGINNING:
+            found[word[:BEGINNING] + "-"] += n
+    return found
 
 
 def numbered(listed: list[str]) -> dict[str, int]:
     return {word: i for i, word in enumerate(listed)}
 
 
-def terms_of(distinct: Iterable[str]) -> Iterator[str]:
-    """Words of at least four letters and their beginnings of four to six, which inflected forms share."""
-    for word in distinct:
-        if len(word) >= 4:
-            yield from {word, word[:4], word[:5], word[:6]}
-
-
-def count_listed(terms: dict[str, int], text: str | None) -> tuple[list[int], list[int]]:
-    """Numbers and counts of the listed terms in a text."""
-    beginnings = {term[:4] for term in terms}
-    found = Counter()
-    for word, n in Counter(words(text)).items():
-        if word[:4] in beginnings:
-            for term in terms_of([word]):
-                if term in terms:
-                    found[term] += n
-    own = sorted((terms[word], n) for word, n in found.items())
-    return [t for t, _ in own], [n for _, n in own]
+def count_known(terms: dict[str, int], text: str | None) -> tuple[list[int], list[int], list[int]]:
+    """Numbers and counts of the terms that examples hold, and the counts of all others."""
+    own, counts, others = [], [], []
+    for term, n in term_counts(text).items():
+        at = terms.get(term)
+        if at is None:
+            others.append(n)
+        else:
+            own.append(at)
+            counts.append(n)
+    return own, counts, others
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled example vectors in blocks, with each term's largest weight per block."""
+    """Labelled example vectors by term."""
 
     terms: dict[str, int]
-    idf: np.ndarray
+    weights: np.ndarray
+    unseen: float  # weight of a term that no example holds
     ids: list
     labels: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # per term: example, weight, block starts
-    block_max: np.ndarray
+    starts: np.ndarray  # per term: its first posting; one more closes the last term
+    examples: np.ndarray
+    values: np.ndarray
+    column: np.ndarray  # per term: its row of ``dense``, or -1
+    dense: np.ndarray
     base_rate: float
 
     @classmethod
-    def build(cls, terms: dict[str, int], idf: np.ndarray, examples: list[tuple]) -> ExampleIndex:
+    def build(cls, terms: dict[str, int], weights: np.ndarray, examples: list[tuple],
+              unseen: float = 0.0) -> ExampleIndex:
         """``examples`` are (id, label, term numbers, counts)."""
-        empty = [label for _, label, own, _ in examples if not len(own)]
-        base = float(np.mean(empty)) if empty else (0.0 if examples else 0.5)
-        # Like examples share a block, which keeps the bounds tight.
-        full = sorted((e for e in examples if len(e[2])), key=lambda e: (list(e[2]), str(e[0])))
-        blocks = -(-len(full) // BLOCK)
-        rows: list[list] = [[] for _ in terms]
-        for at, (_, _, own, counts) in enumerate(full):
-            for term, weight in zip(own, unit_vector(idf, own, counts)):
-                rows[term].append((at, weight))
-        postings, block_max = [], np.zeros((len(terms), blocks))
-        for term, row in enumerate(rows):
-            at = np.array([r[0] for r in row], np.int64)
-            weight = np.array([r[1] for r in row], float)
-            np.maximum.at(block_max[term], at // BLOCK, weight)
-            postings.append((at, weight, np.searchsorted(at, np.arange(blocks + 1) * BLOCK)))
-        return cls(terms, idf, [e[0] for e in full], np.array([e[1] for e in full], float),
-                   postings, block_max, base)
+        labels = np.array([e[1] for e in examples], float)
+        sizes = [len(e[2]) for e in examples]
+        term = np.concatenate([np.asarray(e[2], np.int32) for e in examples] or [np.zeros(0, np.int32)])
+        value = np.concatenate([unit_vector(weights, e[2], e[3]).astype(np.float32) for e in examples]
+                               or [np.zeros(0, np.float32)])
+        order = np.argsort(term, kind="stable")
+        at, value = np.repeat(np.arange(len(examples), dtype=np.int32), sizes)[order], value[order]
+        held = np.bincount(term, minlength=len(terms))
+        starts = np.concatenate([[0], np.cumsum(held)])
+        frequent = np.argsort(-held, kind="stable")[:DENSE_TERMS]
+        column = np.full(len(terms), -1, np.int32)
+        column[frequent] = np.arange(len(frequent))
+        dense = np.zeros((len(frequent), len(examples)), np.float32)
+        for row, t in zip(dense, frequent):
+            row[at[starts[t]:starts[t + 1]]] = value[starts[t]:starts[t + 1]]
+        return cls(terms, weights, unseen, [e[0] for e in examples], labels, starts, at, value, column, dense,
+                   float(labels.mean()) if examples else 0.5)
+
+    def cosines(self, batch: list[tuple]) -> Iterator[np.ndarray]:
+        """The cosine of every example with each document, given as (term numbers, counts, other counts)."""
+        frequent = np.zeros((len(batch), len(self.dense)), np.float32)
+        rest = []
+        for row, (own, counts, others) in zip(frequent, batch):
+            own = np.asarray(own, int)
+            query = unit_vector(self.weights, own, counts, self.unseen * (1 + np.log(np.asarray(others, float))))
+            column = self.column[own]
+            row[column[column >= 0]] = query[column >= 0]
+            rest.append((own[column < 0], query[column < 0]))
+        for found, (own, query) in zip(frequent @ self.dense, rest):
+            sizes = self.starts[own + 1] - self.starts[own]
+            ends = np.cumsum(sizes)
+            postings = np.arange(sizes.sum()) + np.repeat(self.starts[own] - ends + sizes, sizes)
+            yield found + np.bincount(self.examples[postings], self.values[postings] * np.repeat(query, sizes),
+                                      minlength=len(self.ids))
 
     def nearest(self, own: list[int], counts: list[int], k: int) -> list[tuple[float, int]]:
         """The ``k`` examples of highest cosine, as (cosine, example), best first."""
-        query = unit_vector(self.idf, own, counts)
-        bounds = query @ self.block_max[own]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] <= best[-1][0]:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(own, query):
-                at, weights, starts = self.postings[term]
-                part = slice(starts[block], starts[block + 1])
-                scores[at[part] - block * BLOCK] += weight * weights[part]
-            found = np.flatnonzero(scores)
-            best += zip(scores[found].tolist(), (found + block * BLOCK).tolist())
-            best = sorted(best, key=lambda s: (-s[0], s[1]))[:k]
-        return best
+        return highest(next(self.cosines([(own, counts, [])])), k)
+
+    def scores(self, ids: list, texts: list, k: int) -> Iterator[tuple[float, list]]:
+        """Per document, the weighted vote of the nearest examples other than itself, and their ids."""
+        for start in range(0, len(texts), BATCH):
+            batch = [count_known(self.terms, text) for text in texts[start:start + BATCH]]
+            for doc_id, cosines in zip(ids[start:start + BATCH], self.cosines(batch)):
+                near = [n for n in highest(cosines, k + 1) if doc_id is None or self.ids[n[1]] != doc_id][:k]
+                total = sum(s for s, _ in near)
+                vote = sum(s * self.labels[at] for s, at in near)
+                yield float((vote + PRIOR * self.base_rate) / (total + PRIOR)), [self.ids[at] for _, at in near]
 
     def score(self, doc_id, text: str | None, k: int) -> tuple[float, list]:
-        """Weighted vote of the nearest examples other than the document itself."""
-        own, counts = count_listed(self.terms, text)
-        near = self.nearest(own, counts, k + 1) if own else []
-        near = [n for n in near if doc_id is None or self.ids[n[1]] != doc_id][:k]
-        total = sum(s for s, _ in near)
-        vote = sum(s * self.labels[at] for s, at in near)
-        return (vote + self.base_rate) / (total + 1), [self.ids[at] for _, at in near]
+        return next(self.scores([doc_id], [text], k))
+
+
+def highest(cosines: np.ndarray, k: int) -> list[tuple[float, int]]:
+    """The ``k`` highest positive cosines with their places; what differs by rounding only is in order of place."""
+    least = np.partition(cosines, -k)[-k] - 1e-6 if len(cosines) > k else 0
+    found = np.flatnonzero((cosines >= least) & (cosines > 0))
+    best = found[np.lexsort((found, -cosines[found].round(6)))][:k]
+    return list(zip(cosines[best].tolist(), best.tolist()))
 
 
-def unit_vector(idf: np.ndarray, own, counts) -> np.ndarray:
-    weights = (1 + np.log(np.asarray(counts, float))) * idf[np.asarray(own, int)]
-    return weights / np.linalg.norm(weights)
+def unit_vector(weights: np.ndarray, own, counts, others=()) -> np.ndarray:
+    """Weighted terms of a text, scaled by the length of its whole vector; ``others`` are its further entries."""
+    own_weights = (1 + np.log(np.asarray(counts, float))) * weights[np.asarray(own, int)]
+    length = np.sqrt(np.sum(own_weights ** 2) + np.sum(np.square(others)))
+    return own_weights / length if length else own_weights
 
 
-def telling_terms(examples: DataFrame, max_terms: int, min_examples: int, min_z: float,
-                  min_purity: float, min_coverage: float) -> list[str]:
-    """Terms that mark toxic examples, the most significant first.
+def term_strengths(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Every term of the examples, and how strongly it tells toxic from other texts.
 
-    A term's toxic share must exceed the overall share by ``min_z`` deviations
-    and reach ``min_purity``, and a share ``min_coverage`` of all toxic examples
-    must hold it.  The last rule leaves out what merely recurs in near-copies of
-    one toxic document.
+    The strength is the distance, in standard deviations, of a term's toxic
+    examples from the number that chance would give, plus a constant for all
+    terms.  Equal examples count once.
     """
     @F.pandas_udf("array<string>")
     def distinct_terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(terms_of(set(words(t))))) for t in texts], dtype=object)
+        return pd.Series([list(term_counts(t)) for t in texts], dtype=object)
 
     different = examples.select("text", "label").dropDuplicates()
     total, toxic = different.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not 0 < toxic < total:
-        return []
-    share = toxic / total
+    # The examples are a bounded sample, and so are their terms.
     counted = (different.select("label", F.explode(distinct_terms("text")).alias("term"))
-               .groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
-               .filter((F.col("n") >= min_examples) & (F.col("toxic") >= min_purity * F.col("n"))
-                       & (F.col("toxic") >= min_coverage * toxic)))
-    z = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-    top = counted.select("term", z.alias("z")).filter(F.col("z") >= min_z)
-    return [r["term"] for r in top.orderBy(F.desc("z"), "term").limit(max_terms).collect()]
-
-
-def _listed(texts: DataFrame, listed: list[str]) -> DataFrame:
-    """The rows with ``terms`` and ``counts`` of the listed terms in place of ``text``."""
-    terms = numbered(listed)
-
-    @F.pandas_udf("terms array<int>, counts array<int>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([count_listed(terms, t) for t in texts], columns=["terms", "counts"], dtype=object)
-
-    others = [c for c in texts.columns if c != "text"]
-    return texts.select(*others, of("text").alias("found")).select(*others, "found.*")
+               .groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).toArrow())
+    n, held = (counted[c].to_numpy().astype(float) for c in ("n", "toxic"))
+    share = toxic / max(total, 1)
+    spread = np.sqrt(n * share * (1 - share))
+    return counted["term"].to_pylist(), NEUTRAL + np.abs(held - n * share) / np.where(spread > 0, spread, 1)
+
+
+def document_frequencies(texts: DataFrame, terms: dict[str, int]) -> np.ndarray:
+    """Number of texts that hold each term."""
+    shared = texts.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                held[count_known(shared.value, text)[0]] += 1
+        found = np.flatnonzero(held)
+        yield pd.DataFrame({"term": found, "n": held[found]})
+
+    counted = texts.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(len(terms))
+    frequency[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    return frequency
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", max_examples: int = 10_000, max_terms: int = 1_000,
-                 min_examples: int = 5, min_z: float = 6.0, min_purity: float = 0.9,
-                 min_coverage: float = 0.03) -> ExampleIndex:
+                 label_col: str = "toxic", max_examples: int = 10_000) -> ExampleIndex:
     """Index at most ``max_examples`` labelled documents.
 
     ``labels`` has the id and a 0/1 label.  The sample takes the rows whose ids
@@ -182,15 +205,21 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # The sample's size is bounded above, so its ids can go to every task.
     examples = cut_lineage(texts.join(F.broadcast(sample), "id"))
-    terms = telling_terms(examples, max_terms, min_examples, min_z, min_purity, min_coverage)
-    frequency = np.zeros(len(terms))
-    if terms:
-        holding = _listed(texts, terms).select(F.explode("terms").alias("term"))
-        for row in holding.groupBy("term").count().collect():
-            frequency[row["term"]] = row["count"]
-    idf = np.log((1 + docs.count()) / (1 + frequency)) + 1
-    return ExampleIndex.build(numbered(terms), idf, [
-        (row["id"], row["label"], row["terms"], row["counts"]) for row in _listed(examples, terms).collect()])
+    listed, strengths = term_strengths(examples)
+    terms = numbered(listed)
+    total = docs.count()
+    idf = np.log((1 + total) / (1 + document_frequencies(texts, terms))) + 1
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    @F.pandas_udf("terms array<int>, counts array<int>")
+    def known(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([count_known(shared.value, t)[:2] for t in texts], columns=["terms", "counts"], dtype=object)
+
+    rows = examples.select("id", "label", known("text").alias("found")).select("id", "label", "found.*").toArrow()
+    columns = [rows["id"].to_pylist(), rows["label"].to_pylist(),
+               *([v.values.to_numpy() for v in rows[c]] for c in ("terms", "counts"))]
+    unseen = NEUTRAL * (np.log(1 + rows.num_rows) + 1)
+    return ExampleIndex.build(terms, idf * strengths, sorted(zip(*columns), key=lambda e: (e[0], e[1], len(e[2]))), unseen)
 
 
 def toxicity(spark, index: ExampleIndex, doc_id: Column, text: Column, neighbours: int = 25) -> Column:
@@ -200,7 +229,7 @@ def toxicity(spark, index: ExampleIndex, doc_id: Column, text: Column, neighbour
 
     @F.pandas_udf("score double, evidence array<long>")
     def of(ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        scored = [shared.value.score(None if pd.isna(i) else i, t, neighbours) for i, t in zip(ids, texts)]
-        return pd.DataFrame(scored, columns=["score", "evidence"])
+        known = [None if pd.isna(i) else i for i in ids]
+        return pd.DataFrame(shared.value.scores(known, texts.tolist(), neighbours), columns=["score", "evidence"])
 
     return of(doc_id, text)
