@@ -59,6 +59,13 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert max(copies.values()) >= 150  # spread evenly, each shard would hold 43
 
 
+def test_pairs_of_copies_meet_when_every_text_occurs_twice(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2}", "a", 0, "") for i in range(8000)], DOCS)
+    at = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 8).collect()}
+    assert set(Counter(at.values()).values()) == {1000}
+    assert sum(at[i] != at[i + 1] for i in range(0, 8000, 2)) < 0.15 * 4000
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mixing.mix_sources(docs).count() == sharding.shard_documents(docs, 5).count() == 0

@@ -31,8 +31,9 @@ def _bucket(name: str):
 
 def _propagate(state: DataFrame, quota: int, shards: int) -> tuple[DataFrame, int]:
     """One round: the new (group, shard, n) state and the number of documents that moved."""
-    largest = state.groupBy("group").agg(F.max(F.struct("n", (-F.col("shard")).alias("s"))).alias("top"))
-    asks = (state.join(largest.select("group", (-F.col("top.s")).alias("to")), "group")
+    # Ties go to a shard by hash: if all went to the lowest number, no two shards could exchange documents.
+    largest = state.groupBy("group").agg(F.max(F.struct("n", F.xxhash64("group", "shard"), "shard")).alias("top"))
+    asks = (state.join(largest.select("group", F.col("top.shard").alias("to")), "group")
             .filter("shard != to").withColumnRenamed("shard", "from"))
     flow = asks.groupBy("from", "to").agg(F.sum("n").alias("asked"))
     back = flow.select(F.col("from").alias("to"), F.col("to").alias("from"), F.col("asked").alias("back"))
