@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorwatch.llm import (byte_bpe, chat, embedding_dedup, exact_dedup, mixing, quality, sharding, simhash,
-                             token_rollup, toxicity)
+from vectorwatch.llm import (byte_bpe, chat, decontamination, embedding_dedup, exact_dedup, mixing, quality, sharding,
+                             simhash, token_rollup, toxicity)
 from vectorwatch.llm.storage import cut_lineage
 from vectorwatch.session import job_store
 from vectorwatch.sources.tables import read_table
@@ -115,3 +115,12 @@ def chat_viewpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of near-duplicates and component of every vector."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of a benchmark item, and which items those are."""
+    found = decontamination.benchmark_overlap(read_table(spark, tables_dir, "documents"),
+                                              read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "items", "spans")
