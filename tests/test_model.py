@@ -1,4 +1,4 @@
-"""The negative-binomial additive model: statistics, recovery of known effects, convergence."""
+"""The negative-binomial additive model: statistics, coverage of known means, best settings."""
 
 from __future__ import annotations
 
@@ -6,67 +6,121 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from vectorwatch.experiments import SHORT, read_experiment
+from vectorwatch.experiments import SHORT, parse_experiment, read_experiment
 from vectorwatch.operators import negbin as nb
 from vectorwatch.plans import jobs
 from vectorwatch.plans import model as M
 
 
-def test_summed_statistics_equal_finite_sums(spark):
-    slots, size, beta = [[0, 1, 3], [0, 2], [0, 1, 3]], 2.5, np.array([0.3, -0.2, 0.5, 0.1])
+def test_summed_statistics_are_the_likelihood_and_its_derivatives(spark):
+    slots, beta = [[0, 1, 3], [0, 2], [0, 1, 3]], np.array([0.3, -0.2, 0.5, 0.1])
     y, offset = np.array([0, 7, 40]), np.array([0.1, 0.0, 1.2])
+    x = np.array([[float(k in s) for k in range(4)] for s in slots])
     rows = spark.createDataFrame([("a", float(c), float(o), s) for c, o, s in zip(y, offset, slots)],
                                  "series string, y double, offset double, slots array<int>")
-    state = spark.createDataFrame([("a", beta.tolist(), float(np.log(size)))],
-                                  "series string, beta array<double>, log_size double")
-    got = {(r.i, r.j): r.value for r in M.summed_statistics(rows, state).collect()}
+    state = spark.createDataFrame([("a", 4, beta.tolist(), [0.0, 0.9])],
+                                  "series string, point int, beta array<double>, settings array<double>")
+    sums = M._matrices(M.summed_statistics(rows, state).toPandas(), 4)
 
-    x = np.array([[float(k in s) for k in range(4)] for s in slots])
-    eta = offset + x @ beta
-    mu = np.exp(eta)
-    w = mu * size / (mu + size)
-    gram, target = x.T @ (w[:, None] * x), x.T @ (w * (eta - offset + (y - mu) / mu))
-    # For whole y, digamma(y + s) - digamma(s) is the sum of 1 / (s + j) for j < y.
-    first = np.array([sum(1 / (size + j) for j in range(c)) for c in y])
-    second = -np.array([sum(1 / (size + j) ** 2 for j in range(c)) for c in y])
-    score = first + np.log(size / (size + mu)) + 1 - (y + size) / (size + mu)
-    curve = second + 1 / size - 2 / (size + mu) + (y + size) / (size + mu) ** 2
-    assert got.pop((-1, -1)) == pytest.approx(score.sum(), abs=1e-6)
-    assert got.pop((-2, -1)) == pytest.approx(-curve.sum(), abs=1e-6)
-    for (i, j), value in got.items():
-        assert value == pytest.approx(target[i] if j < 0 else gram[i, j])
-    assert (0, 0) in got and (2, 3) not in got
-
-
-def test_recovers_known_effects_of_two_series(spark):
+    def at(log_size):
+        size = np.exp(log_size)
+        mu = np.exp(offset + x @ beta)
+        likelihood = (nb.nb_loglik(y, mu, size) + nb._LGAMMA(y + 1.0)).sum()
+        return [x.T @ ((mu * size / (mu + size))[:, None] * x), x.T @ (size * (y - mu) / (mu + size)), likelihood]
+
+    step = 1e-3
+    below, here, above = (at(0.9 + change) for change in (-step, 0, step))
+    slope = [(b - a) / (2 * step) for a, b in zip(below, above)]
+    bend = [(a - 2 * h + b) / step ** 2 for a, h, b in zip(below, here, above)]
+    for got, expected in zip((sums.gram, sums.gram_1, sums.gram_2, sums.score, sums.score_1, *sums.likelihood),
+                             (here[0], slope[0], bend[0], here[1], slope[1], here[2], slope[2], bend[2])):
+        assert got == pytest.approx(expected, abs=1e-4)
+
+
+OWN = """name = "own"
+train = ["2015-01-01", "2020-01-01"]
+test = ["2020-01-01", "2021-01-01"]
+intercept_precision = 0.1
+dispersion_rate = 7.0
+[prior]
+bound = 1.0
+chance = 0.05
+[terms.wave]
+model = "rw2"
+bins = 8
+scaled = true
+[terms.eweek]
+model = "cyclic_rw2"
+levels = 53
+prior = {bound = 0.2, chance = 0.01}
+"""
+
+
+def test_bounds_hold_the_true_mean_of_simulated_series(spark):
+    # Without a yearly term, which the experiment's text leaves out.
     rng = np.random.default_rng(11)
     weeks = pd.DataFrame({"year": np.repeat(np.arange(2015, 2021), 52), "eweek": np.tile(np.arange(1, 53), 6)})
     parts = []
-    for series, level in (("high", 3.0), ("low", 0.5)):
-        mu = np.exp(level + 0.6 * np.sin(2 * np.pi * weeks["eweek"] / 52))
-        cases = rng.negative_binomial(20, 20 / (20 + mu)).astype(float)
-        parts.append(weeks.assign(series=series, truth=mu, cases=np.where(weeks["year"] == 2020, np.nan, cases),
-                                  population=100000, **{f: rng.normal(size=len(weeks)) for f in M.BINS}))
+    for number in range(12):
+        wave = rng.uniform(-1, 1, len(weeks))
+        mu = np.exp(rng.uniform(1, 4) + 0.5 * np.sin(2 * np.pi * weeks["eweek"] / 52) + 0.4 * wave ** 2)
+        size = rng.choice([5, 20, 80])
+        cases = rng.negative_binomial(size, size / (size + mu)).astype(float)
+        parts.append(weeks.assign(series=f"s{number}", truth=mu, wave=wave, population=100000,
+                                  cases=np.where(weeks["year"] == 2020, np.nan, cases)))
     table = spark.createDataFrame(pd.concat(parts)).selectExpr(
         "series", "CAST(year AS int)", "CAST(eweek AS int)", "truth", "nullif(cases, double('nan')) AS cases",
-        "population", *M.BINS)
-    out = M.fit(table).weeks.toPandas()
-    assert len(out) == 2 * len(weeks)
+        "population", "wave")
+    experiment = parse_experiment(OWN)
+    fitted = M.fit(table, experiment)
+    assert set(fitted.slots.terms) == {"wave", "eweek"}
+    out = fitted.weeks.toPandas()
+    assert len(out) == 12 * len(weeks)
     assert (out["lower"] <= out["mean"]).all() and (out["mean"] <= out["upper"]).all()
-    for _, one in out.groupby("series"):
-        assert abs(np.log(one["mean"] / one["truth"]).mean()) < 0.15
-        assert np.corrcoef(np.log(one["mean"]), np.log(one["truth"]))[0, 1] > 0.85
+    assert 0.9 <= out["truth"].between(out["lower"], out["upper"]).mean() <= 0.99
 
 
-def test_fitting_longer_changes_no_forecast(spark, sf001):
+def test_no_nearby_settings_are_likelier(spark, sf001):
+    """The grid's centre has the highest marginal posterior, and fitting for longer changes no forecast."""
     masked = jobs._masked(spark, sf001).checkpoint()
     usual = M.fit_national(masked)
     longer = M.fit_national(masked, tolerance=3e-4).weeks.toPandas().set_index("date")["mean"]
     weeks = usual.weeks.toPandas().set_index("date")
     assert len(weeks) == masked.count() and weeks["cases"].isna().any()
     assert np.allclose(weeks["mean"], longer[weeks.index], rtol=0.01)
-    effects = M.coefficient_table(usual).toPandas()
-    assert effects["estimate"].notna().all() and set(SHORT.bins) < set(effects["term"])
+
+    slots = usual.slots
+    state = usual.state.toPandas().sort_values("point")
+    assert state["value"].idxmax() == state.index[0] and len(state) == 17
+    assert state["weight"].sum() == pytest.approx(1)
+    # The marginal posterior by its definition, with the coefficients fitted anew.
+    rows = usual.rows.filter("y IS NOT NULL").toPandas()
+    x = np.array([[float(k in s) for k in range(slots.count)] for s in map(set, rows["slots"])])
+    y, offset = rows["y"].to_numpy(), rows["offset"].to_numpy()
+    parts, ranks, fixed = nb.structures(slots, np.array(state["locations"].iloc[0], float))
+    rates = np.append(np.full(len(parts), -np.log(0.01) / 0.5), 7.0)
+
+    def posterior(settings):
+        beta, size = np.array(state["beta"].iloc[0]), np.exp(settings[-1])
+        prior = fixed + sum(np.exp(t) * part for t, part in zip(settings, parts))
+        for _ in range(20):
+            mu = np.exp(offset + x @ beta)
+            curve = x.T @ ((mu * size / (mu + size))[:, None] * x) + prior
+            beta = beta + np.linalg.solve(curve, x.T @ (size * (y - mu) / (mu + size)) - prior @ beta)
+        return (nb.nb_loglik(y, mu, size).sum() - beta @ prior @ beta / 2 + ranks @ settings[:-1] / 2
+                - np.linalg.slogdet(curve)[1] / 2 + (np.log(rates / 2) - settings / 2 - rates * np.exp(-settings / 2)).sum())
+
+    best = np.array(state["settings"].iloc[0])
+    highest = posterior(best)
+    for change in np.vstack([np.eye(len(best)), -np.eye(len(best))]) * 0.3:
+        assert posterior(best + change) < highest + 0.01
+
+    effects = M.term_effects(usual).toPandas()
+    assert (effects["lower"] <= effects["effect"]).all() and (effects["effect"] <= effects["upper"]).all()
+    sums = effects.groupby("term")["effect"].sum()
+    assert set(sums.index) == {"intercept", *slots.terms} and (sums.drop(["intercept", "year"]).abs() < 0.01).all()
+    table = M.coefficient_table(usual).toPandas()
+    assert table["effect"].notna().all() and "size" in set(table["term"])
     criteria = M.model_criteria(usual).toPandas()
     assert criteria["value"].notna().all()
     assert criteria[criteria["criterion"] == "cpo"]["value"].between(0, 1).all()
@@ -88,8 +142,9 @@ def test_accuracy_by_horizon(spark):
 
 def test_experiment_files(tmp_path):
     path = tmp_path / "own.toml"
-    path.write_text('name = "own"\ntrain = ["2019-01-01", "2020-01-01"]\ntest = ["2020-01-01", "2021-01-01"]\n'
-                    '[prior]\nbound = 1.0\nchance = 0.05\n[bins]\ndays_since_switch = 5\n')
+    path.write_text(OWN)
     own = read_experiment(str(path))
-    assert own.bins == {"days_since_switch": 5} and own.test == ("2020-01-01", "2021-01-01")
-    assert nb.Slots(own.bins, 2019, 2020).count == 1 + 5 + 2 + 53
+    assert own.bins == {"wave": 8} and own.test == ("2020-01-01", "2021-01-01")
+    assert [(t.bound, t.chance) for t in own.terms] == [(1.0, 0.05), (0.2, 0.01)]
+    assert nb.Slots(own, {}).count == 1 + 8 + 53
+    assert [t.name for t in SHORT.terms] == [*SHORT.bins, "year", "eweek"]

@@ -5,6 +5,10 @@ right-closed bins (each value replaced by its bin's median), lays out one design
 row per week (offset plus the level of every term), fits the model to the
 labelled weeks and scores every week, masked ones included.
 
+The terms, their kinds and priors come from the experiment's file.  Their precisions
+and the dispersion are integrated over on a small grid, so the bounds hold their
+uncertainty too.
+
 Any number of series is fitted side by side.  Each step sums the statistics of
 all weeks with one Spark aggregation and solves for every series' coefficients,
 so no series is ever gathered in one task.
@@ -15,10 +19,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from vectorwatch.experiments import LONG, SHORT, Experiment
@@ -83,168 +88,236 @@ def design_table(masked: DataFrame, binned: DataFrame, by: tuple[str, ...] = ())
 
 # ------------------------------------------------------------------ fitting
 
-# A fit normally needs about 20 steps; one that is not done after these has failed.
-MAX_STEPS = 200
-# The largest change of a coefficient, log precision or log size in a last step.
+# A fit normally needs about 12 steps; one that is not done after these has failed.
+MAX_STEPS = 100
+# The largest change of a coefficient in a last step; settings may change by ten times as much.
 TOLERANCE = 3e-3
 
-STATE_SCHEMA = ("series string, locations array<double>, beta array<double>, log_precisions array<double>, "
-                "log_size double, covariance array<double>, converged boolean")
+STATE_SCHEMA = ("series string, point int, locations array<double>, beta array<double>, settings array<double>, "
+                "reach double, value double, log_weight double, covariance array<double>, converged boolean")
 
 
 @dataclass
 class Fit:
     """Fitted models, one per series.
 
-    ``weeks`` has the masked rows with ``eta`` and ``var`` (posterior mean and
-    variance of the linear predictor), ``size``, and the expected count's
-    ``mean``, ``lower`` and ``upper``; ``state`` has one row per series.
+    ``state`` has one row per series and grid point of the settings, with its
+    ``weight``.  ``weeks`` has the masked rows with the expected count's ``mean``,
+    ``lower`` and ``upper``, the mean ``size``, and the ``posterior``: by grid point,
+    the weight, the mean and variance of the linear predictor, and the size.
+    ``rows`` has every week's label and coefficients.
     """
 
     slots: nb.Slots
     state: DataFrame
     weeks: DataFrame
+    rows: DataFrame
+
+
+def _far(x: Column) -> Column:
+    """Gamma functions are taken by their series at ``x + 6`` and by recurrence from there."""
+    return x + 6
+
+
+def _log_gamma(x: Column) -> Column:
+    far = _far(x)
+    series = ((far - 0.5) * F.log(far) - far + 0.5 * math.log(2 * math.pi) + 1 / (12 * far) - 1 / (360 * far ** 3)
+              + 1 / (1260 * far ** 5))
+    return series - sum(F.log(x + j) for j in range(6))
 
 
 def _digamma(x: Column) -> Column:
-    """Digamma by its recurrence up to ``x + 6`` and the asymptotic series there."""
-    far = x + 6
+    far = _far(x)
     tail = F.log(far) - 1 / (2 * far) - 1 / (12 * far ** 2) + 1 / (120 * far ** 4) - 1 / (252 * far ** 6)
     return tail - sum(1 / (x + j) for j in range(6))
 
 
 def _trigamma(x: Column) -> Column:
-    far = x + 6
+    far = _far(x)
     tail = 1 / far + 1 / (2 * far ** 2) + 1 / (6 * far ** 3) - 1 / (30 * far ** 5) + 1 / (42 * far ** 7)
     return tail + sum(1 / (x + j) ** 2 for j in range(6))
 
 
-def slot_column(slots: nb.Slots) -> Column:
-    """The slots of a design row's coefficients; a NULL level has none."""
-    levels = {**{name: F.col(BIN_COLUMNS[name]) for name in slots.bins},
-              "year": F.col("year_level") - slots.first_year + 1, "eweek": F.col("week_level")}
-    found = [level + (slots.terms[name][0] - 1) for name, level in levels.items()]
-    return F.array_compact(F.array(F.lit(0), *found))
-
-
 def summed_statistics(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """``X'WX`` (upper triangle), ``X'Wz`` (``j`` = -1) and the slope and curvature in ``size`` (``i`` < 0).
+    """The statistics of ``negbin.Sums`` per series and point, as cells of three values.
 
-    Every row has at most seven coefficients that are not 0, so it adds a few
-    cells, which are combined before the shuffle.
+    Cells (i, j) hold the Gram matrices' upper triangles, cells (i, -1) the scores and
+    (-1, -1) the likelihood.  Every row has few coefficients that are not 0, so it adds
+    a few cells, which are combined before the shuffle.
     """
-    beta = state.select("series", "beta", F.exp("log_size").alias("size"))
+    points = state.select("series", F.col("point").alias("point"), "beta",
+                          F.exp(F.element_at("settings", -1)).alias("size"))
     effects = F.aggregate("slots", F.lit(0.0), lambda total, i: total + F.get("beta", i))
     eta = F.greatest(F.least(F.col("offset") + effects, F.lit(30.0)), F.lit(-30.0))
     y, mu, size = F.col("y"), F.col("mu"), F.col("size")
     weight = mu * size / (mu + size)
-    score = (_digamma(y + size) - _digamma(size) + F.log(size / (size + mu)) + 1 - (y + size) / (size + mu))
-    information = -(_trigamma(y + size) - _trigamma(size) + 1 / size - 2 / (size + mu)
-                    + (y + size) / (size + mu) ** 2)
-    at_mean = (rows.join(beta, "series").withColumn("eta", eta).withColumn("mu", F.exp("eta"))
-               .select("series", "slots", weight.alias("w"),
-                       (weight * (F.col("eta") - F.col("offset") + (y - mu) / mu)).alias("wz"),
-                       score.alias("score"), information.alias("information")))
-
-    def cell(i: Column, j: Column, value: str) -> Column:
-        return F.struct(i.alias("i"), j.alias("j"), F.col(value).alias("value"))
+    slope = _digamma(y + size) - _digamma(size) + F.log(size / (size + mu)) + 1 - (y + size) / (size + mu)
+    bend = (_trigamma(y + size) - _trigamma(size) + 1 / size - 2 / (size + mu) + (y + size) / (size + mu) ** 2)
+    at_mean = (rows.join(points, "series").withColumn("mu", F.exp(eta)).select(
+        "series", "point", "slots", weight.alias("w"), (weight * mu / (mu + size)).alias("w1"),
+        (weight * mu * (mu - size) / (mu + size) ** 2).alias("w2"), (size * (y - mu) / (mu + size)).alias("s"),
+        (size * mu * (y - mu) / (mu + size) ** 2).alias("s1"),
+        (_log_gamma(y + size) - _log_gamma(size) + size * F.log(size / (size + mu))
+         + y * F.log(mu / (size + mu))).alias("l"),
+        (slope * size).alias("l1"), (bend * size ** 2 + slope * size).alias("l2")))
+
+    def cell(i: Column, j: Column, *values: str) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), *[F.col(v).alias(name) for v, name in zip(values, "abc")])
 
     none = F.lit(-1)
     gram = F.flatten(F.transform("slots", lambda i: F.transform(
-        F.filter("slots", lambda j: j >= i), lambda j: cell(i, j, "w"))))
-    cells = F.concat(gram, F.transform("slots", lambda i: cell(i, none, "wz")),
-                     F.array(cell(none, none, "score"), cell(F.lit(-2), none, "information")))
-    return (at_mean.select("series", F.explode(cells).alias("c")).groupBy("series", "c.i", "c.j")
-            .agg(F.sum("c.value").alias("value")))
-
-
-def _stepper(slots: nb.Slots, prior_rate: float, tolerance: float):
+        F.filter("slots", lambda j: j >= i), lambda j: cell(i, j, "w", "w1", "w2"))))
+    # The scores have two values only.
+    cells = F.concat(gram, F.transform("slots", lambda i: cell(i, none, "s", "s1", "s1")),
+                     F.array(cell(none, none, "l", "l1", "l2")))
+    return (at_mean.select("series", "point", F.explode(cells).alias("cell"))
+            .groupBy("series", "point", "cell.i", "cell.j")
+            .agg(*[F.sum(f"cell.{name}").alias(name) for name in "abc"]))
+
+
+def _matrices(sums: pd.DataFrame, n: int) -> nb.Sums:
+    i, j = sums["i"].to_numpy(), sums["j"].to_numpy()
+    values = sums[["a", "b", "c"]].to_numpy()
+    pair, single = j >= 0, (j < 0) & (i >= 0)
+    grams, scores = np.zeros((3, n, n)), np.zeros((2, n))
+    grams[:, i[pair], j[pair]] = grams[:, j[pair], i[pair]] = values[pair].T
+    scores[:, i[single]] = values[single, :2].T
+    return nb.Sums(*grams, *scores, values[i < 0].sum(0))
+
+
+def _stepper(slots: nb.Slots, tolerance: float):
     def step(sums: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        """One series' next state from its summed statistics; a converged series stays as it is."""
+        """What follows one series' point, given its summed statistics."""
         row = state.iloc[0]
-        if row["converged"]:
-            return state
-        n = slots.count
-        gram, target = np.zeros((n, n)), np.zeros(n)
-        i, j, value = (sums[c].to_numpy() for c in ("i", "j", "value"))
-        pair, single = j >= 0, (j < 0) & (i >= 0)
-        gram[i[pair], j[pair]] = gram[j[pair], i[pair]] = value[pair]
-        target[i[single]] = value[single]
-        score, information = value[i == -1].sum(), value[i == -2].sum()
-        beta, log_precisions, log_size, covariance, change = nb.fitting_step(
-            slots, np.array(row["locations"], float), gram, target, score, information,
-            row["beta"], row["log_precisions"], row["log_size"], prior_rate)
-        done = change < tolerance
-        return pd.DataFrame({"series": [row["series"]], "locations": [row["locations"]], "beta": [beta],
-                             "log_precisions": [log_precisions], "log_size": [log_size],
-                             "covariance": [covariance.ravel() if done else []], "converged": [done]})
+        locations = np.array(row["locations"], float)
+        point = nb.Point(np.array(row["beta"]), np.array(row["settings"]), row["reach"], row["value"],
+                         None if pd.isna(row["log_weight"]) else row["log_weight"])
+        found = nb.fitting_step(slots, locations, _matrices(sums, slots.count), point, tolerance)
+        return pd.DataFrame([{
+            "series": row["series"], "point": row["point"] if len(found) == 1 else number, "locations": row["locations"],
+            "beta": p.beta, "settings": p.settings, "reach": p.reach, "value": p.value, "log_weight": p.log_weight,
+            "covariance": [] if p.covariance is None else p.covariance.ravel(), "converged": p.covariance is not None,
+        } for number, p in enumerate(found, 1)])
 
     return step
 
 
+def _slots(masked: DataFrame, experiment: Experiment) -> nb.Slots:
+    """Places of the coefficients, given the levels that occur in the data."""
+    found = [t.name for t in experiment.terms if not t.bins and not t.levels]
+    ends = masked.agg(F.count(F.lit(1)), *[f(name) for name in found for f in (F.min, F.max)]).first()
+    if not ends[0]:
+        raise ValueError("there are no weeks to fit")
+    return nb.Slots(experiment, {name: (ends[2 * k + 1], ends[2 * k + 2]) for k, name in enumerate(found)})
+
+
+def _design_rows(masked: DataFrame, binned: DataFrame, slots: nb.Slots) -> DataFrame:
+    """Every week's label ``y``, ``offset`` and sorted ``slots``; an unknown level has none."""
+    keys = ["series", "year", "eweek"]
+    starts = {name: start - first for name, (start, _, first) in slots.terms.items()}
+    plain = F.array_compact(F.array(F.lit(0), *[F.col(t.name) + starts[t.name]
+                                                for t in slots.experiment.terms if not t.bins]).cast("array<int>"))
+    rows = masked.select(*keys, F.col("cases").cast("double").alias("y"),
+                         F.log(F.col("population") / 100000.0).alias("offset"), plain.alias("slots"))
+    if not slots.experiment.bins:
+        return rows.withColumn("slots", F.array_sort("slots"))
+    start = F.create_map(*[F.lit(x) for name in slots.experiment.bins for x in (name, starts[name])])
+    levels = (binned.filter("bin IS NOT NULL").groupBy(*keys)
+              .agg(F.collect_list((start[F.col("feature")] + F.col("bin")).cast("int")).alias("levels")))
+    own = F.coalesce("levels", F.array().cast("array<int>"))
+    return rows.join(levels, keys, "left").select(*keys, "y", "offset", F.array_sort(F.concat("slots", own)).alias("slots"))
+
+
+def _locations(binned: DataFrame, slots: nb.Slots) -> tuple[DataFrame, Column]:
+    """Medians of each series' bins by slot, and from them the places of all coefficients."""
+    nan = float("nan")
+    starts = {name: slots.terms[name][0] for name in slots.experiment.bins}
+    levels = [nan if name in starts else float(first + k) for name, (_, size, first) in slots.terms.items()
+              for k in range(size)]
+    start = F.create_map(*[F.lit(x) for name in starts for x in (name, starts[name])]) if starts else None
+    slot = start[F.col("feature")] + F.col("bin") - 1 if starts else F.lit(0)
+    medians = (binned.filter("bin IS NOT NULL").groupBy("series", slot.alias("slot"))
+               .agg(F.first("bin_value").alias("median")).groupBy("series")
+               .agg(F.map_from_entries(F.collect_list(F.struct("slot", "median"))).alias("medians")))
+    fixed = F.array(*[F.lit(x) for x in levels])
+    return medians, F.transform(F.sequence(F.lit(1), F.lit(len(levels))),
+                                lambda i: F.coalesce(F.try_element_at("medians", i), F.get(fixed, i - 1)))
+
+
 def fit(masked: DataFrame, experiment: Experiment = SHORT, max_steps: int = MAX_STEPS,
         tolerance: float = TOLERANCE) -> Fit:
     """Fit one model to the labelled weeks of every ``series`` and score all of its weeks.
 
-    All series are fitted side by side.  Each step is one Spark aggregation over
-    their weeks; what is solved per series has the size of its coefficients.  A
-    series that does not converge within ``max_steps`` is an error.
+    All series, and all grid points of their settings, are fitted side by side.  Each
+    step is one Spark job; what is solved per point has the size of its coefficients.
+    A series that does not converge within ``max_steps`` is an error.
     """
     ship_package(masked.sparkSession)
-    keys = ["series", "year", "eweek"]
     masked = stored(masked)
-    binned = stored(covariate_binning(masked, ("series",), experiment.bins))
-    first_year, last_year = masked.agg(F.min("year"), F.max("year")).first()
-    if first_year is None:
-        raise ValueError("there are no weeks to fit")
-    slots = nb.Slots(experiment.bins, first_year, last_year)
-    rows = stored(design_table(masked, binned, ("series",)).select(
-        *keys, F.col("cases").cast("double").alias("y"), "offset", slot_column(slots).alias("slots")))
-
-    start = F.create_map(*[x for name in slots.bins for x in (F.lit(name), F.lit(slots.terms[name][0]))])
-    medians = (binned.filter("bin IS NOT NULL")
-               .groupBy("series", (start[F.col("feature")] + F.col("bin") - 1).alias("slot"))
-               .agg(F.first("bin_value").alias("median")).groupBy("series")
-               .agg(F.map_from_entries(F.collect_list(F.struct("slot", "median"))).alias("medians")))
-    bins = sum(slots.bins.values())
-    locations = F.transform(F.sequence(F.lit(1), F.lit(bins)),
-                            lambda i: F.coalesce(F.try_element_at("medians", i), F.lit(float("nan"))))
+    slots = _slots(masked, experiment)
+    binned = stored(covariate_binning(masked, ("series",), experiment.bins) if experiment.bins else
+                    masked.selectExpr("series", "year", "eweek", "'' AS feature", "0 AS bin", "0D AS bin_value").limit(0))
+    rows = stored(_design_rows(masked, binned, slots))
     labelled = rows.filter("y IS NOT NULL AND offset IS NOT NULL")
+    medians, locations = _locations(binned, slots)
     rate = F.log((F.sum("y") + 0.5) / F.sum(F.exp("offset")))
-    state = stored(labelled.groupBy("series").agg(rate.alias("rate")).join(medians, "series", "left")
-             .select(F.col("series").alias("series"), locations.alias("locations"),
-                     F.concat(F.array("rate"), F.array_repeat(F.lit(0.0), slots.count - 1)).alias("beta"),
-                     F.array_repeat(F.lit(4.5), len(slots.terms)).alias("log_precisions"),
-                     F.lit(math.log(10.0)).alias("log_size"), F.array().cast("array<double>").alias("covariance"),
-                     F.lit(False).alias("converged")))
-
-    step = _stepper(slots, -math.log(experiment.prior_chance) / experiment.prior_bound, tolerance)
-    for done in range(max_steps):
-        sums = summed_statistics(labelled, state.filter("NOT converged"))
-        state = (sums.groupBy("series").cogroup(state.groupBy("series"))
+    active = stored(labelled.groupBy("series").agg(rate.alias("rate")).join(medians, "series", "left").select(
+        F.col("series").alias("series"), F.lit(0).alias("point"), locations.alias("locations"),
+        F.concat(F.array("rate"), F.array_repeat(F.lit(0.0), slots.count - 1)).alias("beta"),
+        F.array_repeat(F.lit(3.0), len(experiment.terms) + 1).alias("settings"), F.lit(1.0).alias("reach"),
+        F.lit(float("-inf")).alias("value"), F.lit(None).cast("double").alias("log_weight")))
+
+    step, keys, finished = _stepper(slots, tolerance), ["series", "point"], []
+    for _ in range(max_steps):
+        progress = Observation()
+        moved = (summed_statistics(labelled, active).groupBy(*keys).cogroup(active.groupBy(*keys))
                  .applyInPandas(step, STATE_SCHEMA))
-        # A checkpoint is quicker than a table but keeps the size estimate, which grows with every step.
-        state = stored(state) if done % 8 == 7 else state.checkpoint()
-        if state.filter("NOT converged").isEmpty():
-            weeks = stored(masked.join(_scores(rows, state, slots), keys, "left"))
-            return Fit(slots, state, weeks)
-    raise RuntimeError(f"a fit did not converge within {max_steps} steps")
+        moved = stored(moved.observe(progress, F.count_if("converged").alias("done"), F.count(F.lit(1)).alias("all")))
+        if progress.get["done"]:
+            finished.append(moved.filter("converged"))
+        if progress.get["done"] == progress.get["all"]:
+            break
+        active = moved.filter("NOT converged")
+    else:
+        raise RuntimeError(f"a fit did not converge within {max_steps} steps")
+    # A few points per series.
+    of_series = Window.partitionBy("series")
+    log_share = F.col("value") + F.col("log_weight")
+    share = F.exp(log_share - F.max(log_share).over(of_series))
+    state = stored(reduce(DataFrame.union, finished).withColumn("share", share)
+                   .withColumn("weight", F.col("share") / F.sum("share").over(of_series)).drop("share", "reach", "converged"))
+    weeks = stored(masked.join(_scores(rows, state, slots), ["series", "year", "eweek"], "left"))
+    return Fit(slots, state, weeks, rows)
+
+
+def _quantile(chance: float):
+    """A quantile of mixtures of normal distributions, given as arrays of weights, means and variances."""
+    @F.pandas_udf("double")
+    def of(weights: pd.Series, means: pd.Series, variances: pd.Series) -> pd.Series:
+        return pd.Series(nb.mixture_quantile(chance, *map(np.stack, (weights, means, variances))) if len(weights) else [])
+
+    return of
 
 
 def _scores(rows: DataFrame, state: DataFrame, slots: nb.Slots) -> DataFrame:
-    """Linear predictor and expected count, with 95% bounds, of every week."""
-    keys = ["series", "year", "eweek"]
-    n = slots.count
-    covariance = (state.select("series", F.posexplode("covariance").alias("cell", "covariance")))
+    """Expected count of every week, with 95% bounds, and the posterior behind it."""
+    keys, n = ["series", "year", "eweek"], slots.count
+    covariance = state.select("series", "point", F.posexplode("covariance").alias("cell", "covariance"))
     cells = F.flatten(F.transform("slots", lambda i: F.transform("slots", lambda j: i * n + j)))
-    variances = (rows.select(*keys, F.explode(cells).alias("cell")).join(covariance, ["series", "cell"])
-                 .groupBy(*keys).agg(F.sum("covariance").alias("var")))
+    points = state.select("series", "point", "weight", "beta", F.exp(F.element_at("settings", -1)).alias("size"))
     effects = F.aggregate("slots", F.lit(0.0), lambda total, i: total + F.get("beta", i))
-    scored = (rows.join(state.select("series", "beta", F.exp("log_size").alias("size")), "series")
-              .select(*keys, "size", (F.col("offset") + effects).alias("eta")).join(variances, keys))
-    spread = 1.959963984540054 * F.sqrt("var")
-    return scored.withColumns({"mean": F.exp(F.col("eta") + F.col("var") / 2),
-                               "lower": F.exp(F.col("eta") - spread), "upper": F.exp(F.col("eta") + spread)})
+    at_points = (rows.filter("offset IS NOT NULL").join(points, "series")
+                 .select(*keys, "point", "weight", "size", (F.col("offset") + effects).alias("eta"), cells.alias("cells")))
+    posterior = (at_points.withColumn("cell", F.explode("cells")).join(covariance, ["series", "point", "cell"])
+                 .groupBy(*keys, "point").agg(F.first("weight").alias("weight"), F.first("eta").alias("eta"),
+                                              F.sum("covariance").alias("var"), F.first("size").alias("size"))
+                 .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("point", "weight", "eta", "var", "size")))
+                                     .alias("posterior")))
+    mean = F.aggregate("posterior", F.lit(0.0), lambda total, p: total + p["weight"] * F.exp(p["eta"] + p["var"] / 2))
+    size = F.aggregate("posterior", F.lit(0.0), lambda total, p: total + p["weight"] * F.log(p["size"]))
+    parts = ("posterior.weight", "posterior.eta", "posterior.var")
+    return posterior.withColumns({"mean": mean, "lower": F.exp(_quantile(0.025)(*parts)),
+                                  "upper": F.exp(_quantile(0.975)(*parts)), "size": F.exp(size)})
 
 
 def fit_national(masked: DataFrame, experiment: Experiment = SHORT, **limits) -> Fit:
@@ -255,25 +328,46 @@ def fit_national(masked: DataFrame, experiment: Experiment = SHORT, **limits) ->
 # ------------------------------------------------------------------ results
 
 
-def coefficient_table(fitted: Fit) -> DataFrame:
-    """Posterior mean and sd of every effect, plus the fitted precisions and dispersion."""
-    slots, state = fitted.slots, fitted.state
-    first = {"year": slots.first_year}
-    named = [("intercept", None)] + [(name, first.get(name, 1) + k) for name, (_, size) in slots.terms.items()
-                                     for k in range(size)]
-    names = F.array(*[F.struct(F.lit(t).alias("term"), F.lit(level).cast("int").alias("level")) for t, level in named])
+def term_effects(fitted: Fit) -> DataFrame:
+    """What every level of every term adds to the log of the expected count.
+
+    One row per series and level that occurs in its weeks: ``value`` (a bin's median),
+    ``weeks`` with a label, and the posterior ``effect`` with its 95% bounds, in which
+    the settings' uncertainty is included.
+    """
+    slots = fitted.slots
+    names = F.array(*[F.struct(F.lit(term).alias("term"), F.lit(level).cast("int").alias("level"))
+                      for term, level in [("intercept", None)] + [
+                          (name, first + k) for name, (_, size, first) in slots.terms.items() for k in range(size)]])
     slot = F.col("slot")
-    effects = (state.select("locations", "covariance", F.posexplode("beta").alias("slot", "estimate"))
-               .select(names[slot]["term"].alias("term"), names[slot]["level"].alias("level"),
-                       F.get("locations", slot - 1).alias("location"), "estimate",
-                       F.sqrt(F.get("covariance", slot * (slots.count + 1))).alias("sd")))
-    # Empty bins have no median and no effect.
-    effects = effects.filter("location IS NULL OR NOT isnan(location)")
-    precisions = F.array(*[F.lit(f"precision:{name}") for name in slots.terms])
-    settings = (state.select(F.posexplode("log_precisions").alias("at", "value"))
-                .select(precisions[F.col("at")].alias("term"), F.exp("value").alias("estimate"))
-                .union(state.select(F.lit("size"), F.exp("log_size"))))
-    return effects.unionByName(settings, allowMissingColumns=True)
+    binned = F.array(*[F.lit(name) for name in slots.experiment.bins]).cast("array<string>")
+    seen = (fitted.rows.select("series", F.explode("slots").alias("slot"), (F.col("y") + F.col("offset")).alias("label"))
+            .groupBy("series", "slot").agg(F.count("label").alias("weeks")))
+    posterior = (fitted.state.select("series", "point", "weight", "locations", "covariance",
+                                     F.posexplode("beta").alias("slot", "mean"))
+                 .select("series", "slot", F.get("locations", slot - 1).alias("location"),
+                         F.struct("point", "weight", "mean", F.get("covariance", slot * (slots.count + 1)).alias("var")).alias("p"))
+                 .groupBy("series", "slot").agg(F.first("location").alias("location"),
+                                                F.array_sort(F.collect_list("p")).alias("posterior")))
+    parts = ("posterior.weight", "posterior.mean", "posterior.var")
+    return seen.join(posterior, ["series", "slot"]).select(
+        "series", names[slot]["term"].alias("term"), names[slot]["level"].alias("level"),
+        F.when(F.array_contains(binned, names[slot]["term"]), F.col("location")).alias("value"), "weeks",
+        F.aggregate("posterior", F.lit(0.0), lambda total, p: total + p["weight"] * p["mean"]).alias("effect"),
+        _quantile(0.025)(*parts).alias("lower"), _quantile(0.975)(*parts).alias("upper"))
+
+
+def coefficient_table(fitted: Fit) -> DataFrame:
+    """Every effect with its bounds, then the precisions and the dispersion with theirs."""
+    names = [f"precision:{term.name}" for term in fitted.slots.experiment.terms] + ["size"]
+    settings = (fitted.state.select("weight", F.posexplode("settings").alias("at", "value"))
+                .groupBy("at").agg(F.sum(F.col("weight") * F.col("value")).alias("mean"),
+                                   F.sum(F.col("weight") * F.col("value") ** 2).alias("square"))
+                .withColumn("spread", 1.959963984540054 * F.sqrt(F.greatest(F.col("square") - F.col("mean") ** 2, F.lit(0)))))
+    settings = settings.select(F.array(*map(F.lit, names))[F.col("at")].alias("term"), F.exp("mean").alias("effect"),
+                               F.exp(F.col("mean") - F.col("spread")).alias("lower"),
+                               F.exp(F.col("mean") + F.col("spread")).alias("upper"))
+    return term_effects(fitted).drop("series").unionByName(settings, allowMissingColumns=True)
 
 
 CRITERIA_SCHEMA = ("year int, eweek int, mean_ll double, log_lik_mean double, var_ll double, "
@@ -283,16 +377,19 @@ CRITERIA_SCHEMA = ("year int, eweek int, mean_ll double, log_lik_mean double, va
 def model_criteria(fitted: Fit) -> DataFrame:
     """DIC, WAIC and per-week conditional predictive ordinates of labelled weeks.
 
-    Per-row terms integrate the log-likelihood over the Gaussian posterior of
-    the linear predictor (Gauss-Hermite quadrature) on executors; the model
+    Per-row terms integrate the log-likelihood over the posterior of the linear
+    predictor and the size on executors; the model
     totals are one aggregation over them.
     """
-    labelled = (fitted.weeks.filter("cases IS NOT NULL AND eta IS NOT NULL")
-                .select("year", "eweek", F.col("cases").cast("double").alias("cases"), "eta", "var", "size"))
+    labelled = (fitted.weeks.filter("cases IS NOT NULL AND posterior IS NOT NULL")
+                .select("year", "eweek", F.col("cases").cast("double").alias("cases"),
+                        *[F.col(f"posterior.{part}").alias(part) for part in ("weight", "eta", "var", "size")]))
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            terms = nb.criteria_terms(*(pdf[c].to_numpy() for c in ("cases", "eta", "var", "size")))
+            if not len(pdf):
+                continue
+            terms = nb.criteria_terms(pdf["cases"].to_numpy(), *(np.stack(pdf[c]) for c in ("weight", "eta", "var", "size")))
             yield pd.DataFrame({"year": pdf["year"], "eweek": pdf["eweek"], **terms})
 
     per_row = labelled.mapInPandas(terms, CRITERIA_SCHEMA)
