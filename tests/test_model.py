@@ -8,7 +8,7 @@ import pytest
 
 from vectorwatch.experiments import SHORT, parse_experiment, read_experiment
 from vectorwatch.operators import negbin as nb
-from vectorwatch.plans import jobs
+from vectorwatch.plans import features, forecasts, jobs
 from vectorwatch.plans import model as M
 
 
@@ -128,6 +128,28 @@ def test_no_nearby_settings_are_likelier(spark, sf001):
         M.fit_national(masked, max_steps=2)
 
 
+def test_setting_search_and_next_weeks(spark, sf001):
+    masked = jobs._masked(spark, sf001).checkpoint()
+    grid = features.feature_grid(jobs.read_table(spark, sf001, "temp_obs"), jobs.read_table(spark, sf001, "rain_obs"),
+                                 jobs.sst_index(spark, sf001), SHORT.train[0], SHORT.test[1], (12,), (0, 4))
+    found = forecasts.setting_search(masked, grid, (12,), (0, 4)).toPandas()
+    assert len(found) == 12 and (found["mae"] <= found["rmse"]).all() and found["waic"].notna().all()
+    assert set(found.loc[found["window"].isna(), "term"]) == {t.name for t in SHORT.terms}
+    # Candidates with the configured window and lag are the model itself.
+    configured = {"max_t_scale_12_wk_avg_0": 0, "nino34_12_wk_avg_4": 4, "days_no_rain_12_wk_total_0": 0}
+    base = M.accuracy_by_horizon(M.fit_national(masked).weeks, SHORT).orderBy("horizon").toPandas().iloc[-1]
+    same = found[found["lag"] == found["term"].map(configured)]
+    assert len(same) == 3
+    for name in ("mae", "rmse"):
+        assert same[name].to_numpy() == pytest.approx(base[name], rel=0.01)
+
+    training = jobs.national_set(spark, sf001).checkpoint()
+    ahead = forecasts.next_weeks(training, 2).orderBy("horizon").toPandas()
+    last = training.agg({"date": "max"}).first()[0]
+    assert [(d - last).days for d in ahead["date"]] == [7, 14]
+    assert (ahead["mean"] > 0).all() and (ahead["lower"] <= ahead["mean"]).all() and (ahead["mean"] <= ahead["upper"]).all()
+
+
 def test_accuracy_by_horizon(spark):
     weeks = spark.sql("""SELECT date'2023-01-02' AS date, CAST(NULL AS bigint) AS cases, 10L AS cases_actual,
                                 13D AS mean, 9D AS lower, 15D AS upper

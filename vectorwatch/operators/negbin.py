@@ -212,8 +212,8 @@ def fitting_step(slots: Slots, locations: np.ndarray, sums: Sums, point: Point,
     if np.abs(change).max() < 10 * tolerance:
         return _grid(settings, axes / np.sqrt(np.maximum(steepness, 0.1)), moved)
     reach = min(point.reach * 1.5, 2.5) if value >= point.value else point.reach / 3
-    settings = settings + change * min(1.0, reach / np.abs(change).max())
-    return [Point(moved(settings), settings, reach, value)]
+    further = settings + change * min(1.0, reach / np.abs(change).max())
+    return [Point(moved(further), further, reach, value)]
 
 
 def _grid(best: np.ndarray, axes: np.ndarray, moved) -> list[Point]:

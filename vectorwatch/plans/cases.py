@@ -73,14 +73,13 @@ def weekly_distinct_postals(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact distinct cases and approximate distinct postal codes per onset week.
 
     The postal count is a HyperLogLog++ sketch with relative standard error
-    ``rsd``; sketches merge map-side, so a week holding many cases costs no
-    more than its sketch.
+    ``rsd``.  It has an aggregation of its own: together with the exact count, Spark
+    would shuffle a sketch per case instead of one per week and task.
     """
+    week = [iso_year("onset_date").alias("year"), iso_week("onset_date").alias("eweek")]
     rows = records.filter(F.col("onset_date").isNotNull() & F.col("postal").isNotNull())
-    return rows.groupBy(iso_year("onset_date").alias("year"),
-                        iso_week("onset_date").alias("eweek")).agg(
-        F.count_distinct("case_id").alias("cases"),
-        F.approx_count_distinct("postal", rsd).alias("postals"))
+    cases = rows.groupBy(*week).agg(F.count_distinct("case_id").alias("cases"))
+    return cases.join(rows.groupBy(*week).agg(F.approx_count_distinct("postal", rsd).alias("postals")), ["year", "eweek"])
 
 
 def sector_weekly_cases(cases: DataFrame, sites: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from vectorwatch.operators import cleaning as C
 from vectorwatch.operators import serotypes as sero
 from vectorwatch.plans import cases as K
 from vectorwatch.plans import features as feat
+from vectorwatch.plans import forecasts
 from vectorwatch.plans import history
 from vectorwatch.plans import ingest as I
 from vectorwatch.plans import model as M
@@ -29,6 +30,7 @@ from vectorwatch.sources.tables import read_table, stream_path
 
 NATIONAL = (feat.DEFAULT_START, feat.DEFAULT_END)
 CURRENT = ("2020-01-01", "2024-12-30")
+SWEEP_WINDOWS, SWEEP_LAGS = (4, 8, 12, 16), (0, 1, 2, 3, 4)
 LONG_EXPERIMENT = (LONG.train[0], LONG.test[1])
 
 
@@ -105,7 +107,7 @@ def feature_window_sweep(spark, tables_dir):
     return feat.feature_grid(read_table(spark, tables_dir, "temp_obs"),
                              read_table(spark, tables_dir, "rain_obs"),
                              sst_index(spark, tables_dir), "2010-01-01", "2024-01-01",
-                             windows=(4, 8, 12, 16), lags=(0, 1, 2, 3, 4))
+                             SWEEP_WINDOWS, SWEEP_LAGS)
 
 
 # ---------------------------------------------------------------- strains
@@ -448,14 +450,37 @@ def case_forecast_experiment(spark, tables_dir):
     return store.publish_and_read(out, job_store(spark, "case_forecast_experiment", tables_dir))
 
 
+def _experiment_set(spark, tables_dir, experiment):
+    training = national_set(spark, tables_dir, experiment.train[0], experiment.test[1])
+    return T.label_masking(training, *experiment.train, *experiment.test)
+
+
 def forecast_accuracy_by_horizon(spark, tables_dir):
     """Error and coverage of both experiments' forecasts, by weeks ahead."""
-    reports = []
-    for experiment in (SHORT, LONG):
-        training = national_set(spark, tables_dir, experiment.train[0], experiment.test[1])
-        masked = T.label_masking(training, *experiment.train, *experiment.test)
-        reports.append(M.accuracy_by_horizon(M.fit_national(masked, experiment).weeks, experiment))
-    return reports[0].unionByName(reports[1])
+    short, long = (M.accuracy_by_horizon(M.fit_national(_experiment_set(spark, tables_dir, e), e).weeks, e)
+                   for e in (SHORT, LONG))
+    return short.unionByName(long)
+
+
+def model_term_effects(spark, tables_dir):
+    """What each covariate level, season and year does to expected cases, in both experiments."""
+    short, long = (M.term_effects(M.fit_national(_experiment_set(spark, tables_dir, e), e)) for e in (SHORT, LONG))
+    return (short.unionByName(long).filter("term <> 'intercept'")
+            .select(F.col("series").alias("experiment"), "term", "level", "value", "weeks", "effect", "lower", "upper"))
+
+
+def model_setting_search(spark, tables_dir):
+    """Forecast errors without each model term, and with every window and lag of the climate features."""
+    span = (SHORT.train[0], SHORT.test[1])
+    grid = feat.feature_grid(read_table(spark, tables_dir, "temp_obs"), read_table(spark, tables_dir, "rain_obs"),
+                             sst_index(spark, tables_dir), *span, SWEEP_WINDOWS, SWEEP_LAGS)
+    return forecasts.setting_search(_experiment_set(spark, tables_dir, SHORT), grid, SWEEP_WINDOWS, SWEEP_LAGS)
+
+
+def next_weeks_case_forecast(spark, tables_dir):
+    """Bring the stored tables up to date, then forecast national cases for the next 12 weeks."""
+    out = forecasts.next_weeks(current_training_set_refresh(spark, tables_dir))
+    return store.publish_and_read(out, job_store(spark, "next_weeks_case_forecast", tables_dir))
 
 
 def yearly_forecast_backtest(spark, tables_dir):

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -138,28 +138,21 @@ def _trigamma(x: Column) -> Column:
     return tail + sum(1 / (x + j) ** 2 for j in range(6))
 
 
-def summed_statistics(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """The statistics of ``negbin.Sums`` per series and point, as cells of three values.
-
-    Cells (i, j) hold the Gram matrices' upper triangles, cells (i, -1) the scores and
-    (-1, -1) the likelihood.  Every row has few coefficients that are not 0, so it adds
-    a few cells, which are combined before the shuffle.
-    """
-    points = state.select("series", F.col("point").alias("point"), "beta",
-                          F.exp(F.element_at("settings", -1)).alias("size"))
+@cache
+def _cell_columns() -> tuple[Column, list[Column], Column]:
+    """The mean, the weighted terms at it, and a row's cells, built once as they are large."""
     effects = F.aggregate("slots", F.lit(0.0), lambda total, i: total + F.get("beta", i))
     eta = F.greatest(F.least(F.col("offset") + effects, F.lit(30.0)), F.lit(-30.0))
     y, mu, size = F.col("y"), F.col("mu"), F.col("size")
     weight = mu * size / (mu + size)
     slope = _digamma(y + size) - _digamma(size) + F.log(size / (size + mu)) + 1 - (y + size) / (size + mu)
-    bend = (_trigamma(y + size) - _trigamma(size) + 1 / size - 2 / (size + mu) + (y + size) / (size + mu) ** 2)
-    at_mean = (rows.join(points, "series").withColumn("mu", F.exp(eta)).select(
-        "series", "point", "slots", weight.alias("w"), (weight * mu / (mu + size)).alias("w1"),
-        (weight * mu * (mu - size) / (mu + size) ** 2).alias("w2"), (size * (y - mu) / (mu + size)).alias("s"),
-        (size * mu * (y - mu) / (mu + size) ** 2).alias("s1"),
-        (_log_gamma(y + size) - _log_gamma(size) + size * F.log(size / (size + mu))
-         + y * F.log(mu / (size + mu))).alias("l"),
-        (slope * size).alias("l1"), (bend * size ** 2 + slope * size).alias("l2")))
+    bend = _trigamma(y + size) - _trigamma(size) + 1 / size - 2 / (size + mu) + (y + size) / (size + mu) ** 2
+    terms = [weight.alias("w"), (weight * mu / (mu + size)).alias("w1"),
+             (weight * mu * (mu - size) / (mu + size) ** 2).alias("w2"), (size * (y - mu) / (mu + size)).alias("s"),
+             (size * mu * (y - mu) / (mu + size) ** 2).alias("s1"),
+             (_log_gamma(y + size) - _log_gamma(size) + size * F.log(size / (size + mu))
+              + y * F.log(mu / (size + mu))).alias("l"),
+             (slope * size).alias("l1"), (bend * size ** 2 + slope * size).alias("l2")]
 
     def cell(i: Column, j: Column, *values: str) -> Column:
         return F.struct(i.alias("i"), j.alias("j"), *[F.col(v).alias(name) for v, name in zip(values, "abc")])
@@ -170,9 +163,22 @@ def summed_statistics(rows: DataFrame, state: DataFrame) -> DataFrame:
     # The scores have two values only.
     cells = F.concat(gram, F.transform("slots", lambda i: cell(i, none, "s", "s1", "s1")),
                      F.array(cell(none, none, "l", "l1", "l2")))
-    return (at_mean.select("series", "point", F.explode(cells).alias("cell"))
-            .groupBy("series", "point", "cell.i", "cell.j")
-            .agg(*[F.sum(f"cell.{name}").alias(name) for name in "abc"]))
+    return F.exp(eta), terms, F.explode(cells).alias("cell")
+
+
+def summed_statistics(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """The statistics of ``negbin.Sums`` per series and point, as cells of three values.
+
+    Cells (i, j) hold the Gram matrices' upper triangles, cells (i, -1) the scores and
+    (-1, -1) the likelihood.  Every row has few coefficients that are not 0, so it adds
+    a few cells, which are combined before the shuffle.
+    """
+    mean, terms, cells = _cell_columns()
+    points = state.select("series", F.col("point").alias("point"), "beta",
+                          F.exp(F.element_at("settings", -1)).alias("size"))
+    return (rows.join(points, "series").withColumn("mu", mean).select("series", "point", "slots", *terms)
+            .select("series", "point", cells).groupBy("series", "point", "cell.i", "cell.j")
+            .agg(F.sum("cell.a").alias("a"), F.sum("cell.b").alias("b"), F.sum("cell.c").alias("c")))
 
 
 def _matrices(sums: pd.DataFrame, n: int) -> nb.Sums:
@@ -212,11 +218,16 @@ def _slots(masked: DataFrame, experiment: Experiment) -> nb.Slots:
 
 
 def _design_rows(masked: DataFrame, binned: DataFrame, slots: nb.Slots) -> DataFrame:
-    """Every week's label ``y``, ``offset`` and sorted ``slots``; an unknown level has none."""
+    """Every week's label ``y``, ``offset`` and sorted ``slots``; an unknown level has none.
+
+    A column ``without`` may name a term that a row's series leaves out.
+    """
     keys = ["series", "year", "eweek"]
+    without = F.col("without") if "without" in masked.columns else F.lit(None).cast("string")
     starts = {name: start - first for name, (start, _, first) in slots.terms.items()}
-    plain = F.array_compact(F.array(F.lit(0), *[F.col(t.name) + starts[t.name]
-                                                for t in slots.experiment.terms if not t.bins]).cast("array<int>"))
+    plain = F.array_compact(F.array(F.lit(0), *[
+        F.when(~without.eqNullSafe(F.lit(t.name)), F.col(t.name) + starts[t.name])
+        for t in slots.experiment.terms if not t.bins]).cast("array<int>"))
     rows = masked.select(*keys, F.col("cases").cast("double").alias("y"),
                          F.log(F.col("population") / 100000.0).alias("offset"), plain.alias("slots"))
     if not slots.experiment.bins:
@@ -370,29 +381,33 @@ def coefficient_table(fitted: Fit) -> DataFrame:
     return term_effects(fitted).drop("series").unionByName(settings, allowMissingColumns=True)
 
 
-CRITERIA_SCHEMA = ("year int, eweek int, mean_ll double, log_lik_mean double, var_ll double, "
+CRITERIA_SCHEMA = ("series string, year int, eweek int, mean_ll double, log_lik_mean double, var_ll double, "
                    "log_cpo double, ll_at_mean double")
 
 
-def model_criteria(fitted: Fit) -> DataFrame:
-    """DIC, WAIC and per-week conditional predictive ordinates of labelled weeks.
+def weekly_criteria(fitted: Fit) -> DataFrame:
+    """Every labelled week's part in the model comparison criteria.
 
-    Per-row terms integrate the log-likelihood over the posterior of the linear
-    predictor and the size on executors; the model
-    totals are one aggregation over them.
+    The log-likelihood is integrated over the posterior of the linear predictor and
+    the size on executors.
     """
     labelled = (fitted.weeks.filter("cases IS NOT NULL AND posterior IS NOT NULL")
-                .select("year", "eweek", F.col("cases").cast("double").alias("cases"),
+                .select("series", "year", "eweek", F.col("cases").cast("double").alias("cases"),
                         *[F.col(f"posterior.{part}").alias(part) for part in ("weight", "eta", "var", "size")]))
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if not len(pdf):
-                continue
-            terms = nb.criteria_terms(pdf["cases"].to_numpy(), *(np.stack(pdf[c]) for c in ("weight", "eta", "var", "size")))
-            yield pd.DataFrame({"year": pdf["year"], "eweek": pdf["eweek"], **terms})
+            if len(pdf):
+                found = nb.criteria_terms(pdf["cases"].to_numpy(),
+                                          *(np.stack(pdf[c]) for c in ("weight", "eta", "var", "size")))
+                yield pdf[["series", "year", "eweek"]].assign(**found)
 
-    per_row = labelled.mapInPandas(terms, CRITERIA_SCHEMA)
+    return labelled.mapInPandas(terms, CRITERIA_SCHEMA)
+
+
+def model_criteria(fitted: Fit) -> DataFrame:
+    """DIC, WAIC and per-week conditional predictive ordinates of labelled weeks."""
+    per_row = weekly_criteria(fitted)
     weekly = per_row.select(F.lit("cpo").alias("criterion"), "year", "eweek",
                             F.exp("log_cpo").alias("value"))
     totals = per_row.agg(
