@@ -80,10 +80,18 @@ def test_bounds_hold_the_true_mean_of_simulated_series(spark):
     assert 0.9 <= out["truth"].between(out["lower"], out["upper"]).mean() <= 0.99
 
 
-def test_no_nearby_settings_are_likelier(spark, sf001):
+@pytest.fixture(scope="module")
+def masked(spark, sf001):
+    return jobs._masked(spark, sf001).checkpoint()
+
+
+@pytest.fixture(scope="module")
+def usual(masked):
+    return M.fit_national(masked)
+
+
+def test_no_nearby_settings_are_likelier(masked, usual):
     """The grid's centre has the highest marginal posterior, and fitting for longer changes no forecast."""
-    masked = jobs._masked(spark, sf001).checkpoint()
-    usual = M.fit_national(masked)
     longer = M.fit_national(masked, tolerance=3e-4).weeks.toPandas().set_index("date")["mean"]
     weeks = usual.weeks.toPandas().set_index("date")
     assert len(weeks) == masked.count() and weeks["cases"].isna().any()
@@ -128,8 +136,7 @@ def test_no_nearby_settings_are_likelier(spark, sf001):
         M.fit_national(masked, max_steps=2)
 
 
-def test_setting_search_and_next_weeks(spark, sf001):
-    masked = jobs._masked(spark, sf001).checkpoint()
+def test_setting_search_and_next_weeks(spark, sf001, masked, usual):
     grid = features.feature_grid(jobs.read_table(spark, sf001, "temp_obs"), jobs.read_table(spark, sf001, "rain_obs"),
                                  jobs.sst_index(spark, sf001), SHORT.train[0], SHORT.test[1], (12,), (0, 4))
     found = forecasts.setting_search(masked, grid, (12,), (0, 4)).toPandas()
@@ -137,7 +144,7 @@ def test_setting_search_and_next_weeks(spark, sf001):
     assert set(found.loc[found["window"].isna(), "term"]) == {t.name for t in SHORT.terms}
     # Candidates with the configured window and lag are the model itself.
     configured = {"max_t_scale_12_wk_avg_0": 0, "nino34_12_wk_avg_4": 4, "days_no_rain_12_wk_total_0": 0}
-    base = M.accuracy_by_horizon(M.fit_national(masked).weeks, SHORT).orderBy("horizon").toPandas().iloc[-1]
+    base = M.accuracy_by_horizon(usual.weeks, SHORT).orderBy("horizon").toPandas().iloc[-1]
     same = found[found["lag"] == found["term"].map(configured)]
     assert len(same) == 3
     for name in ("mae", "rmse"):
