@@ -7,6 +7,7 @@ import random
 import sys
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vectorwatch.llm import quality, toxicity
@@ -31,32 +32,46 @@ def made_up(rows=600):
     return out
 
 
-def test_index_finds_the_exact_neighbours():
+@pytest.mark.parametrize("frequent", [512, 6, 0])
+def test_index_finds_the_exact_neighbours(monkeypatch, frequent):
+    monkeypatch.setattr(toxicity, "FREQUENT_TERMS", frequent)
     rng = np.random.default_rng(9)
-    idf, examples = rng.uniform(1, 5, 12), []
-    for i in range(500):
-        own = sorted(rng.choice(12, rng.integers(1, 5), replace=False).tolist())
-        examples.append((i, int(rng.integers(2)), own, rng.integers(1, 4, len(own)).tolist()))
-    index = toxicity.ExampleIndex.build({str(t): t for t in range(12)}, idf, examples)
-    dense = np.zeros((500, 12))
-    for i, _, own, counts in examples:
-        dense[i, own] = toxicity.unit_vector(idf, own, counts)
-    for i in range(0, 500, 25):
-        near = index.nearest(examples[i][2], examples[i][3], 10)
-        assert np.allclose([s for s, _ in near], np.sort(dense @ dense[i])[::-1][:10])
+    weights, examples = rng.uniform(1, 5, 40), []
+    for i in range(700):
+        own = sorted(rng.choice(40, rng.integers(1, 9), replace=False).tolist())
+        examples.append((i, int(rng.integers(2)), own, rng.integers(1, 4, len(own)).tolist(), b""))
+    index = toxicity.ExampleIndex.build({str(t): t for t in range(40)}, weights, examples)
+    dense = np.zeros((700, 40))
+    for i, _, own, counts, _ in examples:
+        dense[i, own] = toxicity.unit_vector(weights, own, counts)
+    asked = [(np.array(e[2]), np.array(e[3])) for e in examples[::20]]
+    for i, near in zip(range(0, 700, 20), index.nearest(asked, 10)):
+        cosines = dense @ dense[i]
+        assert np.allclose([s for s, _ in near], np.sort(cosines)[::-1][:10], atol=1e-5)
+        assert np.allclose([cosines[index.ids[at]] for _, at in near], [s for s, _ in near], atol=1e-5)
+
+
+def test_terms_are_counted_by_number():
+    terms = {"idio-": 0, "idiot": 1, "the": 2}
+    own, counts = toxicity.count_terms(terms, "Idiot! The idiots, the IDIOCY")
+    assert {int(t): int(n) for t, n in zip(own, counts) if t >= 0} == {0: 3, 1: 1, 2: 2}
+    assert counts[own < 0].tolist() == [1, 1]
+    assert [len(part) for part in toxicity.count_terms(terms, None)] == [0, 0]
 
 
 def test_toxicity_of_unseen_documents(spark):
     rows = made_up()
-    docs = spark.createDataFrame([r[:2] for r in rows] + [(None, None), (900, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(None, None), (900, ""), (901, rows[0][1])],
+                                 "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows if r[0] % 5] + [(7, None)], "doc_id long, toxic int")
     index = toxicity.fit_examples(docs, labels)
-    scored = docs.select("doc_id", toxicity.toxicity(spark, index, F.col("doc_id"), F.col("text"))["score"].alias("s"))
+    scored = docs.select("doc_id", toxicity.toxicity(spark, index, F.col("text"))["score"].alias("s"))
     scores = {r.doc_id: r.s for r in scored.collect()}
+    assert scores[0] == scores[901]
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic, _ in rows if i % 5 == 0)
     assert scores[None] < 0.5 and scores[900] < 0.5
     unlabelled = toxicity.fit_examples(docs, labels.limit(0))
-    assert unlabelled.score(1, "anything", 5) == (0.5, [])
+    assert unlabelled.score("anything", 5) == (0.5, [])
 
 
 def test_rare_insults_count_and_one_word_does_not_outweigh_a_long_text(spark):
@@ -73,9 +88,9 @@ def test_rare_insults_count_and_one_word_does_not_outweigh_a_long_text(spark):
     docs = spark.createDataFrame([*rows, (9000, long_text)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows if i % 5], "doc_id long, toxic int")
     index = toxicity.fit_examples(docs, labels)
-    held_out = [(i, index.score(i, text, 25)[0]) for i, text in rows if i % 5 == 0]
+    held_out = [(i, index.score(text, 25)[0]) for i, text in rows if i % 5 == 0]
     assert np.mean([(score >= 0.5) == (i % 3 == 0) for i, score in held_out]) > 0.98
-    assert index.score(9000, long_text, 25)[0] < 0.5
+    assert index.score(long_text, 25)[0] < 0.5
 
 
 def test_quality_of_unseen_documents(spark):

@@ -4,23 +4,30 @@ A document is compared with labelled examples by the cosine of TF-IDF vectors
 over all words and word beginnings, which inflected forms share.  No term is left
 out: each counts the more, the further its share of toxic examples is from what
 chance allows, so a rare insult finds its like and a long neutral text outweighs
-a single word.  Examples lie in an inverted index; its most frequent terms are
-kept as a dense matrix, and every example's cosine is computed: the neighbours are
-exact.  Their votes, weighted by similarity, give the score, drawn towards the
-rate among all examples; the neighbours are the evidence.
+a single word.
+
+Examples lie in an inverted index in blocks of similar ones.  The rarer terms' lists
+are read in full.  The most frequent terms also have their largest weight in each
+block: only a block whose rare terms and largest weights together could reach the
+nearest neighbours found so far has its frequent terms scored, so the neighbours are
+exact.  Their votes, weighted by similarity, give the score, drawn towards the rate
+among all examples; the neighbours are the evidence.  A document's own text is never
+its neighbour, so equal texts have equal scores.
 
 Labels are learnt from a bounded sample (``max_examples``); document frequencies
 cover every document.  Odd rows: null and empty texts get the examples' rate of
-toxic texts; examples without a label are ignored; with no labelled example at all
-every score is 0.5.
+toxic texts; examples without a label are ignored, and examples of one text are one
+example with their mean label; with no labelled example at all every score is 0.5.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha1
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -32,115 +39,152 @@ from vectorwatch.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNING = 4
-BATCH = 64
-DENSE_TERMS = 512
+BATCH = 256
+FREQUENT_TERMS = 512
+BLOCK = 16
+FIRST_BLOCKS = 4
 NEUTRAL = 0.5
 PRIOR = 2  # weight of the examples' toxic rate, as so many equal neighbours
 
 
-def term_counts(text: str | None) -> Counter:
-    """Counts of the words of a text, and of the beginnings (``idio-``) of its longer words."""
-    found = Counter(WORD.findall((text or "").lower()))
-    for word, n in list(found.items()):
-        if len(word) > BEGINNING:
-            found[word[:BEGINNING] + "-"] += n
-    return found
-
+def all_terms(text: str | None) -> set[str]:
+    """The words of a text, and the beginnings (``idio-``) that longer words share with their inflected forms."""
+    found = set(WORD.findall((text or "").lower()))
+    return found | {word[:BEGINNING] + "-" for word in found if len(word) > BEGINNING}
 
-def numbered(listed: list[str]) -> dict[str, int]:
-    return {word: i for i, word in enumerate(listed)}
 
-
-def count_known(terms: dict[str, int], text: str | None) -> tuple[list[int], list[int], list[int]]:
-    """Numbers and counts of the terms that examples hold, and the counts of all others."""
-    own, counts, others = [], [], []
-    for term, n in term_counts(text).items():
-        at = terms.get(term)
-        if at is None:
-            others.append(n)
-        else:
-            own.append(at)
-            counts.append(n)
-    return own, counts, others
+def count_terms(terms: dict[str, int], text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and counts of a text's terms; a term that has no number gets -1."""
+    found = Counter(WORD.findall((text or "").lower()))
+    starts: dict[str, int] = defaultdict(int)
+    for word, n in found.items():
+        if len(word) > BEGINNING:
+            starts[word[:BEGINNING] + "-"] += n
+    numbers = map(terms.get, chain(found, starts), repeat(-1))
+    size = len(found) + len(starts)
+    return np.fromiter(numbers, np.int64, size), np.fromiter(chain(found.values(), starts.values()), np.int64, size)
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled example vectors by term."""
+    """Labelled example vectors by term, in blocks of similar examples."""
 
     terms: dict[str, int]
     weights: np.ndarray
     unseen: float  # weight of a term that no example holds
     ids: list
+    digests: list[bytes]
     labels: np.ndarray
     starts: np.ndarray  # per term: its first posting; one more closes the last term
     examples: np.ndarray
     values: np.ndarray
-    column: np.ndarray  # per term: its row of ``dense``, or -1
-    dense: np.ndarray
+    column: np.ndarray  # per term: its column of ``frequent``, or -1
+    frequent: np.ndarray  # per example: weights of the most frequent terms
+    largest: np.ndarray  # per block: their largest weights
     base_rate: float
 
     @classmethod
     def build(cls, terms: dict[str, int], weights: np.ndarray, examples: list[tuple],
               unseen: float = 0.0) -> ExampleIndex:
-        """``examples`` are (id, label, term numbers, counts)."""
-        labels = np.array([e[1] for e in examples], float)
+        """``examples`` are (id, label, term numbers, counts, digest of the text)."""
+        def frequent_weights(examples: list[tuple]) -> np.ndarray:
+            out = np.zeros((len(examples), len(most)), np.float32)
+            for row, (_, _, own, counts, _) in zip(out, examples):
+                own = np.asarray(own, int)
+                held = column[own] >= 0
+                row[column[own[held]]] = unit_vector(weights, own, counts)[held]
+            return out
+
+        held = np.bincount(np.concatenate([np.asarray(e[2], int) for e in examples] or [np.zeros(0, int)]),
+                           minlength=len(terms))
+        most = np.argsort(-held, kind="stable")[:FREQUENT_TERMS]
+        column = np.full(len(terms), -1, np.int32)
+        column[most] = np.arange(len(most))
+        frequent = frequent_weights(examples)
+        if len(examples) and len(most):
+            # Examples led by the same terms are similar, which keeps a block's largest weights low.
+            leading = np.argsort(-frequent, axis=1)[:, :3].T
+            order = np.lexsort(leading[::-1])
+            examples, frequent = [examples[i] for i in order], frequent[order]
+        blocks = -(-len(examples) // BLOCK)
+        padded = np.zeros((blocks * BLOCK, len(most)), np.float32)
+        padded[:len(examples)] = frequent
+
         sizes = [len(e[2]) for e in examples]
         term = np.concatenate([np.asarray(e[2], np.int32) for e in examples] or [np.zeros(0, np.int32)])
         value = np.concatenate([unit_vector(weights, e[2], e[3]).astype(np.float32) for e in examples]
                                or [np.zeros(0, np.float32)])
         order = np.argsort(term, kind="stable")
-        at, value = np.repeat(np.arange(len(examples), dtype=np.int32), sizes)[order], value[order]
-        held = np.bincount(term, minlength=len(terms))
-        starts = np.concatenate([[0], np.cumsum(held)])
-        frequent = np.argsort(-held, kind="stable")[:DENSE_TERMS]
-        column = np.full(len(terms), -1, np.int32)
-        column[frequent] = np.arange(len(frequent))
-        dense = np.zeros((len(frequent), len(examples)), np.float32)
-        for row, t in zip(dense, frequent):
-            row[at[starts[t]:starts[t + 1]]] = value[starts[t]:starts[t + 1]]
-        return cls(terms, weights, unseen, [e[0] for e in examples], labels, starts, at, value, column, dense,
+        labels = np.array([e[1] for e in examples], float)
+        return cls(terms, weights, unseen, [e[0] for e in examples], [e[4] for e in examples], labels,
+                   np.concatenate([[0], np.cumsum(held)]), np.repeat(np.arange(len(examples), dtype=np.int32), sizes)[order],
+                   value[order], column, padded, padded.reshape(blocks, BLOCK, len(most)).max(1),
                    float(labels.mean()) if examples else 0.5)
 
-    def cosines(self, batch: list[tuple]) -> Iterator[np.ndarray]:
-        """The cosine of every example with each document, given as (term numbers, counts, other counts)."""
-        frequent = np.zeros((len(batch), len(self.dense)), np.float32)
-        rest = []
-        for row, (own, counts, others) in zip(frequent, batch):
-            own = np.asarray(own, int)
-            query = unit_vector(self.weights, own, counts, self.unseen * (1 + np.log(np.asarray(others, float))))
+    def nearest(self, batch: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[list[tuple[float, int]]]:
+        """For each document, given as term numbers and counts: the ``k`` examples of highest cosine, best first."""
+        queries = np.zeros((len(batch), self.frequent.shape[1]), np.float32)
+        rare = np.zeros((len(batch), len(self.frequent)), np.float32)
+        for query, found, (own, counts) in zip(queries, rare, batch):
+            known = own >= 0
+            others = self.unseen * (1 + np.log(counts[~known]))
+            own, weights = own[known], unit_vector(self.weights, own[known], counts[known], others)
             column = self.column[own]
-            row[column[column >= 0]] = query[column >= 0]
-            rest.append((own[column < 0], query[column < 0]))
-        for found, (own, query) in zip(frequent @ self.dense, rest):
-            sizes = self.starts[own + 1] - self.starts[own]
-            ends = np.cumsum(sizes)
-            postings = np.arange(sizes.sum()) + np.repeat(self.starts[own] - ends + sizes, sizes)
-            yield found + np.bincount(self.examples[postings], self.values[postings] * np.repeat(query, sizes),
-                                      minlength=len(self.ids))
-
-    def nearest(self, own: list[int], counts: list[int], k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of highest cosine, as (cosine, example), best first."""
-        return highest(next(self.cosines([(own, counts, [])])), k)
-
-    def scores(self, ids: list, texts: list, k: int) -> Iterator[tuple[float, list]]:
-        """Per document, the weighted vote of the nearest examples other than itself, and their ids."""
+            query[column[column >= 0]] = weights[column >= 0]
+            own, weights = own[column < 0], weights[column < 0]
+            lists = [slice(a, b) for a, b in zip(self.starts[own].tolist(), self.starts[own + 1].tolist())]
+            if lists:
+                found[:] = np.bincount(np.concatenate([self.examples[at] for at in lists]),
+                                       np.concatenate([self.values[at] * w for at, w in zip(lists, weights.astype(np.float32))]),
+                                       minlength=len(found))
+        shape = (len(batch), len(self.largest), BLOCK)
+        if not shape[1]:
+            yield from [[]] * len(batch)
+            return
+        bounds = queries @ self.largest.T + rare.reshape(shape).max(2)
+        cosines = np.full(shape, -np.inf, np.float32)
+        # The most promising blocks set the limit that the others must be able to reach.
+        first = min(max(FIRST_BLOCKS, -(-2 * k // BLOCK)), shape[1])
+        top = np.argpartition(-bounds, first - 1, axis=1)[:, :first]
+        open_blocks = np.zeros(shape[:2], bool)
+        np.put_along_axis(open_blocks, top, True, 1)
+        self._score(cosines, open_blocks, queries, rare)
+        found = np.take_along_axis(cosines, top[:, :, None], 1).reshape(len(batch), -1)
+        limits = (np.partition(found, -k, axis=1)[:, -k] if found.shape[1] >= k else np.zeros(len(batch))) - 1e-5
+        self._score(cosines, (bounds >= limits[:, None]) & ~open_blocks, queries, rare)
+        for found, limit in zip(cosines.reshape(len(batch), -1), limits):
+            yield highest(found, max(limit, 0), k)
+
+    def _score(self, cosines: np.ndarray, wanted: np.ndarray, queries: np.ndarray, rare: np.ndarray) -> None:
+        """Fill in the cosines of the wanted blocks, a block at a time for all documents that want it."""
+        for block in np.flatnonzero(wanted.any(0)):
+            rows = np.flatnonzero(wanted[:, block])
+            own = slice(block * BLOCK, (block + 1) * BLOCK)
+            cosines[rows, block] = rare[rows, own] + queries[rows] @ self.frequent[own].T
+
+    def scores(self, texts: list, k: int) -> Iterator[tuple[float, list]]:
+        """Per text, the weighted vote of the nearest examples of other texts, and their ids."""
         for start in range(0, len(texts), BATCH):
-            batch = [count_known(self.terms, text) for text in texts[start:start + BATCH]]
-            for doc_id, cosines in zip(ids[start:start + BATCH], self.cosines(batch)):
-                near = [n for n in highest(cosines, k + 1) if doc_id is None or self.ids[n[1]] != doc_id][:k]
+            batch = texts[start:start + BATCH]
+            for text, found in zip(batch, self.nearest([count_terms(self.terms, t) for t in batch], k + 1)):
+                own = text_digest(text)
+                near = [n for n in found if self.digests[n[1]] != own][:k]
                 total = sum(s for s, _ in near)
                 vote = sum(s * self.labels[at] for s, at in near)
                 yield float((vote + PRIOR * self.base_rate) / (total + PRIOR)), [self.ids[at] for _, at in near]
 
-    def score(self, doc_id, text: str | None, k: int) -> tuple[float, list]:
-        return next(self.scores([doc_id], [text], k))
+    def score(self, text: str | None, k: int) -> tuple[float, list]:
+        return next(self.scores([text], k))
+
+
+def text_digest(text: str | None) -> bytes:
+    return sha1((text or "").encode("utf-8", "surrogatepass")).digest()
 
 
-def highest(cosines: np.ndarray, k: int) -> list[tuple[float, int]]:
-    """The ``k`` highest positive cosines with their places; what differs by rounding only is in order of place."""
-    least = np.partition(cosines, -k)[-k] - 1e-6 if len(cosines) > k else 0
-    found = np.flatnonzero((cosines >= least) & (cosines > 0))
+def highest(cosines: np.ndarray, limit: float, k: int) -> list[tuple[float, int]]:
+    """The ``k`` highest positive cosines, none below ``limit``, with their places; what differs by
+    rounding only is in order of place."""
+    found = np.flatnonzero((cosines >= limit) & (cosines > 0))
     best = found[np.lexsort((found, -cosines[found].round(6)))][:k]
     return list(zip(cosines[best].tolist(), best.tolist()))
 
@@ -161,12 +205,11 @@ def term_strengths(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     """
     @F.pandas_udf("array<string>")
     def distinct_terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(term_counts(t)) for t in texts], dtype=object)
+        return pd.Series([list(all_terms(t)) for t in texts], dtype=object)
 
-    different = examples.select("text", "label").dropDuplicates()
-    total, toxic = different.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    total, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     # The examples are a bounded sample, and so are their terms.
-    counted = (different.select("label", F.explode(distinct_terms("text")).alias("term"))
+    counted = (examples.select("label", F.explode(distinct_terms("text")).alias("term"))
                .groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).toArrow())
     n, held = (counted[c].to_numpy().astype(float) for c in ("n", "toxic"))
     share = toxic / max(total, 1)
@@ -179,14 +222,18 @@ def document_frequencies(texts: DataFrame, terms: dict[str, int]) -> np.ndarray:
     shared = texts.sparkSession.sparkContext.broadcast(terms)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(len(shared.value), np.int64)
+        number = shared.value.get
+        held = np.zeros(len(shared.value) + 1, np.int64)  # the last place takes terms without a number
         for batch in batches:
             for text in batch["text"]:
-                held[count_known(shared.value, text)[0]] += 1
+                own = all_terms(text)
+                held[np.fromiter(map(number, own, repeat(-1)), np.int64, len(own))] += 1
+        held = held[:-1]
         found = np.flatnonzero(held)
         yield pd.DataFrame({"term": found, "n": held[found]})
 
-    counted = texts.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counted = (texts.select("text").mapInPandas(count, "term long, n long")
+               .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
     frequency = np.zeros(len(terms))
     frequency[counted["term"].to_numpy()] = counted["n"].to_numpy()
     return frequency
@@ -204,32 +251,33 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
               .dropna().orderBy(F.xxhash64("id"), "id", "label").limit(max_examples))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # The sample's size is bounded above, so its ids can go to every task.
-    examples = cut_lineage(texts.join(F.broadcast(sample), "id"))
+    examples = cut_lineage(texts.join(F.broadcast(sample), "id").groupBy("text")
+                           .agg(F.min("id").alias("id"), F.avg("label").alias("label")))
     listed, strengths = term_strengths(examples)
-    terms = numbered(listed)
+    terms = {term: number for number, term in enumerate(listed)}
     total = docs.count()
     idf = np.log((1 + total) / (1 + document_frequencies(texts, terms))) + 1
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
-    @F.pandas_udf("terms array<int>, counts array<int>")
+    @F.pandas_udf("terms array<long>, counts array<long>, digest binary")
     def known(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([count_known(shared.value, t)[:2] for t in texts], columns=["terms", "counts"], dtype=object)
+        return pd.DataFrame([(*count_terms(shared.value, t), text_digest(t)) for t in texts],
+                            columns=["terms", "counts", "digest"], dtype=object)
 
     rows = examples.select("id", "label", known("text").alias("found")).select("id", "label", "found.*").toArrow()
     columns = [rows["id"].to_pylist(), rows["label"].to_pylist(),
-               *([v.values.to_numpy() for v in rows[c]] for c in ("terms", "counts"))]
+               *([v.values.to_numpy() for v in rows[c]] for c in ("terms", "counts")), rows["digest"].to_pylist()]
     unseen = NEUTRAL * (np.log(1 + rows.num_rows) + 1)
-    return ExampleIndex.build(terms, idf * strengths, sorted(zip(*columns), key=lambda e: (e[0], e[1], len(e[2]))), unseen)
+    return ExampleIndex.build(terms, idf * strengths, sorted(zip(*columns), key=lambda e: (e[0], e[4])), unseen)
 
 
-def toxicity(spark, index: ExampleIndex, doc_id: Column, text: Column, neighbours: int = 25) -> Column:
+def toxicity(spark, index: ExampleIndex, text: Column, neighbours: int = 25) -> Column:
     """Column with ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples, nearest first)."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<long>")
-    def of(ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        known = [None if pd.isna(i) else i for i in ids]
-        return pd.DataFrame(shared.value.scores(known, texts.tolist(), neighbours), columns=["score", "evidence"])
+    def of(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(shared.value.scores(texts.tolist(), neighbours), columns=["score", "evidence"])
 
-    return of(doc_id, text)
+    return of(text)
