@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorwatch.charts import DASHBOARD
 from vectorwatch.experiments import LONG, SHORT
 from vectorwatch.operators import cleaning as C
 from vectorwatch.operators import serotypes as sero
@@ -273,6 +274,16 @@ def release_pivot_chart(spark, tables_dir):
     return R.release_pivot_chart(R.monthly_releases(site_table(spark, tables_dir)))
 
 
+def dashboard_refresh(spark, tables_dir, time_range=("2023-01-01", "2024-01-01")):
+    """Every dashboard chart from its definition file, under one time range (half-open; None for all dates)."""
+    datasets = {"daily_rainfall_mean": daily_rainfall_mean(spark, tables_dir),
+                "daily_temperature_mean": daily_temperature_mean(spark, tables_dir),
+                "sea_surface_temperature": sst_index(spark, tables_dir),
+                # A postal code in several site groups counts in each.
+                "monthly_releases": R.monthly_releases(release_rollup_keep_unreleased(spark, tables_dir))}
+    return R.dashboard(datasets, DASHBOARD, time_range or (None, None))
+
+
 def chart_time_series(spark, tables_dir):
     return R.weekly_station_rain_chart(read_table(spark, tables_dir, "rain_obs"))
 

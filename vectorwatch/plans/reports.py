@@ -10,10 +10,12 @@ per-partition top-k followed by a final merge, so no full sort is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vectorwatch.charts import Chart
 from vectorwatch.functions.weeks import week_monday, yyyymm
 from vectorwatch.operators.aggregates import daily_valid_mean, in_range
 
@@ -61,6 +63,26 @@ def time_series(df: DataFrame, time_col: str, metric_col: str, agg: str = "sum",
     return grouped
 
 
+def dashboard(datasets: dict[str, DataFrame], charts: Sequence[Chart],
+              time_range: tuple[str | None, str | None] = (None, None)) -> DataFrame:
+    """All points of the charts, in one long table, under a shared time range.
+
+    The range is half-open.  It limits the single dates of datasets that have a
+    ``date``, before any grouping or row limit; others stay whole.
+    """
+    parts = []
+    for chart in charts:
+        rows = datasets[chart.dataset]
+        if "date" in rows.columns:
+            rows = in_range(rows, *time_range, "date")
+        points = time_series(rows, chart.time, chart.metric, chart.aggregate, chart.grain, chart.series,
+                             limit=chart.row_limit, metric_name="value")
+        series = F.col(chart.series) if chart.series else F.lit(None)
+        parts.append(points.select(F.lit(chart.name).alias("chart"), F.col("time").cast("string").alias("x"),
+                                   series.cast("string").alias("series"), F.col("value").cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def daily_rainfall_mean(rain: DataFrame, since: str = DASHBOARD_SINCE) -> DataFrame:
     """Mean valid rainfall over stations for each day since ``since``."""
     return daily_valid_mean(rain.select("date", "rainfall_amt_total"), "rainfall_amt_total", since)
