@@ -57,11 +57,6 @@ def yyyymm(d: ColumnOrName) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
-def with_iso_keys(df, date_col: str = "date", year: str = "year", week: str = "eweek"):
-    """Add ISO year and week columns derived from a date column."""
-    return df.withColumns({year: iso_year(date_col), week: iso_week(date_col)})
-
-
 def iso_yyyyww_of(day: str | _dt.date) -> int:
     """``yyyyww`` of a literal date, used to turn date bounds into week bounds."""
     if isinstance(day, str):

@@ -55,8 +55,3 @@ def lagged(col: str, lag: int, by: Sequence[str], order: Sequence[str | Column])
     if lag == 0:
         return F.col(col)
     return F.lag(col, lag, 0).over(series_window(by, order))
-
-
-def add_lagged(df: DataFrame, src: str, out: str, lag: int, by: Sequence[str],
-               order: Sequence[str | Column]) -> DataFrame:
-    return df.withColumn(out, lagged(src, lag, by, order))

@@ -104,12 +104,6 @@ def dry_day_feature(rain: DataFrame, start=DEFAULT_START, end=DEFAULT_END, windo
     return out.select(*by, "year", "eweek", name)
 
 
-def weekly_index_rows(sst_index: DataFrame) -> DataFrame:
-    """The stored index keyed by ISO week (for joins with weekly features)."""
-    return sst_index.select(iso_year("date").alias("year"), iso_week("date").alias("eweek"),
-                            "date", "sst", "ssta")
-
-
 def feature_grid(temp: DataFrame, rain: DataFrame, sst_index: DataFrame, start, end,
                  windows: Sequence[int], lags: Sequence[int]) -> DataFrame:
     """Every climate feature for every (window, lag) in one long table.

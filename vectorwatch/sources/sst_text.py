@@ -19,17 +19,6 @@ INDEX_FIELD = 4
 NUMBER = r"-?[0-9]+[.][0-9]+"
 
 
-def read_text_lines(spark, path: str) -> DataFrame:
-    """A landed index text file as ``(line_no, line)``, ``line_no`` 1-based.
-
-    The file is read whole (``wholetext``), so line order is exact; the index
-    file is one small fixed-size file published weekly.
-    """
-    text = spark.read.option("wholetext", "true").text(path)
-    lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
-    return lines.select((F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
 def parse_index_lines(lines: DataFrame) -> DataFrame:
     """``(line_no, line)`` rows to one ``(date, sst, ssta)`` row per week."""
     data = lines.filter((F.col("line_no") > PREAMBLE_LINES)
