@@ -37,6 +37,12 @@ def weekly_mean(df: DataFrame, value: str, out: str, by: Sequence[str] = (),
             .agg(F.avg(nan_to_null(value)).alias(out)))
 
 
+def weekly_mean_of_days(days: DataFrame, out: str) -> DataFrame:
+    """:func:`weekly_mean` from each day's ``total`` and number of ``readable`` readings."""
+    return (days.groupBy(iso_year("date").alias("year"), iso_week("date").alias("eweek"))
+            .agg(F.try_divide(F.sum("total"), F.sum("readable")).alias(out)))
+
+
 def daily_total(df: DataFrame, value: str = "rainfall_amt_total", by: Sequence[str] = (),
                 date_col: str = "date") -> DataFrame:
     """Sum of readable values per day and the day's row count.

@@ -51,9 +51,13 @@ def temperature_anomaly_feature(temp: DataFrame, start=DEFAULT_START, end=DEFAUL
 
     The centre is the mean over every week in range, test weeks included.
     """
+    return anomaly_of_weeks(weekly_mean_temperature(temp, start, end, by), window, lag, by)
+
+
+def anomaly_of_weeks(weekly: DataFrame, window: int = 12, lag: int = 0, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`temperature_anomaly_feature` of weekly means."""
     check_window(window)
     name = temperature_column(window, lag)
-    weekly = weekly_mean_temperature(temp, start, end, by)
     centred = weekly.withColumn("centred", mean_center("dbt_max_mean", by))
     rolled = centred.withColumn("rolled", rolling_mean("centred", window, by, WEEK_ORDER))
     out = rolled.withColumn(name, lagged("rolled", lag, by, WEEK_ORDER).cast("double"))

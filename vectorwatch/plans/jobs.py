@@ -16,6 +16,7 @@ from vectorwatch.experiments import LONG, SHORT
 from vectorwatch.operators import cleaning as C
 from vectorwatch.operators import serotypes as sero
 from vectorwatch.plans import cases as K
+from vectorwatch.plans import daily_sums
 from vectorwatch.plans import features as feat
 from vectorwatch.plans import forecasts
 from vectorwatch.plans import history
@@ -27,7 +28,7 @@ from vectorwatch.session import job_store
 from vectorwatch.sources import store
 from vectorwatch.sources.sst_text import parse_index_lines
 from vectorwatch.plans.coverage import weekly_gaps
-from vectorwatch.sources.tables import read_table, stream_path
+from vectorwatch.sources.tables import read_table, stream_path, table_path
 
 NATIONAL = (feat.DEFAULT_START, feat.DEFAULT_END)
 CURRENT = ("2020-01-01", "2024-12-30")
@@ -156,20 +157,14 @@ def long_experiment_training_set(spark, tables_dir):
 
 
 def current_training_set_refresh(spark, tables_dir):
-    """Add newly landed weather to the stored tables, then republish index, strains and training set."""
-    weather = {}
-    for kind, parse, columns, values in (("rain", C.parse_rain_batch, I.RAIN_COLUMNS, history.RAIN_VALUES),
-                                         ("temp", C.parse_temp_batch, I.TEMP_COLUMNS, history.TEMP_VALUES)):
-        archive = read_table(spark, tables_dir, f"{kind}_obs")
-        stored = job_store(spark, f"current_{kind}_store", tables_dir)
-        landed = parse(read_table(spark, tables_dir, f"{kind}_batch")).filter("station_id IS NOT NULL AND date IS NOT NULL")
-        batch = history.one_per_station_day(landed.withColumn("generation", F.lit(2)), values)
-        store.insert_new_keys(spark, I.by_year(batch, columns), stored, history.KEYS, partition_col="year",
-                              sort_col="date", archive=I.by_year(archive, columns))
-        weather[kind] = I.read_weather_store(spark, stored, archive, columns)
+    """Add newly landed weather to the stored days, then republish index, strains and training set."""
+    temp, rain = (
+        daily_sums.refresh(spark, readings, table_path(tables_dir, f"{kind}_obs"), table_path(tables_dir, f"{kind}_batch"),
+                           job_store(spark, f"current_{kind}_store", tables_dir))
+        for kind, readings in (("temp", daily_sums.TEMPERATURE), ("rain", daily_sums.RAINFALL)))
     strains = store.publish_and_read(weekly_strains(spark, tables_dir), job_store(spark, "current_strains", tables_dir))
-    out = T.national_training_set(weather["temp"], weather["rain"], sst_index_refresh(spark, tables_dir), strains,
-                                  read_table(spark, tables_dir, "population"), *CURRENT)
+    out = T.national_training_set_of_days(temp, rain, sst_index_refresh(spark, tables_dir), strains,
+                                          read_table(spark, tables_dir, "population"), *CURRENT)
     return store.publish_and_read(out, job_store(spark, "current_training_set", tables_dir))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorwatch.functions.weeks import iso_week, iso_week_monday, iso_year, iso_yyyyww_of, yyyyww
+from vectorwatch.operators import aggregates as agg
 from vectorwatch.operators import serotypes as sero
 from vectorwatch.plans import features as feat
 
@@ -58,8 +59,21 @@ def national_training_set(temp: DataFrame, rain: DataFrame, sst_index: DataFrame
     stay NULL.  ``population`` is that of the week's ISO year and ``date`` the
     week's Monday.
     """
+    return _training_weeks(feat.temperature_anomaly_feature(temp, start, end, 12, 0), rain, sst_index,
+                           weekly_strains, population, start, end)
+
+
+def national_training_set_of_days(temp_days: DataFrame, rain_days: DataFrame, sst_index: DataFrame,
+                                  weekly_strains: DataFrame, population: DataFrame, start, end) -> DataFrame:
+    """:func:`national_training_set` from each day's ``total`` and number of ``readable`` readings."""
+    weekly = agg.weekly_mean_of_days(agg.in_range(temp_days, start, end), "dbt_max_mean")
+    rain = rain_days.select("date", F.col("total").alias("rainfall_amt_total"))
+    return _training_weeks(feat.anomaly_of_weeks(weekly), rain, sst_index, weekly_strains, population, start, end)
+
+
+def _training_weeks(spine: DataFrame, rain: DataFrame, sst_index: DataFrame, weekly_strains: DataFrame,
+                    population: DataFrame, start, end) -> DataFrame:
     keys = ["year", "eweek"]
-    spine = feat.temperature_anomaly_feature(temp, start, end, 12, 0)
     nino = feat.nino34_feature(sst_index, start, end, 12, 4)
     dry = feat.dry_day_feature(rain, start, end, 12, 0, True)
     dss = strain_switch_feature(weekly_strains, start, end).select(*keys, "days_since_switch")
