@@ -40,7 +40,7 @@ def test_index_finds_the_exact_neighbours(monkeypatch, frequent):
     for i in range(700):
         own = sorted(rng.choice(40, rng.integers(1, 9), replace=False).tolist())
         examples.append((i, int(rng.integers(2)), own, rng.integers(1, 4, len(own)).tolist(), b""))
-    index = toxicity.ExampleIndex.build({str(t): t for t in range(40)}, weights, examples)
+    index = toxicity.ExampleIndex.build(weights, examples)
     dense = np.zeros((700, 40))
     for i, _, own, counts, _ in examples:
         dense[i, own] = toxicity.unit_vector(weights, own, counts)
@@ -52,11 +52,11 @@ def test_index_finds_the_exact_neighbours(monkeypatch, frequent):
 
 
 def test_terms_are_counted_by_number():
-    terms = {"idio-": 0, "idiot": 1, "the": 2}
-    own, counts = toxicity.count_terms(terms, "Idiot! The idiots, the IDIOCY")
+    terms = toxicity.Terms({"idio-": 0, "idiot": 1, "the": 2})
+    own, counts = terms.count("Idiot! The idiots, the IDIOCY")
     assert {int(t): int(n) for t, n in zip(own, counts) if t >= 0} == {0: 3, 1: 1, 2: 2}
     assert counts[own < 0].tolist() == [1, 1]
-    assert [len(part) for part in toxicity.count_terms(terms, None)] == [0, 0]
+    assert [len(part) for part in terms.count(None)] == [0, 0]
 
 
 def test_toxicity_of_unseen_documents(spark):
@@ -64,14 +64,13 @@ def test_toxicity_of_unseen_documents(spark):
     docs = spark.createDataFrame([r[:2] for r in rows] + [(None, None), (900, ""), (901, rows[0][1])],
                                  "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows if r[0] % 5] + [(7, None)], "doc_id long, toxic int")
-    index = toxicity.fit_examples(docs, labels)
-    scored = docs.select("doc_id", toxicity.toxicity(spark, index, F.col("text"))["score"].alias("s"))
-    scores = {r.doc_id: r.s for r in scored.collect()}
+    scores = {r.row.doc_id: r.score for r in toxicity.score_documents(docs, labels, ["doc_id"]).collect()}
     assert scores[0] == scores[901]
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic, _ in rows if i % 5 == 0)
     assert scores[None] < 0.5 and scores[900] < 0.5
-    unlabelled = toxicity.fit_examples(docs, labels.limit(0))
-    assert unlabelled.score("anything", 5) == (0.5, [])
+    unlabelled = toxicity.score_documents(docs, labels.limit(0), ["doc_id"]).select("score", "evidence").distinct()
+    assert [tuple(r) for r in unlabelled.collect()] == [(0.5, [])]
+    assert toxicity.score_documents(docs.limit(0), labels, ["doc_id"]).count() == 0
 
 
 def test_rare_insults_count_and_one_word_does_not_outweigh_a_long_text(spark):
@@ -87,10 +86,9 @@ def test_rare_insults_count_and_one_word_does_not_outweigh_a_long_text(spark):
     long_text = " ".join([*(rng.choice(words) for _ in range(20_000)), insults[0]])
     docs = spark.createDataFrame([*rows, (9000, long_text)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows if i % 5], "doc_id long, toxic int")
-    index = toxicity.fit_examples(docs, labels)
-    held_out = [(i, index.score(text, 25)[0]) for i, text in rows if i % 5 == 0]
-    assert np.mean([(score >= 0.5) == (i % 3 == 0) for i, score in held_out]) > 0.98
-    assert index.score(long_text, 25)[0] < 0.5
+    scores = {r.row.doc_id: r.score for r in toxicity.score_documents(docs, labels, ["doc_id"]).collect()}
+    assert np.mean([(scores[i] >= 0.5) == (i % 3 == 0) for i, _ in rows if i % 5 == 0]) > 0.98
+    assert scores[9000] < 0.5
 
 
 def test_quality_of_unseen_documents(spark):

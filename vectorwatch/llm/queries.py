@@ -61,10 +61,9 @@ def labelled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score, decision and evidence for every document."""
     docs = read_table(spark, tables_dir, "documents")
-    index = toxicity.fit_examples(docs, labelled_examples(spark, tables_dir))
-    scored = docs.select("doc_id", toxicity.toxicity(spark, index, F.col("text")).alias("s"))
-    return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "s.score",
-                         (F.col("s.score") >= 0.5).cast("int").alias("predicted"), "s.evidence")
+    scored = toxicity.score_documents(docs, labelled_examples(spark, tables_dir), ["doc_id"])
+    return scored.select("row.doc_id", (fold(F.col("row.doc_id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,25 +23,25 @@ example with their mean label; with no labelled example at all every score is 0.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha1
-from itertools import chain, repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorwatch.llm.storage import cut_lineage
-from vectorwatch.session import ship_package
+from vectorwatch.session import ship_package, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNING = 4
 BATCH = 256
-FREQUENT_TERMS = 512
-BLOCK = 16
+FREQUENT_TERMS = 1024
+BLOCK = 32
 FIRST_BLOCKS = 4
 NEUTRAL = 0.5
 PRIOR = 2  # weight of the examples' toxic rate, as so many equal neighbours
@@ -53,23 +53,45 @@ def all_terms(text: str | None) -> set[str]:
     return found | {word[:BEGINNING] + "-" for word in found if len(word) > BEGINNING}
 
 
-def count_terms(terms: dict[str, int], text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers and counts of a text's terms; a term that has no number gets -1."""
-    found = Counter(WORD.findall((text or "").lower()))
-    starts: dict[str, int] = defaultdict(int)
-    for word, n in found.items():
-        if len(word) > BEGINNING:
-            starts[word[:BEGINNING] + "-"] += n
-    numbers = map(terms.get, chain(found, starts), repeat(-1))
-    size = len(found) + len(starts)
-    return np.fromiter(numbers, np.int64, size), np.fromiter(chain(found.values(), starts.values()), np.int64, size)
+class Terms:
+    """Numbered terms.  Where a word has a number, so does its beginning."""
+
+    def __init__(self, numbers: dict[str, int]):
+        self.numbers = numbers
+        self.beginnings = np.full(len(numbers), -1, np.int32)  # per word: the number of its beginning, or -1
+        for term, number in numbers.items():
+            if len(term) > BEGINNING and term[-1] != "-":
+                self.beginnings[number] = numbers[term[:BEGINNING] + "-"]
+
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and counts of a text's terms; a term that has no number gets -1."""
+        found = Counter(WORD.findall((text or "").lower()))
+        words = np.fromiter(map(self.numbers.get, found, repeat(-1)), np.int64, len(found))
+        counts = np.fromiter(found.values(), np.int64, len(found))
+        # Only words without a number have their beginnings looked up by text.
+        unseen = Counter()
+        for word in compress(found, words < 0):
+            if len(word) > BEGINNING:
+                unseen[word[:BEGINNING] + "-"] += found[word]
+        others = np.fromiter(map(self.numbers.get, unseen, repeat(-1)), np.int64, len(unseen))
+        other_counts = np.fromiter(unseen.values(), np.int64, len(unseen))
+        starts = np.where(words < 0, -1, self.beginnings[words]) if len(self.beginnings) else words
+        begun, at = np.unique(np.concatenate([starts[starts >= 0], others[others >= 0]]), return_inverse=True)
+        sums = np.bincount(at, np.concatenate([counts[starts >= 0], other_counts[others >= 0]]), len(begun))
+        return (np.concatenate([words, begun, others[others < 0]]),
+                np.concatenate([counts, sums.astype(np.int64), other_counts[others < 0]]))
+
+    def counted(self, text: str | None) -> tuple[np.ndarray, np.ndarray, bytes]:
+        """Numbers and counts of a text's terms, and a digest that tells texts apart."""
+        numbers, counts = self.count(text)
+        digest = sha1((text or "").encode("utf-8", "surrogatepass")).digest()
+        return numbers.astype(np.int32), counts.astype(np.int32), digest
 
 
 @dataclass
 class ExampleIndex:
     """Labelled example vectors by term, in blocks of similar examples."""
 
-    terms: dict[str, int]
     weights: np.ndarray
     unseen: float  # weight of a term that no example holds
     ids: list
@@ -84,8 +106,7 @@ class ExampleIndex:
     base_rate: float
 
     @classmethod
-    def build(cls, terms: dict[str, int], weights: np.ndarray, examples: list[tuple],
-              unseen: float = 0.0) -> ExampleIndex:
+    def build(cls, weights: np.ndarray, examples: list[tuple], unseen: float = 0.0) -> ExampleIndex:
         """``examples`` are (id, label, term numbers, counts, digest of the text)."""
         def frequent_weights(examples: list[tuple]) -> np.ndarray:
             out = np.zeros((len(examples), len(most)), np.float32)
@@ -96,9 +117,9 @@ class ExampleIndex:
             return out
 
         held = np.bincount(np.concatenate([np.asarray(e[2], int) for e in examples] or [np.zeros(0, int)]),
-                           minlength=len(terms))
+                           minlength=len(weights))
         most = np.argsort(-held, kind="stable")[:FREQUENT_TERMS]
-        column = np.full(len(terms), -1, np.int32)
+        column = np.full(len(weights), -1, np.int32)
         column[most] = np.arange(len(most))
         frequent = frequent_weights(examples)
         if len(examples) and len(most):
@@ -116,7 +137,7 @@ class ExampleIndex:
                                or [np.zeros(0, np.float32)])
         order = np.argsort(term, kind="stable")
         labels = np.array([e[1] for e in examples], float)
-        return cls(terms, weights, unseen, [e[0] for e in examples], [e[4] for e in examples], labels,
+        return cls(weights, unseen, [e[0] for e in examples], [e[4] for e in examples], labels,
                    np.concatenate([[0], np.cumsum(held)]), np.repeat(np.arange(len(examples), dtype=np.int32), sizes)[order],
                    value[order], column, padded, padded.reshape(blocks, BLOCK, len(most)).max(1),
                    float(labels.mean()) if examples else 0.5)
@@ -132,11 +153,11 @@ class ExampleIndex:
             column = self.column[own]
             query[column[column >= 0]] = weights[column >= 0]
             own, weights = own[column < 0], weights[column < 0]
-            lists = [slice(a, b) for a, b in zip(self.starts[own].tolist(), self.starts[own + 1].tolist())]
-            if lists:
-                found[:] = np.bincount(np.concatenate([self.examples[at] for at in lists]),
-                                       np.concatenate([self.values[at] * w for at, w in zip(lists, weights.astype(np.float32))]),
-                                       minlength=len(found))
+            # All postings of these terms, read in one pass.
+            sizes = self.starts[own + 1] - self.starts[own]
+            ends = np.cumsum(sizes)
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[own] - ends + sizes, sizes)
+            found[:] = np.bincount(self.examples[at], self.values[at] * np.repeat(weights, sizes), len(found))
         shape = (len(batch), len(self.largest), BLOCK)
         if not shape[1]:
             yield from [[]] * len(batch)
@@ -158,28 +179,21 @@ class ExampleIndex:
     def _score(self, cosines: np.ndarray, wanted: np.ndarray, queries: np.ndarray, rare: np.ndarray) -> None:
         """Fill in the cosines of the wanted blocks, a block at a time for all documents that want it."""
         for block in np.flatnonzero(wanted.any(0)):
-            rows = np.flatnonzero(wanted[:, block])
+            # Scoring a few documents too many costs less than picking out the others.
+            rows = slice(None) if wanted[:, block].mean() > 0.5 else np.flatnonzero(wanted[:, block])
             own = slice(block * BLOCK, (block + 1) * BLOCK)
             cosines[rows, block] = rare[rows, own] + queries[rows] @ self.frequent[own].T
 
-    def scores(self, texts: list, k: int) -> Iterator[tuple[float, list]]:
-        """Per text, the weighted vote of the nearest examples of other texts, and their ids."""
+    def scores(self, texts: list[tuple], k: int) -> Iterator[tuple[float, list]]:
+        """Per counted text, the weighted vote of the nearest examples of other texts, and their ids."""
         for start in range(0, len(texts), BATCH):
             batch = texts[start:start + BATCH]
-            for text, found in zip(batch, self.nearest([count_terms(self.terms, t) for t in batch], k + 1)):
-                own = text_digest(text)
+            for (_, _, own), found in zip(batch, self.nearest([t[:2] for t in batch], k + 1)):
                 near = [n for n in found if self.digests[n[1]] != own][:k]
                 total = sum(s for s, _ in near)
                 vote = sum(s * self.labels[at] for s, at in near)
                 yield float((vote + PRIOR * self.base_rate) / (total + PRIOR)), [self.ids[at] for _, at in near]
 
-    def score(self, text: str | None, k: int) -> tuple[float, list]:
-        return next(self.scores([text], k))
-
-
-def text_digest(text: str | None) -> bytes:
-    return sha1((text or "").encode("utf-8", "surrogatepass")).digest()
-
 
 def highest(cosines: np.ndarray, limit: float, k: int) -> list[tuple[float, int]]:
     """The ``k`` highest positive cosines, none below ``limit``, with their places; what differs by
@@ -217,36 +231,17 @@ def term_strengths(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     return counted["term"].to_pylist(), NEUTRAL + np.abs(held - n * share) / np.where(spread > 0, spread, 1)
 
 
-def document_frequencies(texts: DataFrame, terms: dict[str, int]) -> np.ndarray:
-    """Number of texts that hold each term."""
-    shared = texts.sparkSession.sparkContext.broadcast(terms)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = shared.value.get
-        held = np.zeros(len(shared.value) + 1, np.int64)  # the last place takes terms without a number
-        for batch in batches:
-            for text in batch["text"]:
-                own = all_terms(text)
-                held[np.fromiter(map(number, own, repeat(-1)), np.int64, len(own))] += 1
-        held = held[:-1]
-        found = np.flatnonzero(held)
-        yield pd.DataFrame({"term": found, "n": held[found]})
-
-    counted = (texts.select("text").mapInPandas(count, "term long, n long")
-               .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
-    frequency = np.zeros(len(terms))
-    frequency[counted["term"].to_numpy()] = counted["n"].to_numpy()
-    return frequency
-
-
-def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", max_examples: int = 10_000) -> ExampleIndex:
-    """Index at most ``max_examples`` labelled documents.
+def score_documents(docs: DataFrame, labels: DataFrame, keep: Sequence[str], id_col: str = "doc_id",
+                    text_col: str = "text", label_col: str = "toxic", max_examples: int = 10_000,
+                    neighbours: int = 25) -> DataFrame:
+    """Every document's ``row`` (a struct of its ``keep`` columns), ``score`` (0 to 1) and ``evidence``.
 
-    ``labels`` has the id and a 0/1 label.  The sample takes the rows whose ids
-    have the smallest hashes, which is a fixed random choice.
+    The evidence is the ids of the nearest examples, nearest first.  ``labels`` has
+    the id and a 0/1 label; at most ``max_examples`` labelled documents are used:
+    those whose ids have the smallest hashes, which is a fixed random choice.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     sample = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .dropna().orderBy(F.xxhash64("id"), "id", "label").limit(max_examples))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -254,30 +249,32 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     examples = cut_lineage(texts.join(F.broadcast(sample), "id").groupBy("text")
                            .agg(F.min("id").alias("id"), F.avg("label").alias("label")))
     listed, strengths = term_strengths(examples)
-    terms = {term: number for number, term in enumerate(listed)}
-    total = docs.count()
-    idf = np.log((1 + total) / (1 + document_frequencies(texts, terms))) + 1
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
-
-    @F.pandas_udf("terms array<long>, counts array<long>, digest binary")
-    def known(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(*count_terms(shared.value, t), text_digest(t)) for t in texts],
-                            columns=["terms", "counts", "digest"], dtype=object)
-
-    rows = examples.select("id", "label", known("text").alias("found")).select("id", "label", "found.*").toArrow()
+    terms = Terms({term: number for number, term in enumerate(listed)})
+    known = spark.sparkContext.broadcast(terms)
+
+    @F.pandas_udf("terms array<int>, counts array<int>, digest binary")
+    def count(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([known.value.counted(t) for t in texts], columns=["terms", "counts", "digest"], dtype=object)
+
+    # Each text is split into terms once, for the document frequencies and for the scores.
+    counted = stored(docs.select(F.struct(*keep).alias("row"), count(text_col).alias("found")))
+    held = (counted.select(F.explode("found.terms").alias("term")).filter("term >= 0")
+            .groupBy("term").agg(F.count(F.lit(1)).alias("n")).toArrow())
+    frequency = np.zeros(len(listed))
+    frequency[held["term"].to_numpy()] = held["n"].to_numpy()
+    idf = np.log((1 + counted.count()) / (1 + frequency)) + 1
+
+    rows = examples.select("id", "label", count("text").alias("found")).select("id", "label", "found.*").toArrow()
     columns = [rows["id"].to_pylist(), rows["label"].to_pylist(),
                *([v.values.to_numpy() for v in rows[c]] for c in ("terms", "counts")), rows["digest"].to_pylist()]
     unseen = NEUTRAL * (np.log(1 + rows.num_rows) + 1)
-    return ExampleIndex.build(terms, idf * strengths, sorted(zip(*columns), key=lambda e: (e[0], e[4])), unseen)
-
-
-def toxicity(spark, index: ExampleIndex, text: Column, neighbours: int = 25) -> Column:
-    """Column with ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples, nearest first)."""
-    ship_package(spark)
+    index = ExampleIndex.build(idf * strengths, sorted(zip(*columns), key=lambda e: (e[0], e[4])), unseen)
     shared = spark.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<long>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(shared.value.scores(texts.tolist(), neighbours), columns=["score", "evidence"])
+    def score(terms: pd.Series, counts: pd.Series, digests: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(shared.value.scores(list(zip(terms, counts, digests)), neighbours),
+                            columns=["score", "evidence"])
 
-    return of(text)
+    return (counted.select("row", score("found.terms", "found.counts", "found.digest").alias("s"))
+            .select("row", "s.score", "s.evidence"))
