@@ -27,9 +27,8 @@ from vectorwatch.sources.tables import read_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
-    index = toxicity.fit_examples(docs, labelled_examples(spark, sf_dir))
-    score = toxicity.toxicity(spark, index, F.col("text"))["score"]
-    return docs.filter(score < 0.5)
+    scored = toxicity.score_documents(docs, labelled_examples(spark, sf_dir), docs.columns)
+    return scored.filter("score < 0.5").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
