@@ -6,13 +6,16 @@ assistant's turns are marked for training.  The result has one row per dialogue,
 viewpoint and turn, with the turn's place in the rendered dialogue, so a dialogue
 of any length stays spread over tasks; joining the rows in order gives the text.
 
-Odd rows: a null speaker is called ``unknown`` and a null text is empty; rows
+Chat markers inside a text or a name are broken up (``<|im_end|>`` becomes
+``< |im_end|>``), so that no turn can pose as another speaker's.
+
+Odd rows: an empty table gives an empty result; a null speaker is called ``unknown`` and a null text is empty; rows
 without a turn number come first; exact repeats stay, one after the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorwatch.llm.ranking import running_total
@@ -20,6 +23,10 @@ from vectorwatch.llm.ranking import running_total
 TURNS_AT_ONCE = 1024
 
 
+def without_markers(text: Column) -> Column:
+    return F.regexp_replace(text, r"<(?=\|im_(start|end)\|>)", "< ")
+
+
 def every_viewpoint(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
                     speaker_col: str = "role", text_col: str = "text",
                     setting: tuple[str, ...] = ("system",)) -> DataFrame:
@@ -32,13 +39,13 @@ def every_viewpoint(turns: DataFrame, conversation_col: str = "conv_id", turn_co
     """
     said = turns.select(F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"),
                         F.coalesce(speaker_col, F.lit("unknown")).alias("speaker"),
-                        F.coalesce(text_col, F.lit("")).alias("text"))
+                        without_markers(F.coalesce(text_col, F.lit(""))).alias("text"))
     viewpoints = (said.select(F.col("conversation").alias("of"), F.col("speaker").alias("viewpoint"))
                   .filter(~F.col("viewpoint").isin(*setting)).distinct())
     seen = said.join(viewpoints, F.col("conversation").eqNullSafe(F.col("of"))).drop("of")
     own = F.col("speaker") == F.col("viewpoint")
     role = (F.when(own, "assistant").when(F.col("speaker").isin(*setting), F.col("speaker"))
-            .otherwise(F.concat(F.lit("user name="), F.col("speaker"))))
+            .otherwise(F.concat(F.lit("user name="), without_markers(F.col("speaker")))))
     head = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"))
     shaped = seen.select("*", own.alias("learn"), F.length(head).alias("head"),
                          F.concat(head, F.col("text"), F.lit("<|im_end|>\n")).alias("rendered"))
