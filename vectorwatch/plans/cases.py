@@ -8,6 +8,8 @@ postal and period.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,29 +46,20 @@ def case_residence_profile(cases: DataFrame) -> DataFrame:
 def column_profile(records: DataFrame) -> DataFrame:
     """Rows, NULLs, distinct values and maximum of every case-record column.
 
-    One aggregation pass computes all columns; maxima of numbers compare as
-    numbers and are rendered as plain decimals, dates as ``yyyy-MM-dd``.
+    Each column is reduced to its distinct values and their numbers of rows by itself,
+    so nothing else is shuffled; maxima of numbers compare as numbers and are rendered
+    as plain decimals, dates as ``yyyy-MM-dd``.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in CASE_RECORD_COLUMNS:
-        aggs += [F.count(c).alias(f"{c}__count"),
-                 F.count_distinct(c).alias(f"{c}__distinct"),
-                 F.max(c).alias(f"{c}__max")]
-    wide = records.agg(*aggs)
+    types, value, n = dict(records.dtypes), F.col("value"), F.col("n")
     parts = []
     for c in CASE_RECORD_COLUMNS:
-        mx = F.col(f"{c}__max")
-        dtype = dict(records.dtypes)[c]
-        if dtype == "date":
-            rendered = F.date_format(mx, "yyyy-MM-dd")
-        else:
-            rendered = mx.cast("string")
-        parts.append(F.struct(F.lit(c).alias("column_name"),
-                              F.col("rows").alias("rows"),
-                              (F.col("rows") - F.col(f"{c}__count")).alias("nulls"),
-                              F.col(f"{c}__distinct").alias("distinct_values"),
-                              rendered.alias("max_value")))
-    return wide.select(F.explode(F.array(*parts)).alias("p")).select("p.*")
+        values = records.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        top = F.date_format(F.max(value), "yyyy-MM-dd") if types[c] == "date" else F.max(value).cast("string")
+        parts.append(values.agg(F.coalesce(F.sum(n), F.lit(0)).alias("rows"),
+                                F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).alias("nulls"),
+                                F.count(value).alias("distinct_values"), top.alias("max_value"))
+                     .select(F.lit(c).alias("column_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def weekly_distinct_postals(records: DataFrame, rsd: float = 0.01) -> DataFrame:
