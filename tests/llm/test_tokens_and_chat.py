@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 
@@ -67,3 +68,12 @@ def test_no_turn_poses_as_another_speaker(spark):
     assert own.rendered[own.learn_from - own.start:own.learn_to - own.start] == (
         forged.replace("<|", "< |") + "<|im_end|>")
     assert chat.every_viewpoint(table.limit(0)).count() == 0
+
+
+def test_a_new_word_costs_the_same_however_many_are_known(vocabulary):
+    encoder = byte_bpe.Encoder(byte_bpe.read_vocabulary(vocabulary))
+    encoder.known = {f"known{n}": b"" for n in range(400_000)}
+    begun = time.process_time()
+    for n in range(400):
+        encoder.encode([f"new{n}"])
+    assert time.process_time() - begun < 2

@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 A text is split by the vocabulary's pattern, and each piece is merged on its
-own: always the adjacent pair of the lowest rank, the leftmost first.  A segment
+own: always the adjacent pair of the lowest rank, the leftmost first.  Short pieces
+are merged one by one in a list of their pairs' ranks.  For longer ones a segment
 tree over the piece's byte positions holds the lowest pair rank of every range,
 so finding the next merge reads the root and making it updates three leaves and
 their ancestors.  The trees of many distinct pieces are the rows of one array
@@ -39,6 +40,7 @@ KNOWN_PARTS = 500_000
 BYTES_AT_ONCE = 2_000_000
 ROWS_DECODED_AT_ONCE = 500
 TREE_CELLS = 1 << 17
+SHORT = 32  # bytes of a piece that is merged without a tree
 
 
 def read_vocabulary(path: str) -> list[bytes]:
@@ -66,6 +68,7 @@ class Encoder:
         self.size = len(tokens)
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[p] for p in self.pairs.tolist()], np.int64)
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
         self.known: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -74,6 +77,21 @@ class Encoder:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (right >= 0), self.merged[at], NONE)
 
+    def _merge_short(self, piece: bytes) -> bytes:
+        """Packed token ids of one short piece."""
+        rank, none = self.ranks.get, self.size
+        tokens = [piece[i:i + 1] for i in range(len(piece))]
+        pairs = [rank(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (lowest := min(pairs)) < none:
+            at = pairs.index(lowest)
+            tokens[at] += tokens.pop(at + 1)
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank(tokens[at - 1] + tokens[at], none)
+            if at < len(pairs):
+                pairs[at] = rank(tokens[at] + tokens[at + 1], none)
+        return b"".join([self.packed[token] for token in tokens])
+
     def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
         """Packed token ids of pieces of at most ``width`` bytes (a power of two)."""
         n, rows = len(pieces), np.arange(len(pieces))
@@ -120,8 +138,10 @@ class Encoder:
         found, groups = {}, {}
         for piece in pieces:
             raw = piece.encode()
-            if raw in self.ranks:
-                found[piece] = self.ranks[raw].to_bytes(4, "little")
+            if raw in self.packed:
+                found[piece] = self.packed[raw]
+            elif len(raw) <= SHORT:
+                found[piece] = self._merge_short(raw)
             else:
                 groups.setdefault(1 << (len(raw) - 1).bit_length(), []).append((piece, raw))
         for width, group in groups.items():
@@ -134,12 +154,13 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, packed as 32-bit integers."""
         parts = [PARTS.findall(text or "") for text in texts]
-        new = set().union(*parts)
         if len(self.known) > KNOWN_PARTS:
             self.known = {}
-        new -= self.known.keys()
-        pieces = {part: self.split(part) for part in new}
-        self.known |= self.encode_pieces(set(chain.from_iterable(pieces.values())) - self.known.keys())
+        # Unlike "-" with the keys, difference() does not go through all that is known.
+        new = set().union(*parts).difference(self.known)
+        # A word of plain letters, with or without a space before it, is one piece.
+        pieces = {part: [part] if part.isascii() and part.removeprefix(" ").isalpha() else self.split(part) for part in new}
+        self.known |= self.encode_pieces(set(chain.from_iterable(pieces.values())).difference(self.known))
         known = self.known.__getitem__
         self.known |= {part: b"".join(map(known, own)) for part, own in pieces.items() if len(own) > 1}
         return [b"".join(map(known, own)) for own in parts]
