@@ -101,7 +101,7 @@ class ExampleIndex:
     examples: np.ndarray
     values: np.ndarray
     column: np.ndarray  # per term: its column of ``frequent``, or -1
-    frequent: np.ndarray  # per example: weights of the most frequent terms
+    frequent: list[np.ndarray]  # per block: its examples' weights of the most frequent terms
     largest: np.ndarray  # per block: their largest weights
     base_rate: float
 
@@ -139,13 +139,15 @@ class ExampleIndex:
         labels = np.array([e[1] for e in examples], float)
         return cls(weights, unseen, [e[0] for e in examples], [e[4] for e in examples], labels,
                    np.concatenate([[0], np.cumsum(held)]), np.repeat(np.arange(len(examples), dtype=np.int32), sizes)[order],
-                   value[order], column, padded, padded.reshape(blocks, BLOCK, len(most)).max(1),
+                   # An array per block: a worker that loads the index never holds all of them twice.
+                   value[order], column, list(padded.reshape(blocks, BLOCK, len(most))),
+                   padded.reshape(blocks, BLOCK, len(most)).max(1),
                    float(labels.mean()) if examples else 0.5)
 
     def nearest(self, batch: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[list[tuple[float, int]]]:
         """For each document, given as term numbers and counts: the ``k`` examples of highest cosine, best first."""
-        queries = np.zeros((len(batch), self.frequent.shape[1]), np.float32)
-        rare = np.zeros((len(batch), len(self.frequent)), np.float32)
+        queries = np.zeros((len(batch), self.largest.shape[1]), np.float32)
+        rare = np.zeros((len(batch), len(self.largest) * BLOCK), np.float32)
         for query, found, (own, counts) in zip(queries, rare, batch):
             known = own >= 0
             others = self.unseen * (1 + np.log(counts[~known]))
@@ -182,7 +184,7 @@ class ExampleIndex:
             # Scoring a few documents too many costs less than picking out the others.
             rows = slice(None) if wanted[:, block].mean() > 0.5 else np.flatnonzero(wanted[:, block])
             own = slice(block * BLOCK, (block + 1) * BLOCK)
-            cosines[rows, block] = rare[rows, own] + queries[rows] @ self.frequent[own].T
+            cosines[rows, block] = rare[rows, own] + queries[rows] @ self.frequent[block].T
 
     def scores(self, texts: list[tuple], k: int) -> Iterator[tuple[float, list]]:
         """Per counted text, the weighted vote of the nearest examples of other texts, and their ids."""
