@@ -37,6 +37,14 @@ def test_summed_statistics_are_the_likelihood_and_its_derivatives(spark):
         assert got == pytest.approx(expected, abs=1e-4)
 
 
+def test_the_cells_of_rows_dealt_out_by_series_are_not_shuffled(spark):
+    rows = spark.createDataFrame([("a", 1.0, 0.0, [0, 1])], "series string, y double, offset double, slots array<int>")
+    state = spark.createDataFrame([("a", 1, [0.1, 0.2], [0.0, 0.9])],
+                                  "series string, point int, beta array<double>, settings array<double>")
+    plan = M.summed_statistics(rows.repartition(2, "series"), state)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")]
+
+
 OWN = """name = "own"
 train = ["2015-01-01", "2020-01-01"]
 test = ["2020-01-01", "2021-01-01"]
@@ -136,6 +144,19 @@ def test_no_nearby_settings_are_likelier(masked, usual):
         M.fit_national(masked, max_steps=2)
 
 
+def test_a_week_has_the_variance_of_its_coefficients_sum(usual):
+    n = usual.slots.count
+    week = usual.weeks.filter("posterior IS NOT NULL").first()
+    own = usual.rows.filter(f"year = {week['year']} AND eweek = {week['eweek']}").first()["slots"]
+    stored = {r["point"]: r["covariance"] for r in usual.state.select("point", "covariance").collect()}
+    for part in week["posterior"]:
+        # Half of a symmetric matrix is enough.
+        half = np.zeros((n, n))
+        half[np.triu_indices(n)] = stored[part["point"]]
+        whole = half + np.triu(half, 1).T
+        assert part["var"] == pytest.approx(whole[np.ix_(own, own)].sum(), rel=1e-6)
+
+
 def test_setting_search_and_next_weeks(spark, sf001, masked, usual):
     grid = features.feature_grid(jobs.read_table(spark, sf001, "temp_obs"), jobs.read_table(spark, sf001, "rain_obs"),
                                  jobs.sst_index(spark, sf001), SHORT.train[0], SHORT.test[1], (12,), (0, 4))

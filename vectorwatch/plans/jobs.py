@@ -24,7 +24,7 @@ from vectorwatch.plans import ingest as I
 from vectorwatch.plans import model as M
 from vectorwatch.plans import reports as R
 from vectorwatch.plans import training as T
-from vectorwatch.session import job_store
+from vectorwatch.session import job_store, stored
 from vectorwatch.sources import store
 from vectorwatch.sources.sst_text import parse_index_lines
 from vectorwatch.plans.coverage import weekly_gaps
@@ -193,7 +193,7 @@ def sector_weekly_cases(spark, tables_dir):
 
 def sector_training_set(spark, tables_dir):
     national = national_set(spark, tables_dir)
-    sectors = K.sector_weekly_cases(case_table(spark, tables_dir), site_table(spark, tables_dir))
+    sectors = stored(K.sector_weekly_cases(case_table(spark, tables_dir), site_table(spark, tables_dir)))
     out = T.sector_training_set(national, sectors, *NATIONAL)
     return store.publish_and_read(out, job_store(spark, "sector_training_set", tables_dir))
 
@@ -497,7 +497,7 @@ def yearly_forecast_backtest(spark, tables_dir):
 def series_forecasts(spark, tables_dir):
     """One fit per release sector on the sector training set, scored for every week."""
     national = national_set(spark, tables_dir)
-    sectors = K.sector_weekly_cases(case_table(spark, tables_dir), site_table(spark, tables_dir))
+    sectors = stored(K.sector_weekly_cases(case_table(spark, tables_dir), site_table(spark, tables_dir)))
     # A sector's week without a reported case had none; only masked weeks are unknown.
     weekly = T.sector_training_set(national, sectors, *NATIONAL).na.fill(0, ["cases"])
     masked = T.label_masking(weekly).withColumnRenamed("sector_id", "series")

@@ -10,8 +10,8 @@ and the dispersion are integrated over on a small grid, so the bounds hold their
 uncertainty too.
 
 Any number of series is fitted side by side.  Each step sums the statistics of
-all weeks with one Spark aggregation and solves for every series' coefficients,
-so no series is ever gathered in one task.
+all weeks with one Spark aggregation, dealt out by series, and solves for every
+series' coefficients; what is solved has the size of the coefficients, not the rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -92,6 +93,8 @@ def design_table(masked: DataFrame, binned: DataFrame, by: tuple[str, ...] = ())
 MAX_STEPS = 100
 # The largest change of a coefficient in a last step; settings may change by ten times as much.
 TOLERANCE = 3e-3
+# Series whose statistics are summed by one task.
+SERIES_AT_ONCE = 4
 
 STATE_SCHEMA = ("series string, point int, locations array<double>, beta array<double>, settings array<double>, "
                 "reach double, value double, log_weight double, covariance array<double>, converged boolean")
@@ -171,12 +174,13 @@ def summed_statistics(rows: DataFrame, state: DataFrame) -> DataFrame:
 
     Cells (i, j) hold the Gram matrices' upper triangles, cells (i, -1) the scores and
     (-1, -1) the likelihood.  Every row has few coefficients that are not 0, so it adds
-    a few cells, which are combined before the shuffle.
+    a few cells.
     """
     mean, terms, cells = _cell_columns()
     points = state.select("series", F.col("point").alias("point"), "beta",
                           F.exp(F.element_at("settings", -1)).alias("size"))
-    return (rows.join(points, "series").withColumn("mu", mean).select("series", "point", "slots", *terms)
+    # A merge join keeps the rows dealt out by series, so the many cells are summed where they arise.
+    return (rows.join(points.hint("merge"), "series").withColumn("mu", mean).select("series", "point", "slots", *terms)
             .select("series", "point", cells).groupBy("series", "point", "cell.i", "cell.j")
             .agg(F.sum("cell.a").alias("a"), F.sum("cell.b").alias("b"), F.sum("cell.c").alias("c")))
 
@@ -191,10 +195,16 @@ def _matrices(sums: pd.DataFrame, n: int) -> nb.Sums:
     return nb.Sums(*grams, *scores, values[i < 0].sum(0))
 
 
+def _covariance(i: Column | int, j: Column | int, n: int) -> Column:
+    """The covariance of coefficients ``i`` and ``j``, not below ``i``: only the upper triangle is stored."""
+    return F.get("covariance", F.shiftright(i * (2 * n - 1 - i), 1) + j)
+
+
 def _stepper(slots: nb.Slots, tolerance: float):
-    def step(sums: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    upper = np.triu_indices(slots.count)
+
+    def step(sums: pd.DataFrame, row: pd.Series) -> pd.DataFrame:
         """What follows one series' point, given its summed statistics."""
-        row = state.iloc[0]
         locations = np.array(row["locations"], float)
         point = nb.Point(np.array(row["beta"]), np.array(row["settings"]), row["reach"], row["value"],
                          None if pd.isna(row["log_weight"]) else row["log_weight"])
@@ -202,10 +212,15 @@ def _stepper(slots: nb.Slots, tolerance: float):
         return pd.DataFrame([{
             "series": row["series"], "point": row["point"] if len(found) == 1 else number, "locations": row["locations"],
             "beta": p.beta, "settings": p.settings, "reach": p.reach, "value": p.value, "log_weight": p.log_weight,
-            "covariance": [] if p.covariance is None else p.covariance.ravel(), "converged": p.covariance is not None,
+            "covariance": [] if p.covariance is None else p.covariance[upper], "converged": p.covariance is not None,
         } for number, p in enumerate(found, 1)])
 
-    return step
+    def steps(sums: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        """The steps of all points of one series."""
+        of_point = dict(iter(sums.groupby("point")))
+        return pd.concat([step(of_point[row["point"]], row) for _, row in state.iterrows()])
+
+    return steps
 
 
 def _slots(masked: DataFrame, experiment: Experiment) -> nb.Slots:
@@ -278,11 +293,13 @@ def fit(masked: DataFrame, experiment: Experiment = SHORT, max_steps: int = MAX_
         F.array_repeat(F.lit(3.0), len(experiment.terms) + 1).alias("settings"), F.lit(1.0).alias("reach"),
         F.lit(float("-inf")).alias("value"), F.lit(None).cast("double").alias("log_weight")))
 
-    step, keys, finished = _stepper(slots, tolerance), ["series", "point"], []
+    # A series' weekly rows are far fewer than the cells of its statistics, so the rows are what is shuffled.
+    labelled = labelled.repartition(-(-max(active.count(), 1) // SERIES_AT_ONCE), "series")
+    steps, keys, finished = _stepper(slots, tolerance), ["series", "point"], []
     for _ in range(max_steps):
         progress = Observation()
-        moved = (summed_statistics(labelled, active).groupBy(*keys).cogroup(active.groupBy(*keys))
-                 .applyInPandas(step, STATE_SCHEMA))
+        moved = (summed_statistics(labelled, active).groupBy("series").cogroup(active.groupBy("series"))
+                 .applyInPandas(steps, STATE_SCHEMA))
         moved = stored(moved.observe(progress, F.count_if("converged").alias("done"), F.count(F.lit(1)).alias("all")))
         if progress.get["done"]:
             finished.append(moved.filter("converged"))
@@ -291,12 +308,14 @@ def fit(masked: DataFrame, experiment: Experiment = SHORT, max_steps: int = MAX_
         active = moved.filter("NOT converged")
     else:
         raise RuntimeError(f"a fit did not converge within {max_steps} steps")
-    # A few points per series.
+    done = reduce(DataFrame.union, finished)
+    # A few points per series.  The covariances are large, so they stay where they were written.
     of_series = Window.partitionBy("series")
     log_share = F.col("value") + F.col("log_weight")
     share = F.exp(log_share - F.max(log_share).over(of_series))
-    state = stored(reduce(DataFrame.union, finished).withColumn("share", share)
-                   .withColumn("weight", F.col("share") / F.sum("share").over(of_series)).drop("share", "reach", "converged"))
+    weights = stored(done.select(*keys, share.alias("share"))
+                     .select(*keys, (F.col("share") / F.sum("share").over(of_series)).alias("weight")))
+    state = done.drop("reach", "converged").join(weights, keys)
     weeks = stored(masked.join(_scores(rows, state, slots), ["series", "year", "eweek"], "left"))
     return Fit(slots, state, weeks, rows)
 
@@ -311,17 +330,25 @@ def _quantile(chance: float):
 
 
 def _scores(rows: DataFrame, state: DataFrame, slots: nb.Slots) -> DataFrame:
-    """Expected count of every week, with 95% bounds, and the posterior behind it."""
+    """Expected count of every week, with 95% bounds, and the posterior behind it.
+
+    A week reads the few cells it needs from its series' covariance matrices in place.
+    """
     keys, n = ["series", "year", "eweek"], slots.count
-    covariance = state.select("series", "point", F.posexplode("covariance").alias("cell", "covariance"))
-    cells = F.flatten(F.transform("slots", lambda i: F.transform("slots", lambda j: i * n + j)))
-    points = state.select("series", "point", "weight", "beta", F.exp(F.element_at("settings", -1)).alias("size"))
-    effects = F.aggregate("slots", F.lit(0.0), lambda total, i: total + F.get("beta", i))
-    at_points = (rows.filter("offset IS NOT NULL").join(points, "series")
-                 .select(*keys, "point", "weight", "size", (F.col("offset") + effects).alias("eta"), cells.alias("cells")))
-    posterior = (at_points.withColumn("cell", F.explode("cells")).join(covariance, ["series", "point", "cell"])
+    scored = rows.filter("offset IS NOT NULL")
+    most = scored.agg(F.coalesce(F.max(F.size("slots")), F.lit(0))).first()[0]
+    own = [F.get("slots", F.lit(k)) for k in range(most)]
+
+    def total(cells: Iterator[Column]) -> Column:
+        return reduce(Column.__add__, [F.coalesce(cell, F.lit(0.0)) for cell in cells], F.lit(0.0))
+
+    eta = F.col("offset") + total(F.get("beta", i) for i in own)
+    var = (total(_covariance(i, i, n) for i in own)
+           + 2 * total(_covariance(i, j, n) for i, j in combinations(own, 2)))
+    points = state.select("series", "point", "weight", "beta", "covariance", F.exp(F.element_at("settings", -1)).alias("size"))
+    posterior = (scored.join(points, "series").select(*keys, "point", "weight", "size", eta.alias("eta"), var.alias("var"))
                  .groupBy(*keys, "point").agg(F.first("weight").alias("weight"), F.first("eta").alias("eta"),
-                                              F.sum("covariance").alias("var"), F.first("size").alias("size"))
+                                              F.sum("var").alias("var"), F.first("size").alias("size"))
                  .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("point", "weight", "eta", "var", "size")))
                                      .alias("posterior")))
     mean = F.aggregate("posterior", F.lit(0.0), lambda total, p: total + p["weight"] * F.exp(p["eta"] + p["var"] / 2))
@@ -357,7 +384,7 @@ def term_effects(fitted: Fit) -> DataFrame:
     posterior = (fitted.state.select("series", "point", "weight", "locations", "covariance",
                                      F.posexplode("beta").alias("slot", "mean"))
                  .select("series", "slot", F.get("locations", slot - 1).alias("location"),
-                         F.struct("point", "weight", "mean", F.get("covariance", slot * (slots.count + 1)).alias("var")).alias("p"))
+                         F.struct("point", "weight", "mean", _covariance(slot, slot, slots.count).alias("var")).alias("p"))
                  .groupBy("series", "slot").agg(F.first("location").alias("location"),
                                                 F.array_sort(F.collect_list("p")).alias("posterior")))
     parts = ("posterior.weight", "posterior.mean", "posterior.var")
