@@ -157,6 +157,10 @@ def test_a_week_has_the_variance_of_its_coefficients_sum(usual):
         assert part["var"] == pytest.approx(whole[np.ix_(own, own)].sum(), rel=1e-6)
 
 
+def test_cases_are_read_once_for_a_training_set(spark, sf001):
+    assert not [f for f in jobs.national_set(spark, sf001).inputFiles() if "case_records" in f]
+
+
 def test_setting_search_and_next_weeks(spark, sf001, masked, usual):
     grid = features.feature_grid(jobs.read_table(spark, sf001, "temp_obs"), jobs.read_table(spark, sf001, "rain_obs"),
                                  jobs.sst_index(spark, sf001), SHORT.train[0], SHORT.test[1], (12,), (0, 4))

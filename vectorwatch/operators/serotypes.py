@@ -65,15 +65,17 @@ def serotype_weekly(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per Monday-start week and strain: strain count, total and typed cases.
 
     A case counts once per distinct strain.  A week with cases but no typed
-    case has one row with a NULL strain and count 0.  Both sides are aggregated
-    to at most one row per week and strain before they are joined.
+    case has one row with a NULL strain and count 0.  The cases are first counted
+    per week and set of strains; both sides of the join come from these counts.
     """
-    dated = cases.filter(F.col("date").isNotNull()).withColumn("week", week_monday("date"))
-    weekly = dated.groupBy(*by, "week").agg(
-        F.count(F.lit(1)).alias("cases_total"),
-        F.count_if(F.size("serotype") > 0).alias("cases_serotyped"))
-    strains = (dated.select(*by, "week", F.explode(F.array_distinct("serotype")).alias("k"))
-               .groupBy(*by, "week", "k").agg(F.count(F.lit(1)).alias("serotype_count")))
+    sets = (cases.filter(F.col("date").isNotNull())
+            .groupBy(*by, week_monday("date").alias("week"), F.array_distinct("serotype").alias("strains"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    weekly = sets.groupBy(*by, "week").agg(
+        F.sum("n").alias("cases_total"),
+        F.coalesce(F.sum(F.when(F.size("strains") > 0, F.col("n"))), F.lit(0)).alias("cases_serotyped"))
+    strains = (sets.select(*by, "week", "n", F.explode("strains").alias("k"))
+               .groupBy(*by, "week", "k").agg(F.sum("n").alias("serotype_count")))
     joined = weekly.join(strains, [*by, "week"], "left")
     return joined.select(
         *by,

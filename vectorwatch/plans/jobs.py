@@ -61,10 +61,16 @@ def site_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def national_set(spark: SparkSession, tables_dir: str, start=NATIONAL[0],
-                 end=NATIONAL[1]) -> DataFrame:
+                 end=NATIONAL[1], strains: DataFrame | None = None) -> DataFrame:
+    """The national training set of a date range; ``strains`` may hold the weekly strain table.
+
+    Several features come from that table, so the cases are read for it once and it is kept.
+    """
+    if strains is None:
+        strains = stored(weekly_strains(spark, tables_dir))
     return T.national_training_set(
         read_table(spark, tables_dir, "temp_obs"), read_table(spark, tables_dir, "rain_obs"),
-        sst_index(spark, tables_dir), weekly_strains(spark, tables_dir),
+        sst_index(spark, tables_dir), strains,
         read_table(spark, tables_dir, "population"), start, end)
 
 
@@ -456,21 +462,23 @@ def case_forecast_experiment(spark, tables_dir):
     return store.publish_and_read(out, job_store(spark, "case_forecast_experiment", tables_dir))
 
 
-def _experiment_set(spark, tables_dir, experiment):
-    training = national_set(spark, tables_dir, experiment.train[0], experiment.test[1])
+def _experiment_set(spark, tables_dir, experiment, strains=None):
+    training = national_set(spark, tables_dir, experiment.train[0], experiment.test[1], strains)
     return T.label_masking(training, *experiment.train, *experiment.test)
 
 
 def forecast_accuracy_by_horizon(spark, tables_dir):
     """Error and coverage of both experiments' forecasts, by weeks ahead."""
-    short, long = (M.accuracy_by_horizon(M.fit_national(_experiment_set(spark, tables_dir, e), e).weeks, e)
+    strains = stored(weekly_strains(spark, tables_dir))
+    short, long = (M.accuracy_by_horizon(M.fit_national(_experiment_set(spark, tables_dir, e, strains), e).weeks, e)
                    for e in (SHORT, LONG))
     return short.unionByName(long)
 
 
 def model_term_effects(spark, tables_dir):
     """What each covariate level, season and year does to expected cases, in both experiments."""
-    short, long = (M.term_effects(M.fit_national(_experiment_set(spark, tables_dir, e), e)) for e in (SHORT, LONG))
+    strains = stored(weekly_strains(spark, tables_dir))
+    short, long = (M.term_effects(M.fit_national(_experiment_set(spark, tables_dir, e, strains), e)) for e in (SHORT, LONG))
     return (short.unionByName(long).filter("term <> 'intercept'")
             .select(F.col("series").alias("experiment"), "term", "level", "value", "weeks", "effect", "lower", "upper"))
 
