@@ -77,3 +77,18 @@ def test_a_new_word_costs_the_same_however_many_are_known(vocabulary):
     for n in range(400):
         encoder.encode([f"new{n}"])
     assert time.process_time() - begun < 2
+
+
+def test_workers_drop_the_encoder_once_a_job_does_without_it(spark, vocabulary):
+    def encoders(batches):
+        import gc
+
+        import pandas as pd
+        for _ in batches:
+            pass
+        gc.collect()
+        yield pd.DataFrame({"n": [sum(type(o).__name__ == "Encoder" for o in gc.get_objects())]})
+
+    docs = spark.range(0, 800, 1, 8).selectExpr("concat('made up ', id) AS text")
+    assert byte_bpe.encode(docs, "text", "ids", vocabulary).filter("size(ids) > 0").count() == 800
+    assert spark.range(0, 800, 1, 8).mapInPandas(encoders, "n long").agg({"n": "sum"}).first()[0] == 0

@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -177,7 +178,19 @@ def _portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
-_ENCODERS: dict[str, Encoder] = {}
+class Vocabulary:
+    """Token bytes by id, as sent to the workers.
+
+    The encoder made from them belongs to them: Spark has a worker drop both once it
+    runs a job that does without, so later jobs have the memory to themselves.
+    """
+
+    def __init__(self, tokens: list[bytes]):
+        self.tokens = tokens
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.tokens)
 
 
 def encode(texts: DataFrame, text_col: str, ids_col: str, vocabulary: str) -> DataFrame:
@@ -187,10 +200,10 @@ def encode(texts: DataFrame, text_col: str, ids_col: str, vocabulary: str) -> Da
     its size is that of a vocabulary.
     """
     ship_package(texts.sparkSession)
-    tokens = texts.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    shared = texts.sparkSession.sparkContext.broadcast(Vocabulary(read_vocabulary(vocabulary)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.get(vocabulary) or _ENCODERS.setdefault(vocabulary, Encoder(tokens.value))
+        encoder = shared.value.encoder
         for batch in batches:
             for part in _portions(batch, text_col):
                 packed = encoder.encode(part[text_col].to_pylist())

@@ -31,6 +31,7 @@ from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +89,14 @@ class Terms:
         return numbers.astype(np.int32), counts.astype(np.int32), digest
 
 
+def counted_texts(terms: Terms, texts: list[str | None]) -> pa.StructArray:
+    """What :meth:`Terms.counted` gives for each text, as one array of structs."""
+    numbers, counts, digests = zip(*map(terms.counted, texts)) if texts else ((), (), ())
+    ends = pa.array(np.cumsum([0, *map(len, numbers)]), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *values])) for values in (numbers, counts)]
+    return pa.StructArray.from_arrays([*lists, pa.array(digests, pa.binary())], ["terms", "counts", "digest"])
+
+
 @dataclass
 class ExampleIndex:
     """Labelled example vectors by term, in blocks of similar examples."""
@@ -254,9 +263,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, keep: Sequence[str], id_
     terms = Terms({term: number for number, term in enumerate(listed)})
     known = spark.sparkContext.broadcast(terms)
 
-    @F.pandas_udf("terms array<int>, counts array<int>, digest binary")
-    def count(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([known.value.counted(t) for t in texts], columns=["terms", "counts", "digest"], dtype=object)
+    @F.arrow_udf("terms array<int>, counts array<int>, digest binary")
+    def count(texts: pa.Array) -> pa.Array:
+        # A few texts at a time, so that a worker never holds a whole batch as Python objects.
+        parts = [counted_texts(known.value, texts.slice(start, BATCH).to_pylist()) for start in range(0, len(texts), BATCH)]
+        return pa.concat_arrays(parts or [counted_texts(known.value, [])])
 
     # Each text is split into terms once, for the document frequencies and for the scores.
     counted = stored(docs.select(F.struct(*keep).alias("row"), count(text_col).alias("found")))
