@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import sys
 
@@ -51,6 +52,14 @@ def test_index_finds_the_exact_neighbours(monkeypatch, frequent):
         assert np.allclose([cosines[index.ids[at]] for _, at in near], [s for s, _ in near], atol=1e-5)
 
 
+def test_index_takes_memory_for_the_terms_that_examples_hold():
+    # 2,000 made-up examples of 20 terms each.
+    rng = np.random.default_rng(3)
+    examples = [(n, n % 2, np.sort(rng.choice(3000, 20, replace=False)), np.ones(20, int), bytes([n % 256])) for n in range(2000)]
+    index = toxicity.ExampleIndex.build(np.ones(3000), examples)
+    assert len(pickle.dumps(index.frequent)) < 500_000
+
+
 def test_terms_are_counted_by_number():
     terms = toxicity.Terms({"idio-": 0, "idiot": 1, "the": 2})
     own, counts = terms.count("Idiot! The idiots, the IDIOCY")
@@ -127,3 +136,17 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert sizes == [clean + 6, clean + 1, clean + 1]
     done = corpus_pipeline.run(spark, str(tmp_path))
     assert done.filter("NOT decodes_to_text").count() == 0 and done.count() > clean
+
+
+def test_pipeline_hands_few_rows_over_at_once(spark):
+    import corpus_pipeline
+
+    kept = spark.conf.get(corpus_pipeline.BATCH_CONF)
+    spark.conf.set(corpus_pipeline.BATCH_CONF, "10000")
+    try:
+        docs = spark.range(0, 5000, 1, 1).selectExpr("id AS doc_id", "'s' AS source", "'en' AS lang", "'a b' AS text")
+        assert corpus_pipeline.tokens(spark, docs, "").count() == 5000
+        one_row_a_batch = docs.select("doc_id").mapInArrow(lambda found: (b.slice(0, 1) for b in found), "doc_id long")
+        assert one_row_a_batch.count() >= 5
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_CONF, kept)

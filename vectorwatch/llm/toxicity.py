@@ -110,7 +110,7 @@ class ExampleIndex:
     examples: np.ndarray
     values: np.ndarray
     column: np.ndarray  # per term: its column of ``frequent``, or -1
-    frequent: list[np.ndarray]  # per block: its examples' weights of the most frequent terms
+    frequent: list[tuple[np.ndarray, np.ndarray]]  # per block: places and values of its weights of the most frequent terms
     largest: np.ndarray  # per block: their largest weights
     base_rate: float
 
@@ -148,8 +148,9 @@ class ExampleIndex:
         labels = np.array([e[1] for e in examples], float)
         return cls(weights, unseen, [e[0] for e in examples], [e[4] for e in examples], labels,
                    np.concatenate([[0], np.cumsum(held)]), np.repeat(np.arange(len(examples), dtype=np.int32), sizes)[order],
-                   # An array per block: a worker that loads the index never holds all of them twice.
-                   value[order], column, list(padded.reshape(blocks, BLOCK, len(most))),
+                   # Few of these weights differ from zero, and every worker holds the index.
+                   value[order], column, [(at.astype(np.int32), block[at]) for block in padded.reshape(blocks, BLOCK * len(most))
+                                          for at in [np.flatnonzero(block)]],
                    padded.reshape(blocks, BLOCK, len(most)).max(1),
                    float(labels.mean()) if examples else 0.5)
 
@@ -193,7 +194,10 @@ class ExampleIndex:
             # Scoring a few documents too many costs less than picking out the others.
             rows = slice(None) if wanted[:, block].mean() > 0.5 else np.flatnonzero(wanted[:, block])
             own = slice(block * BLOCK, (block + 1) * BLOCK)
-            cosines[rows, block] = rare[rows, own] + queries[rows] @ self.frequent[block].T
+            frequent = np.zeros((BLOCK, queries.shape[1]), np.float32)
+            at, values = self.frequent[block]
+            frequent.reshape(-1)[at] = values
+            cosines[rows, block] = rare[rows, own] + queries[rows] @ frequent.T
 
     def scores(self, texts: list[tuple], k: int) -> Iterator[tuple[float, list]]:
         """Per counted text, the weighted vote of the nearest examples of other texts, and their ids."""
