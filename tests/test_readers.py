@@ -9,6 +9,7 @@ import tempfile
 import tracemalloc
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from vectorwatch.sources import csv_files, shapefiles, workbooks
@@ -58,6 +59,34 @@ def test_lines_of_a_file_split_over_tasks_keep_their_numbers(spark, tmp_path):
     assert sorted(map(tuple, got)) == [(n, f"S{n}", f"1,{n}") for n in range(1, 3001) if n != 7]
 
 
+@pytest.mark.parametrize("short_file", [1 << 20, 0])
+def test_short_and_long_files_give_the_same_rows(spark, tmp_path, monkeypatch, short_file):
+    """Made-up files with other line ends, blank lines and quotes, read whole and line by line."""
+    monkeypatch.setattr(csv_files, "SHORT_FILE", short_file)
+    (tmp_path / "a.csv").write_bytes('\ufeffDate,Station Code,Note\r\n\r\n1/2/2023,S1,x\r\n,"S ""2"", b",\r\n'.encode())
+    (tmp_path / "b.csv").write_bytes(b'"Total Rain",id_station\n\n\n\n0.5,S3\n,\n"",S4')
+    out = csv_files.read_drifting_csv(spark, str(tmp_path), csv_files.RAIN_ALIASES, csv_files.RAIN_COLUMNS[:3])
+    got = sorted((os.path.basename(r[0]), *r[1:]) for r in out.collect())
+    assert got == [("a.csv", 2, "S1", "1/2/2023", None), ("a.csv", 3, 'S "2", b', None, None),
+                   ("b.csv", 4, "S3", None, "0.5"), ("b.csv", 5, None, None, None), ("b.csv", 6, "S4", None, None)]
+    names = csv_files.header_report(spark, str(tmp_path), csv_files.RAIN_ALIASES).select("position", "raw_name", "canonical")
+    assert sorted(map(tuple, names.collect()), key=str) == [
+        (1, "Date", "date"), (1, "Total Rain", "rainfall_amt_total"), (2, "Station Code", "station_id"),
+        (2, "id_station", "station_id"), (3, "Note", None)]
+
+
+def test_lines_meet_their_header_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Station Code,Date\nS1,1/2/2023\n")
+    out = csv_files.read_drifting_csv(spark, str(tmp_path), csv_files.RAIN_ALIASES, csv_files.RAIN_COLUMNS)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_a_long_file_keeps_its_numbers_over_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "SHORT_FILE", 0)
+    test_lines_of_a_file_split_over_tasks_keep_their_numbers(spark, tmp_path)
+
+
 def _tiny_workbook(path, more_rows=""):
     ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
