@@ -6,7 +6,7 @@ import math
 
 from helpers import duck
 
-from vectorwatch.plans import jobs
+from vectorwatch.plans import cases, jobs
 
 
 def test_distinct_postals_within_tolerance(spark, sf001):
@@ -23,6 +23,15 @@ def test_distinct_postals_within_tolerance(spark, sf001):
         assert abs(gp - postals) <= 0.06 * postals + 1e-9
 
 
+def test_more_records_are_dealt_to_more_tasks(spark, monkeypatch):
+    """5,000 made-up records of 2,500 cases, at most 500 records a task."""
+    monkeypatch.setattr(cases, "CASES_PER_TASK", 500)
+    records = spark.range(5000).selectExpr("concat('E', id % 2500) AS case_id", "DATE '2023-01-04' AS onset_date", "id % 7 AS postal")
+    counted = cases.weekly_distinct_postals(records)
+    assert ", 10), REPARTITION_BY_NUM" in counted._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in counted.collect()] == [(2023, 1, 2500, 7)]
+
+
 def test_rain_quantiles_rank_within_one_percent(spark, sf001):
     rows = duck(sf001).sql(
         "SELECT station_id, list(rainfall_amt_total ORDER BY rainfall_amt_total) FROM rain_obs "

@@ -8,6 +8,7 @@ postal and period.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,8 @@ from vectorwatch.functions.parsing import strip_ws
 from vectorwatch.functions.weeks import iso_week, iso_year, week_monday
 
 CASE_RECORD_COLUMNS = ["case_id", "cluster_id", "onset_date", "serotype", "residential", "postal"]
+# Records whose case ids one task tells apart: about 100 MB of them.
+CASES_PER_TASK = 500_000
 
 
 def daily_case_counts(cases: DataFrame, after: str = "2019-01-01") -> DataFrame:
@@ -67,12 +70,16 @@ def weekly_distinct_postals(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     The postal count is a HyperLogLog++ sketch with relative standard error
     ``rsd``.  It has an aggregation of its own: together with the exact count, Spark
-    would shuffle a sketch per case instead of one per week and task.
+    would shuffle a sketch per case instead of one per week and task.  Cases are dealt
+    out before they are told apart, to more tasks the more records there are, so the
+    memory of a task does not grow with the table.
     """
-    week = [iso_year("onset_date").alias("year"), iso_week("onset_date").alias("eweek")]
-    rows = records.filter(F.col("onset_date").isNotNull() & F.col("postal").isNotNull())
-    cases = rows.groupBy(*week).agg(F.count_distinct("case_id").alias("cases"))
-    return cases.join(rows.groupBy(*week).agg(F.approx_count_distinct("postal", rsd).alias("postals")), ["year", "eweek"])
+    week = ["year", "eweek"]
+    rows = (records.filter(F.col("onset_date").isNotNull() & F.col("postal").isNotNull())
+            .select(iso_year("onset_date").alias("year"), iso_week("onset_date").alias("eweek"), "case_id", "postal"))
+    tasks = math.ceil(records.count() / CASES_PER_TASK) or 1
+    cases = rows.repartition(tasks, *week, "case_id").groupBy(*week).agg(F.count_distinct("case_id").alias("cases"))
+    return cases.join(rows.groupBy(*week).agg(F.approx_count_distinct("postal", rsd).alias("postals")), week)
 
 
 def sector_weekly_cases(cases: DataFrame, sites: DataFrame) -> DataFrame:
